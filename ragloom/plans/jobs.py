@@ -578,3 +578,18 @@ def table_create(spark: SparkSession, tables: str, name: str | None = None) -> D
                   f"LOCATION '{new_work_dir(spark, 'warehouse')}'")
         name = f"{db}.fault_notes_{new_work_dir(spark, 't').rsplit('-', 1)[-1]}"
     return create_table(read_table(spark, tables, "fault_notes"), name)
+
+
+# -------------------------------------------------------------- serving
+
+def answer_requests(spark: SparkSession, tables: str, model=None) -> DataFrame:
+    """Score the serving request log: predictions in each request's row order."""
+    from ragloom.plans.serving import score_requests
+    e, g = default_embedder(), model or default_chat()
+    idx = notes_answer_index(spark, tables, e)
+
+    def answer_fn(texts: DataFrame) -> DataFrame:
+        return answer_from_notes(spark, texts, idx, e, g, key="qkey")
+
+    out = score_requests(spark, read_table(spark, tables, "serving_requests"), answer_fn)
+    return materialize(out, spark, "responses")

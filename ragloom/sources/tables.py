@@ -42,21 +42,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Reader options for CSV exports: header row, RFC 4180 quoting, records
+# that span lines, ISO 8601 timestamps, raw text kept for bad records.
+CSV_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": _NULL_MARKER,
+    "timestampFormat": ISO_TIMESTAMP,
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_COL,
+    "encoding": "UTF-8",
+}
+
+
+def with_corrupt_column(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COL, T.StringType())])
+
+
 def csv_reader(spark: SparkSession, schema: T.StructType, quarantine: bool = False):
     """A CSV reader with header, doubled-quote escaping and multi-line fields."""
-    if quarantine:
-        schema = T.StructType(list(schema.fields) +
-                              [T.StructField(CORRUPT_COL, T.StringType())])
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("nullValue", _NULL_MARKER)
-            .option("timestampFormat", ISO_TIMESTAMP)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT_COL)
-            .option("encoding", "UTF-8"))
+    return spark.read.schema(with_corrupt_column(schema) if quarantine else schema) \
+        .options(**CSV_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
