@@ -29,7 +29,7 @@ from ragloom.plans import pdfs as pdf_plan
 from ragloom.plans import qa, summaries
 from ragloom.session import materialize, new_work_dir
 from ragloom.sources import pdf as pdf_src
-from ragloom.sources.tables import create_table, read_table
+from ragloom.sources.tables import create_table, fresh_table_name, read_table
 
 DIM = 1024
 K = 5
@@ -572,12 +572,8 @@ def pdf_index_refresh(spark: SparkSession, tables: str) -> DataFrame:
 
 def table_create(spark: SparkSession, tables: str, name: str | None = None) -> DataFrame:
     """Save all notes as a new named table and read it back by name."""
-    if name is None:
-        db = "ragloom_work"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} "
-                  f"LOCATION '{new_work_dir(spark, 'warehouse')}'")
-        name = f"{db}.fault_notes_{new_work_dir(spark, 't').rsplit('-', 1)[-1]}"
-    return create_table(read_table(spark, tables, "fault_notes"), name)
+    return create_table(read_table(spark, tables, "fault_notes"),
+                        name or fresh_table_name(spark, "fault_notes"))
 
 
 # -------------------------------------------------------------- serving

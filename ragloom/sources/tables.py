@@ -42,10 +42,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-# Reader options for CSV exports: header row, RFC 4180 quoting, records
-# that span lines, ISO 8601 timestamps, raw text kept for bad records.
+# Reader options for CSV exports: header row, CRLF record ends, RFC 4180
+# quoting, records that span lines, ISO 8601 timestamps, raw text kept for
+# bad records. Naming CRLF as the record end keeps CR, LF and CRLF inside
+# quoted values exactly as written (otherwise they are normalised to LF).
 CSV_OPTIONS = {
     "header": "true",
+    "lineSep": "\r\n",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
@@ -161,3 +164,30 @@ def overwrite_evolve(spark: SparkSession, name: str, new: DataFrame,
     spark.read.parquet(staging_path).write.mode("overwrite") \
         .option("mergeSchema", "true").saveAsTable(name)
     return spark.read.table(name)
+
+
+def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, table: str,
+               quarantine_path: str, required: list[str] | None = None,
+               overwrite: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Load a CSV export folder into a new catalog table under ``schema``.
+
+    Records that do not parse, or miss a ``required`` value, go to a
+    Parquet quarantine at ``quarantine_path`` with their raw text. Writing
+    to an existing table name fails and leaves it unchanged unless
+    ``overwrite`` is set. Returns (table, quarantine) read back.
+    """
+    if not overwrite and spark.catalog.tableExists(table):
+        raise ValueError(f"table {table} already exists")
+    rows, bad = read_csv_checked(spark, path, schema, required)
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    rows.write.mode("overwrite" if overwrite else "errorifexists").saveAsTable(table)
+    return spark.read.table(table), spark.read.parquet(quarantine_path)
+
+
+def fresh_table_name(spark: SparkSession, stem: str, database: str = "ragloom_work") -> str:
+    """A new qualified table name in a work database under the work folder."""
+    from ragloom.session import new_work_dir
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
+              f"LOCATION '{new_work_dir(spark, 'warehouse')}'")
+    suffix = new_work_dir(spark, "t").rsplit("-", 1)[-1]
+    return f"{database}.{stem}_{suffix}"
