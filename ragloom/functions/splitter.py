@@ -46,36 +46,45 @@ def _last_in(bounds: list[int], lo: int, hi: int) -> int | None:
     return None
 
 
-def split_text(text: str | None, size: int = 500, overlap: int = 50) -> list[str]:
-    """Split ``text`` into overlapping chunks of at most ``size`` tokens."""
+def split_offsets(s: str, size: int = 500, overlap: int = 50) -> list[tuple[int, int]]:
+    """(start, end) character offsets of the chunks of an already stripped text."""
     if not 0 <= overlap < size:
         raise ValueError("need 0 <= overlap < size")
-    if text is None:
-        return []
-    s = text.strip(WHITE_SPACE)
-    if not s:
-        return []
     spans = py_word_spans(s)
     n = len(spans)
+    if n == 0:
+        return []
     if n <= size:
-        return [s]
+        return [(spans[0][0], spans[-1][1])]
     blank, line = _boundaries(s, spans)
-    chunks = []
+    out = []
     start = 0
     while True:
         end_max = start + size
         if end_max >= n:
-            chunks.append(s[spans[start][0]:spans[n - 1][1]])
-            return chunks
+            out.append((spans[start][0], spans[n - 1][1]))
+            return out
         cut = _last_in(blank, start, end_max)
         if cut is None:
             cut = _last_in(line, start, end_max)
         if cut is None:
             cut = end_max
-        chunks.append(s[spans[start][0]:spans[cut - 1][1]])
+        out.append((spans[start][0], spans[cut - 1][1]))
         start = max(start + 1, cut - overlap)
 
 
+def split_text(text: str | None, size: int = 500, overlap: int = 50) -> list[str]:
+    """Split ``text`` into overlapping chunks of at most ``size`` tokens."""
+    if text is None:
+        return []
+    s = text.strip(WHITE_SPACE)
+    if not s:
+        return []
+    if len(py_word_spans(s)) <= size:
+        return [s]
+    return [s[a:b] for a, b in split_offsets(s, size, overlap)]
+
+
 def word_tokens(text: str) -> int:
     return len(py_word_spans(text))
 
