@@ -107,14 +107,18 @@ class IndexStore:
 
     def write(self, rows: DataFrame, settings: dict,
               quarantine: DataFrame | None = None) -> int:
-        """Write a new version (and its settings and quarantine); return it."""
+        """Write a new version (and its settings and quarantine); return it.
+
+        Leftovers of an earlier attempt at the same version number (one
+        that never got its _SUCCESS marker) are replaced.
+        """
         v = (self.latest_version() or 0) + 1
         if quarantine is not None:
-            quarantine.write.mode("error").parquet(f"{self.root}/quarantine/v{v:06d}")
+            quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/v{v:06d}")
         self.spark.createDataFrame([(json.dumps(settings, sort_keys=True),)], "value string") \
-            .coalesce(1).write.mode("error").text(f"{self.root}/settings/v{v:06d}")
+            .coalesce(1).write.mode("overwrite").text(f"{self.root}/settings/v{v:06d}")
         # The data folder is written last: its _SUCCESS marker publishes it.
-        rows.write.mode("error").parquet(self.path(v))
+        rows.write.mode("overwrite").parquet(self.path(v))
         return v
 
     def quarantine(self, version: int | None = None) -> DataFrame | None:
@@ -156,31 +160,63 @@ def build_from_text(df: DataFrame, key_cols: list[str], text_col: str, embedder,
     return rows, dup
 
 
-def sync_chunks(new_chunks: DataFrame, old_index: DataFrame | None, embedder,
+def sync_chunks(new_chunks: DataFrame, known: DataFrame | None, embedder,
                 text_col: str = "chunk_exploded", vec: str = "vector",
-                old_embedder_id: str | None = None) -> DataFrame:
-    """Vectors for a new chunk table, reusing the old index where possible.
-
-    A chunk text already in ``old_index`` under the same embedder keeps its
-    stored vector; only texts absent from it are embedded. If the embedder
-    changed (or there is no old index) every distinct text is embedded.
-    The result equals a fresh build from ``new_chunks``. Rows whose vector
-    is null come back with a null ``vec`` for the caller to quarantine.
+                known_embedder_id: str | None = None) -> DataFrame:
+    """Vectors for a new chunk table, reusing vectors already computed.
+
+    ``known`` holds (text_col, vec) pairs computed earlier, null vectors
+    included (a text the model maps to null is not sent again). A chunk
+    text found there under the same embedder keeps its vector; only other
+    texts are embedded, each distinct text once. If the embedder changed,
+    or nothing is known, every distinct text is embedded. The result equals
+    a fresh build from ``new_chunks``; rows whose vector is null come back
+    with a null ``vec`` for the caller to quarantine.
     """
     texts = new_chunks.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    if old_index is not None and old_embedder_id == embedder.id:
-        known = (old_index.select(text_col, vec).where(F.col(vec).isNotNull())
-                          .dropDuplicates([text_col]))
-        known = known.join(texts, text_col, "left_semi")
-        missing = texts.join(known.select(text_col), text_col, "left_anti")
+    if known is not None and known_embedder_id == embedder.id:
+        reuse = (known.select(text_col, vec).dropDuplicates([text_col])
+                      .join(texts, text_col, "left_semi"))
+        missing = texts.join(reuse.select(text_col), text_col, "left_anti")
         fresh = embed_distinct(missing, text_col, embedder, out_col=vec)
-        vectors = known.unionByName(fresh.select(text_col, vec))
+        vectors = reuse.unionByName(fresh.select(text_col, vec))
     else:
         vectors = embed_distinct(texts, text_col, embedder, out_col=vec).select(text_col, vec)
     return new_chunks.join(vectors, text_col, "left") \
                      .withColumn("embedder_id", F.lit(embedder.id))
 
 
+def sync_index(spark: SparkSession, store: "IndexStore", chunks: DataFrame, embedder,
+               index_cols: list[str], key: list[str], quarantine_cols: list[str],
+               text_col: str = "chunk_exploded", vec: str = "vector") -> DataFrame:
+    """Create or sync the index in ``store`` from a chunk table.
+
+    Each version keeps its embedded chunk table (every chunk with its
+    vector or null) under ``embedded/``; the next sync reuses those vectors,
+    so unchanged texts, including ones that embed to null, cost no model
+    call. Chunks with a null vector go to the version's quarantine.
+    Returns the new version's rows.
+    """
+    last = store.latest_version()
+    known, known_id = None, None
+    if last is not None:
+        prev = f"{store.root}/embedded/v{last:06d}"
+        known = spark.read.parquet(prev) if path_exists(spark, f"{prev}/_SUCCESS") \
+            else store.read()
+        known_id = store.settings().get("embedder_id")
+    embedded = sync_chunks(chunks, known, embedder, text_col, vec, known_id)
+    staged = f"{store.root}/embedded/v{(last or 0) + 1:06d}"
+    embedded.write.mode("overwrite").parquet(staged)
+    embedded = spark.read.parquet(staged)
+    rows = embedded.where(F.col(vec).isNotNull()).select(*index_cols)
+    bad = embedded.where(F.col(vec).isNull()).select(*quarantine_cols) \
+                  .withColumn("reason", F.lit(NULL_VECTOR))
+    v = store.write(rows, {"key": key, "vector": vec, "dim": embedder.dim,
+                           "embedder_id": embedder.id, "text_column": text_col},
+                    quarantine=bad)
+    return store.read(v)
+
+
 def upsert_delete(index: DataFrame, key_cols: list[str], upserts: DataFrame | None = None,
                   deletes: DataFrame | None = None, vec: str | None = None,
                   dim: int | None = None):

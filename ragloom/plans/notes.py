@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ragloom.operators.changes import notes_latest
 from ragloom.operators.chunking import chunk_id, explode_chunks
-from ragloom.operators.index import IndexStore, sync_chunks
+from ragloom.operators.index import IndexStore, sync_index
 from ragloom.session import path_exists
 from ragloom.sources.tables import evolve_to
 
@@ -70,48 +70,23 @@ def sync_notes_index(spark: SparkSession, store: IndexStore, notes: DataFrame,
     per id with investigation_notes and resolution_notes). Returns the new
     version's rows. An empty source gives an empty index.
     """
-    chunks = note_chunks(notes)
-    old = store.read() if store.exists() else None
-    old_id = store.settings().get("embedder_id") if old is not None else None
-    embedded = sync_chunks(chunks, old, embedder, old_embedder_id=old_id)
-    # Persist the vectors once: the rows and the quarantine both read them.
-    staged = f"{store.root}/embedded/v{(store.latest_version() or 0) + 1:06d}"
-    embedded.write.mode("overwrite").parquet(staged)
-    embedded = spark.read.parquet(staged)
-    rows = embedded.where(F.col("vector").isNotNull()).select(*INDEX_COLS)
-    bad = embedded.where(F.col("vector").isNull()) \
-                  .select("chunk_id", "id", "chunk_no", "chunk_exploded") \
-                  .withColumn("reason", F.lit("null_vector"))
-    v = store.write(rows, {"key": ["id", "chunk_no"], "vector": "vector",
-                           "dim": embedder.dim, "embedder_id": embedder.id,
-                           "text_column": "chunk_exploded"}, quarantine=bad)
-    return store.read(v)
+    return sync_index(spark, store, note_chunks(notes), embedder, INDEX_COLS,
+                      key=["id", "chunk_no"],
+                      quarantine_cols=["chunk_id", "id", "chunk_no", "chunk_exploded"])
 
 
 def refresh_notes_index(spark: SparkSession, raw_notes: DataFrame, embedder,
                         root: str) -> DataFrame:
     """The whole job over a notes export; all state lives under ``root``.
 
-    Writes the chunk table, the embedded chunk table (vectors reused from
-    the current index where the text is unchanged) and a new index version.
+    Writes the chunk table (``root/chunks``), then creates or syncs the
+    index (``root/index``); each index version keeps its embedded chunk
+    table, with vectors reused from the previous version where the text is
+    unchanged, and a quarantine of chunks without a vector.
     """
     store = IndexStore(spark, f"{root}/index")
     current = notes_latest(raw_notes).select("id", "investigation_notes",
                                              "resolution_notes")
     chunks = write_chunk_table(spark, note_chunks(current), f"{root}/chunks")
-    old = store.read() if store.exists() else None
-    old_id = store.settings().get("embedder_id") if old is not None else None
-    embedded = sync_chunks(chunks, old, embedder, old_embedder_id=old_id) \
-        .select(*CHUNK_COLS, F.col("vector").alias("embeddings"))
-    table = write_embedded_table(spark, embedded, f"{root}/embedded", embedder.id)
-    rows = (table.where(F.col("embeddings").isNotNull())
-                 .select("id", "chunk_no", "chunk_exploded", "resolution_notes",
-                         F.lit(embedder.id).alias("embedder_id"),
-                         F.col("embeddings").alias("vector")))
-    bad = table.where(F.col("embeddings").isNull()) \
-               .select("chunk_id", "id", "chunk_no", "chunk_exploded") \
-               .withColumn("reason", F.lit("null_vector"))
-    v = store.write(rows, {"key": ["id", "chunk_no"], "vector": "vector",
-                           "dim": embedder.dim, "embedder_id": embedder.id,
-                           "text_column": "chunk_exploded"}, quarantine=bad)
-    return store.read(v)
+    return sync_index(spark, store, chunks, embedder, INDEX_COLS, key=["id", "chunk_no"],
+                      quarantine_cols=["chunk_id", "id", "chunk_no", "chunk_exploded"])

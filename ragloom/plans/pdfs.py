@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.operators.chunking import chunk_id, chunk_pages
-from ragloom.operators.index import IndexStore, sync_chunks
+from ragloom.operators.index import IndexStore, sync_index
 from ragloom.sources.pdf import documents, parse_files
 
 CHUNK_COLS = ["chunk_id", "file_path", "number_of_pages", "chunk_no",
@@ -54,16 +54,5 @@ def refresh_pdf_index(spark: SparkSession, listing: DataFrame, embedder, root: s
     """Create or bring level the PDF chunk index under ``root``."""
     chunks, _ = write_pdf_chunks(spark, listing, root, scheme)
     store = IndexStore(spark, f"{root}/index")
-    old = store.read() if store.exists() else None
-    old_id = store.settings().get("embedder_id") if old is not None else None
-    embedded = sync_chunks(chunks, old, embedder, old_embedder_id=old_id)
-    staged = f"{store.root}/embedded/v{(store.latest_version() or 0) + 1:06d}"
-    embedded.write.mode("overwrite").parquet(staged)
-    embedded = spark.read.parquet(staged)
-    rows = embedded.where(F.col("vector").isNotNull()).select(*INDEX_COLS)
-    bad = embedded.where(F.col("vector").isNull()).select("chunk_id", "file_path", "chunk_no") \
-                  .withColumn("reason", F.lit("null_vector"))
-    v = store.write(rows, {"key": ["file_path", "chunk_no"], "vector": "vector",
-                           "dim": embedder.dim, "embedder_id": embedder.id,
-                           "text_column": "chunk_exploded"}, quarantine=bad)
-    return store.read(v)
+    return sync_index(spark, store, chunks, embedder, INDEX_COLS, key=["file_path", "chunk_no"],
+                      quarantine_cols=["chunk_id", "file_path", "chunk_no"])
