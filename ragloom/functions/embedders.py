@@ -31,18 +31,37 @@ class HashingEmbedder:
     def __init__(self, dim: int = 1024, name: str = "hash-md5"):
         self.dim = dim
         self.id = f"{name}-{dim}"
+        self._slots: dict[str, tuple[int, float]] = {}
+
+    def __getstate__(self):
+        # The token cache is rebuilt in each task, never shipped.
+        return {k: v for k, v in self.__dict__.items() if k != "_slots"}
+
+    def __setstate__(self, state):
+        self.__dict__.update(state)
+        self._slots = {}
 
     def load(self) -> "HashingEmbedder":
         return self
 
+    def _slot(self, tok: str) -> tuple[int, float]:
+        hit = self._slots.get(tok)
+        if hit is None:
+            h = hashlib.md5(tok.encode("utf-8")).hexdigest()
+            hit = (int(h[:8], 16) % self.dim, 1.0 if int(h[8], 16) % 2 == 0 else -1.0)
+            if len(self._slots) < 1_000_000:
+                self._slots[tok] = hit
+        return hit
+
     def _one(self, text: str | None):
         if text is None:
             return None
-        v = np.zeros(self.dim, dtype=np.float64)
-        for tok in _WORD.findall(text.lower()):
-            h = hashlib.md5(tok.encode("utf-8")).hexdigest()
-            b = int(h[:8], 16) % self.dim
-            v[b] += 1.0 if int(h[8], 16) % 2 == 0 else -1.0
+        toks = _WORD.findall(text.lower())
+        if not toks:
+            return None
+        slots = [self._slot(t) for t in toks]
+        v = np.bincount([b for b, _ in slots], weights=[w for _, w in slots],
+                        minlength=self.dim)
         norm = float(np.sqrt((v * v).sum()))
         if norm == 0.0:
             return None

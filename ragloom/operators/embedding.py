@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ragloom.functions.embedders import clean_vector
+from ragloom.session import spread
 
 VECTOR = T.ArrayType(T.FloatType())
 
@@ -50,9 +51,12 @@ def embed_distinct(df: DataFrame, text_col: str, embedder, out_col: str = "vecto
                    batch_size: int = 256) -> DataFrame:
     """Add ``out_col`` = embedder(text_col), embedding each distinct text once.
 
-    Rows are kept one for one, repeated rows included.
+    Rows are kept one for one, repeated rows included. The distinct step
+    combines repeats map-side, so a text repeated in a third of all rows
+    costs one shuffled row per task; the distinct texts are then spread
+    over every core for the model calls.
     """
-    texts = (df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-               .select(text_col, embed_column(text_col, embedder, batch_size)
-                       .alias(out_col)))
+    distinct = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
+    texts = (spread(distinct, df.sparkSession)
+             .select(text_col, embed_column(text_col, embedder, batch_size).alias(out_col)))
     return df.join(texts, text_col, "left")

@@ -204,7 +204,10 @@ def sync_index(spark: SparkSession, store: "IndexStore", chunks: DataFrame, embe
         known = spark.read.parquet(prev) if path_exists(spark, f"{prev}/_SUCCESS") \
             else store.read()
         known_id = store.settings().get("embedder_id")
-    embedded = sync_chunks(chunks, known, embedder, text_col, vec, known_id)
+    # Only the columns the index and its quarantine keep are carried.
+    needed = list(dict.fromkeys([c for c in index_cols + quarantine_cols + [text_col]
+                                 if c in chunks.columns]))
+    embedded = sync_chunks(chunks.select(*needed), known, embedder, text_col, vec, known_id)
     staged = f"{store.root}/embedded/v{(last or 0) + 1:06d}"
     embedded.write.mode("overwrite").parquet(staged)
     embedded = spark.read.parquet(staged)

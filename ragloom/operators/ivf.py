@@ -3,20 +3,28 @@
 Training uses MLlib ``KMeans`` (k-means|| initialisation, Lloyd steps),
 then finishes with Lloyd steps of its own until every centroid equals the
 mean of the vectors assigned to it, so the stored cells are a fixed point:
-sizes sum to the row count, no cell is empty, and no single reassignment
-lowers the total squared distance. Each step is a pandas-UDF assignment
-plus a ``Summarizer.mean`` per cell, which combines map-side; only the
-centroid table (cells x dimension, bounded by the cell count) reaches the
-driver.
+sizes sum to the row count, no cell is empty, and every row sits in the
+cell of its nearest centroid. A cell that runs empty is re-seeded with the
+row farthest from its own centroid, so the cell count stays at
+min(cells, distinct vectors). Each step is a pandas-UDF assignment plus a
+``Summarizer.mean`` per cell, which combines map-side; only the centroid
+table (cells x dimension, bounded by the cell count) reaches the driver.
 
 Search then compares a question only with rows of its ``nprobe`` nearest
-cells (Jégou et al., 2011), scanning rows stored by cell.
+cells (Jégou et al., 2011), scanning rows stored by cell. How many cells a
+search must probe depends on how close questions lie to the indexed rows,
+which the index cannot know in advance. By default the probe depth is
+therefore calibrated per search: exact search on a bounded, hash-chosen
+set of the search's own questions gives, for every depth, the share of
+exact hits that lie in probed cells, and the smallest depth reaching the
+target recall is used (the automatic tuning of Johnson et al., 2019).
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -25,7 +33,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_CELLS = 48
-DEFAULT_NPROBE = 6
+# None: calibrate the probe depth on the search's own questions.
+DEFAULT_NPROBE = None
+TARGET_RECALL = 0.95
+CALIBRATION_QUESTIONS = 256
 
 
 def assign_cell(vec: str, centroids: np.ndarray, spark: SparkSession):
@@ -63,35 +74,63 @@ def _cell_means(vectors: DataFrame, vec: str, centroids: np.ndarray,
     return ids, means, sizes
 
 
+def _farthest_row(vectors: DataFrame, vec: str, centroids: np.ndarray,
+                  spark: SparkSession) -> np.ndarray | None:
+    """The vector farthest from its nearest centroid (one row reaches the driver)."""
+    bc = spark.sparkContext.broadcast(np.asarray(centroids, dtype=np.float64))
+
+    @F.pandas_udf(T.DoubleType())
+    def _gap(s: pd.Series) -> pd.Series:
+        C = bc.value
+        csq = np.einsum("ij,ij->i", C, C)
+        V = np.stack([np.asarray(v, dtype=np.float32) for v in s]).astype(np.float64)
+        vsq = np.einsum("ij,ij->i", V, V)
+        return pd.Series(np.maximum((vsq[:, None] + csq[None, :] - 2.0 * (V @ C.T)).min(1), 0.0))
+
+    row = vectors.select(F.max_by(F.col(vec), _gap(F.col(vec))).alias("v")).first()
+    return None if row is None or row["v"] is None else np.asarray(row["v"], dtype=np.float64)
+
+
 def train_centroids(spark: SparkSession, vectors: DataFrame, vec: str, *,
                     cells: int = DEFAULT_CELLS, seed: int = 17, max_iter: int = 40,
-                    refine_iter: int = 30, tol: float = 1e-7) -> DataFrame:
+                    refine_iter: int = 100, tol: float = 1e-7) -> DataFrame:
     """(cell_id, centroid array<double>, size) for the given vectors.
 
-    Uses ``cells`` cells, or fewer when there are fewer distinct vectors.
-    Cell numbering and the local optimum reached depend on ``seed``.
+    Uses ``cells`` cells, or fewer when there are fewer distinct vectors;
+    no cell is empty. Cell numbering and the local optimum reached depend
+    on ``seed``.
     """
-    v = vectors.select(vec).where(F.col(vec).isNotNull())
+    # Kept in executor memory (spilling to disk) across the refinement
+    # passes; a lost block is recomputed from the index files.
+    v = vectors.select(vec).where(F.col(vec).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _train(spark, v, vec, cells, seed, max_iter, refine_iter, tol)
+    finally:
+        v.unpersist()
+
+
+def _train(spark, v, vec, cells, seed, max_iter, refine_iter, tol) -> DataFrame:
     n_distinct = v.distinct().count()
     schema = "cell_id int, centroid array<double>, size bigint"
     if n_distinct == 0:
         return spark.createDataFrame([], schema)
     k = min(cells, n_distinct)
     if k == 1:
-        centroids = None
+        centroids = np.asarray(v.first()[0], dtype=np.float64)[None, :]
     else:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0,
                        featuresCol="features").fit(
             v.select(array_to_vector(F.col(vec)).alias("features")))
         centroids = np.asarray([c for c in model.clusterCenters()], dtype=np.float64)
-    if centroids is None:
-        first = np.asarray(v.first()[0], dtype=np.float64)
-        centroids = first[None, :]
     for _ in range(refine_iter):
         ids, means, sizes = _cell_means(v, vec, centroids, spark)
-        moved = (len(ids) != len(centroids)) or \
-            float(np.max(np.abs(means - centroids[ids]))) > tol
-        centroids = means  # empty cells drop out here
+        if len(ids) < k:
+            # Keep k cells: an empty cell restarts at the worst-served row.
+            far = _farthest_row(v, vec, means, spark)
+            centroids = np.vstack([means, far[None, :]])
+            continue
+        moved = float(np.max(np.abs(means - centroids[ids]))) > tol
+        centroids = means
         if not moved:
             break
     ids, means, sizes = _cell_means(v, vec, centroids, spark)
@@ -108,17 +147,20 @@ def centroid_matrix(centroids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return mat, sizes
 
 
+def cell_order(centroids: np.ndarray, Q: np.ndarray) -> np.ndarray:
+    """Per question, cell ids from nearest to farthest centroid (stable)."""
+    C = np.asarray(centroids, dtype=np.float64)
+    csq = np.einsum("ij,ij->i", C, C)
+    return np.argsort(csq[None, :] - 2.0 * (Q @ C.T), axis=1, kind="stable")
+
+
 def probe_function(centroids: np.ndarray, sizes: np.ndarray, nprobe: int, k: int):
     """Probe callback for ``search.nearest``: each question searches its
     ``nprobe`` nearest cells, and more in distance order until those cells
     hold at least ``k`` rows, so a question gets k hits whenever it can.
     """
-    C = np.asarray(centroids, dtype=np.float64)
-    csq = np.einsum("ij,ij->i", C, C)
-
     def probe(ids: np.ndarray, Q: np.ndarray) -> dict[int, list[int]]:
-        D = csq[None, :] - 2.0 * (Q @ C.T)
-        order = np.argsort(D, axis=1, kind="stable")
+        order = cell_order(centroids, Q)
         by_cell: dict[int, list[int]] = {}
         for qi in range(len(ids)):
             total = 0
@@ -132,6 +174,61 @@ def probe_function(centroids: np.ndarray, sizes: np.ndarray, nprobe: int, k: int
     return probe
 
 
+def recall_by_depth(centroids: np.ndarray, Q: np.ndarray,
+                    hit_cells: list[np.ndarray]) -> np.ndarray:
+    """Mean share of each question's exact hits lying in its first d cells,
+    for d = 1 .. number of cells (questions without hits are skipped)."""
+    n_cells = len(centroids)
+    order = cell_order(centroids, Q)
+    depth_of = np.empty_like(order)
+    rows = np.arange(len(Q))[:, None]
+    depth_of[rows, order] = np.arange(n_cells)[None, :]
+    curves = []
+    for qi, cells in enumerate(hit_cells):
+        if len(cells) == 0:
+            continue
+        need = depth_of[qi, np.asarray(cells, dtype=np.int64)]
+        found = np.bincount(need, minlength=n_cells).cumsum()
+        curves.append(found / len(cells))
+    if not curves:
+        return np.ones(n_cells)
+    return np.mean(curves, axis=0)
+
+
+def calibrate_nprobe(spark: SparkSession, by_cell: DataFrame, questions: DataFrame,
+                     centroids: np.ndarray, *, k: int, dim: int, key_cols: list[str],
+                     vec: str, cell_col: str = "cell", qid: str = "query_id",
+                     qvec: str = "query_vector", target: float = TARGET_RECALL,
+                     max_questions: int = CALIBRATION_QUESTIONS) -> tuple[int, float]:
+    """(probe depth, calibration recall): the smallest depth whose recall at
+    ``k`` on the calibration questions reaches ``target``.
+
+    The calibration questions are the eligible ones with the smallest
+    xxhash64 of their id, at most ``max_questions`` of them, so the choice is
+    the same on every run. Their exact top k is one scan of the index with a
+    small broadcast; only their hits' cells and vectors reach the driver.
+    """
+    from ragloom.operators import search
+
+    cal = (search.eligible_questions(questions, qid, qvec, dim)
+           .orderBy(F.xxhash64(qid), qid).limit(max_questions))
+    cal = cal.select(qid, qvec).collect()
+    if not cal:
+        return 1, 1.0
+    exact = search.nearest(spark, by_cell, spark.createDataFrame(
+        cal, questions.select(qid, qvec).schema), k=k, dim=dim,
+        key_cols=[*key_cols, cell_col], vec=vec, qid=qid, qvec=qvec)
+    cells_of: dict = {}
+    for r in exact.select("query_id", cell_col).collect():
+        cells_of.setdefault(r["query_id"], []).append(int(r[cell_col]))
+    Q = np.stack([np.asarray(r[qvec], dtype=np.float32) for r in cal]).astype(np.float64)
+    curve = recall_by_depth(centroids, Q, [np.asarray(cells_of.get(r[qid], []))
+                                           for r in cal])
+    depth = int(np.argmax(curve >= target - 1e-12)) + 1 if (curve >= target - 1e-12).any() \
+        else len(centroids)
+    return depth, float(curve[depth - 1])
+
+
 def store_by_cell(index: DataFrame, vec: str, centroids: np.ndarray,
                   spark: SparkSession, path: str) -> DataFrame:
     """Write index rows with their cell, partitioned by cell, and read back.

@@ -361,17 +361,34 @@ def ivf_centroids(spark: SparkSession, tables: str, cells: int = ivf.DEFAULT_CEL
 
 
 def _indexed_search(spark, tables, nprobe):
+    """Cell-index search of the asked questions; returns the hits, the index,
+    its folder and the settings (cells, probe depth, calibration recall)."""
     idx, root = build_vector_index(spark, tables)
     cents = ivf.train_centroids(spark, idx, "embeddings")
     cents.write.mode("error").parquet(f"{root}/centroids")
     cents = spark.read.parquet(f"{root}/centroids")
     mat, sizes = ivf.centroid_matrix(cents)
     by_cell = ivf.store_by_cell(idx, "embeddings", mat, spark, f"{root}/by_cell")
+    questions = _questions(spark, tables)
+    calibrated = None
+    if nprobe is None:
+        nprobe, calibrated = ivf.calibrate_nprobe(spark, by_cell, questions, mat, k=K,
+                                                  dim=DIM, key_cols=VEC_KEY, vec="embeddings")
     probe = ivf.probe_function(mat, sizes, nprobe, K)
-    approx = search.nearest(spark, by_cell, _questions(spark, tables), k=K, dim=DIM,
+    approx = search.nearest(spark, by_cell, questions, k=K, dim=DIM,
                             key_cols=VEC_KEY, vec="embeddings", cell_col="cell",
                             probe_fn=probe)
-    return approx, idx, root, len(sizes)
+    settings = {"cells": len(sizes), "nprobe": nprobe, "calibration_recall": calibrated}
+    return approx, idx, root, settings
+
+
+def _record_recall(spark, root: str, mean_recall, settings: dict) -> None:
+    """Write the recall at k and the search settings beside the index."""
+    spark.createDataFrame(
+        [(None if mean_recall is None else float(mean_recall), settings["nprobe"],
+          settings["cells"], K, settings["calibration_recall"])],
+        "mean_recall double, nprobe int, cells int, k int, calibration_recall double") \
+        .coalesce(1).write.mode("error").json(f"{root}/recall")
 
 
 def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:
@@ -385,28 +402,34 @@ def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:
 
 
 def search_indexed(spark: SparkSession, tables: str,
-                   nprobe: int = ivf.DEFAULT_NPROBE) -> DataFrame:
-    """Approximate top-5 search through the cell index; recall is recorded."""
-    approx, idx, root, cells = _indexed_search(spark, tables, nprobe)
+                   nprobe: int | None = ivf.DEFAULT_NPROBE) -> DataFrame:
+    """Approximate top-5 search through the cell index.
+
+    By default the probe depth is calibrated for recall at 5 of at least
+    0.95 against exact search on a bounded set of the questions; that
+    recall is recorded with the settings beside the index. With a fixed
+    ``nprobe`` the recall over all questions is measured and recorded.
+    """
+    approx, idx, root, settings = _indexed_search(spark, tables, nprobe)
     approx = materialize(approx, spark, "indexed-hits")
-    exact = search.nearest(spark, idx, _questions(spark, tables), k=K, dim=DIM,
-                           key_cols=VEC_KEY, vec="embeddings")
-    rec = recall_at_k(approx, exact).agg(F.avg("recall").alias("mean_recall"))
-    rec.select("mean_recall", F.lit(nprobe).alias("nprobe"), F.lit(cells).alias("cells"),
-               F.lit(K).alias("k")).write.mode("error").json(f"{root}/recall")
+    if settings["calibration_recall"] is not None:
+        _record_recall(spark, root, settings["calibration_recall"], settings)
+    else:
+        exact = search.nearest(spark, idx, _questions(spark, tables), k=K, dim=DIM,
+                               key_cols=VEC_KEY, vec="embeddings")
+        mean = recall_at_k(approx, exact).agg(F.avg("recall")).first()[0]
+        _record_recall(spark, root, mean, settings)
     return approx
 
 
 def index_recall_at_k(spark: SparkSession, tables: str,
-                      nprobe: int = ivf.DEFAULT_NPROBE) -> DataFrame:
+                      nprobe: int | None = ivf.DEFAULT_NPROBE) -> DataFrame:
     """Recall at 5 of the cell index against exact search, per question."""
-    approx, idx, root, cells = _indexed_search(spark, tables, nprobe)
+    approx, idx, root, settings = _indexed_search(spark, tables, nprobe)
     exact = search.nearest(spark, idx, _questions(spark, tables), k=K, dim=DIM,
                            key_cols=VEC_KEY, vec="embeddings")
     per_q = materialize(recall_at_k(approx, exact), spark, "recall")
-    per_q.agg(F.avg("recall").alias("mean_recall")).select(
-        "mean_recall", F.lit(nprobe).alias("nprobe"), F.lit(cells).alias("cells"),
-        F.lit(K).alias("k")).write.mode("error").json(f"{root}/recall")
+    _record_recall(spark, root, per_q.agg(F.avg("recall")).first()[0], settings)
     return per_q
 
 

@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Notes and chunk texts run to tens of kilobytes; smaller Parquet read
+    # batches keep a task's column buffers small.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
 
@@ -102,6 +105,20 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Rows dealt round-robin over at least the cluster's parallelism.
+
+    Used before a Python model call that follows a shuffle: adaptive
+    execution merges small shuffle outputs into few partitions, which would
+    leave most cores idle during the expensive step. The row count is
+    unchanged and no key decides the placement, so a hot value cannot
+    skew it.
+    """
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return df.repartition(n)
+
+
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the work root and read it back.
 

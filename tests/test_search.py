@@ -101,3 +101,34 @@ def test_ivf_cells_and_full_probe(spark, tmp_path):
     approx = {(q, i, c) for q, _, i, c, _ in _got(few)}
     assert len(exact & approx) / len(exact) >= 0.9
     assert few.groupBy("query_id").count().where(F.col("count") != 5).count() == 0
+
+
+def test_ivf_keeps_every_cell_when_rows_repeat(spark):
+    # Many copies of few vectors: plain Lloyd steps can empty a cell.
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(12, 8))
+    picks = np.r_[np.zeros(200, dtype=int), np.arange(12)]
+    rows = [(int(i), f"c{i}", [float(x) for x in base[p]]) for i, p in enumerate(picks)]
+    idx = spark.createDataFrame(rows, "id long, chunk_exploded string, embeddings array<float>")
+    cents = ivf.train_centroids(spark, idx, "embeddings", cells=10)
+    C, sizes = ivf.centroid_matrix(cents)
+    assert len(C) == 10 and (sizes > 0).all() and sizes.sum() == len(rows)
+    few = ivf.train_centroids(spark, idx, "embeddings", cells=40)
+    assert few.count() == 12
+
+
+def test_calibrated_probe_depth_reaches_target(spark, tmp_path):
+    idx, qs, V, Q, rows = _data(spark)
+    cents = ivf.train_centroids(spark, idx, "embeddings", cells=12)
+    C, sizes = ivf.centroid_matrix(cents)
+    stored = ivf.store_by_cell(idx, "embeddings", C, spark, str(tmp_path / "cells"))
+    keys = ["id", "chunk_exploded"]
+    for target in (0.8, 1.0):
+        depth, recall = ivf.calibrate_nprobe(spark, stored, qs, C, k=5, dim=16,
+                                             key_cols=keys, vec="embeddings", target=target)
+        assert 1 <= depth <= len(C) and recall >= target
+        got = search.nearest(spark, stored, qs, k=5, dim=16, key_cols=keys, vec="embeddings",
+                             cell_col="cell", probe_fn=ivf.probe_function(C, sizes, depth, 5))
+        exact = {(q, i, c) for q, _, i, c, _ in _brute(V, Q, rows, 5)}
+        approx = {(q, i, c) for q, _, i, c, _ in _got(got)}
+        assert len(exact & approx) / len(exact) >= target - 1e-9
