@@ -8,7 +8,11 @@ Splitting rule: a text of at most ``size`` tokens is one chunk. Otherwise
 windows of ``size`` tokens are cut at the last blank line inside the window,
 else at the last line break, else after the window's last token; the next
 window starts ``overlap`` tokens before the cut (but always after the
-previous start). Every chunk is a stripped substring of the stripped text.
+previous start). If that window would end at or before the previous cut
+(a paragraph or line boundary in the overlap and none after it), it starts
+at that boundary instead, so every chunk adds new tokens and a long
+paragraph never yields a run of nearly identical chunks. Every chunk is a
+stripped substring of the stripped text.
 """
 
 from __future__ import annotations
@@ -58,18 +62,27 @@ def split_offsets(s: str, size: int = 500, overlap: int = 50) -> list[tuple[int,
         return [(spans[0][0], spans[-1][1])]
     blank, line = _boundaries(s, spans)
     out = []
-    start = 0
+    start, prev_cut = 0, 0
     while True:
-        end_max = start + size
-        if end_max >= n:
-            out.append((spans[start][0], spans[n - 1][1]))
-            return out
-        cut = _last_in(blank, start, end_max)
-        if cut is None:
-            cut = _last_in(line, start, end_max)
-        if cut is None:
-            cut = end_max
+        while True:
+            end_max = start + size
+            if end_max >= n:
+                cut = n
+                break
+            cut = _last_in(blank, start, end_max)
+            if cut is None:
+                cut = _last_in(line, start, end_max)
+            if cut is None:
+                cut = end_max
+            if cut > prev_cut:
+                break
+            # The window would end inside the previous chunk, at a paragraph
+            # or line boundary in the overlap: start the window there.
+            start = cut
         out.append((spans[start][0], spans[cut - 1][1]))
+        if cut >= n:
+            return out
+        prev_cut = cut
         start = max(start + 1, cut - overlap)
 
 

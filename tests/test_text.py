@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
@@ -82,6 +84,35 @@ def test_split_laws(text):
         assert any(a <= s and e <= b for a, b in offsets)
     for (a1, b1), (a2, b2) in zip(offsets, offsets[1:]):
         assert sum(1 for s, e in spans if a2 <= s and e <= b1) <= overlap
+        assert b2 > b1   # every chunk reaches past the previous one
+    _assert_cuts_prefer_breaks(stripped, spans, offsets, size)
+
+
+def _assert_cuts_prefer_breaks(text, spans, offsets, size):
+    """Each cut before the last lies at the window's last blank line, else
+    its last line break, else after its last token."""
+    first = {a: i for i, (a, _) in enumerate(spans)}
+    last = {b: i for i, (_, b) in enumerate(spans)}
+
+    def breaks(b):
+        return len(re.findall(r"\r\n|\r|\n", text[spans[b - 1][1]:spans[b][0]]))
+
+    for a, b in offsets[:-1]:
+        start, cut = first[a], last[b] + 1
+        window = range(start + 1, min(start + size, len(spans) - 1) + 1)
+        blank = [x for x in window if breaks(x) >= 2]
+        line = [x for x in window if breaks(x) >= 1]
+        assert cut == (blank[-1] if blank else line[-1] if line else start + size)
+
+
+def test_long_paragraph_after_short_one_gives_few_chunks():
+    text = _words(60) + "\n\n" + _words(1200)
+    chunks = split_text(text)
+    assert chunks[0] == _words(60)
+    # The second window starts at the paragraph break, later ones overlap.
+    assert [word_tokens(c) for c in chunks] == [60, 500, 500, 300]
+    offsets = split_offsets(text)
+    assert all(b2 > b1 for (_, b1), (_, b2) in zip(offsets, offsets[1:]))
 
 
 def test_cuts_prefer_blank_lines_then_line_breaks():
