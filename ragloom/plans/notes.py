@@ -69,8 +69,14 @@ def sync_notes_index(spark: SparkSession, store: IndexStore, notes: DataFrame,
     """Create or sync the notes index in ``store`` from ``notes`` (one row
     per id with investigation_notes and resolution_notes). Returns the new
     version's rows. An empty source gives an empty index.
+
+    The version's chunk table is written first, so the chunker runs once
+    although the sync reads the chunks twice (texts to embed, and rows).
     """
-    return sync_index(spark, store, note_chunks(notes), embedder, INDEX_COLS,
+    version = (store.latest_version() or 0) + 1
+    chunks = write_chunk_table(spark, note_chunks(notes),
+                               f"{store.root}/chunks/v{version:06d}")
+    return sync_index(spark, store, chunks, embedder, INDEX_COLS,
                       key=["id", "chunk_no"],
                       quarantine_cols=["chunk_id", "id", "chunk_no", "chunk_exploded"])
 

@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Notes and chunk texts run to tens of kilobytes; smaller Parquet read
     # batches keep a task's column buffers small.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
