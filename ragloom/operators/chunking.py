@@ -68,6 +68,25 @@ def explode_chunks(df: DataFrame, text_col: str, keep: list[str],
               .where(F.col(chunk_col).isNotNull()))
 
 
+def chunk_size_report(df: DataFrame, key: str, text_col: str,
+                      short_tokens: int = SHORT_TEXT_TOKENS) -> DataFrame:
+    """Per text with chunks: how it was chunked, for reviewing chunk sizes.
+
+    Columns: key, source_tokens (tokens of the text), split (whether it was
+    longer than ``short_tokens`` and so stripped and split), chunks, and the
+    token counts of its smallest and largest chunk. The group-by combines
+    map-side and a group never holds more than one text's chunks.
+    """
+    sized = df.select(key, text_col, word_count(text_col).alias("source_tokens"))
+    rows = explode_chunks(sized, text_col, keep=[key, "source_tokens"])
+    n = word_count("chunk_exploded")
+    return (rows.groupBy(key, "source_tokens")
+                .agg(F.count(F.lit(1)).cast("int").alias("chunks"),
+                     F.min(n).alias("min_chunk_tokens"), F.max(n).alias("max_chunk_tokens"))
+                .select(key, "source_tokens", (F.col("source_tokens") > short_tokens)
+                        .alias("split"), "chunks", "min_chunk_tokens", "max_chunk_tokens"))
+
+
 def split_rows(df: DataFrame, key: str, text_col: str, out_col: str = "chunk",
                size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
     """Split every text (no short-text gate): (key, chunk_no, chunk)."""

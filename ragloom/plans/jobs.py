@@ -98,6 +98,13 @@ def explode_chunks(spark: SparkSession, tables: str) -> DataFrame:
         .select("id", "investigation_notes", "resolution_notes", "chunk_no", "chunk_exploded")
 
 
+def chunk_size_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How each current note's investigation text was chunked: its tokens,
+    whether it was split, its chunk count and smallest and largest chunk."""
+    return chunking.chunk_size_report(_current_notes(spark, tables), "id",
+                                      "investigation_notes")
+
+
 def chunk_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Stable chunk keys derived from (id, chunk_no)."""
     rows = chunking.explode_chunks(_current_notes(spark, tables), "investigation_notes",

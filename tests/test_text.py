@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from ragloom.functions.splitter import pack_pages, split_offsets, split_text, word_tokens
 from ragloom.functions.text import WHITE_SPACE, py_word_spans, strip_ws, truncate_words, word_count
+from ragloom.operators import chunking
 from ragloom.operators.chunking import note_chunks_column
 
 ODD = [None, "", "   ", " x ", "a\tb\r\nc", "  two  words \n", "　end"]
@@ -149,3 +150,21 @@ def test_page_packing_cases():
     assert [(a, b) for _, a, b in got] == [(3, 5), (6, 6), (6, 6)]
     assert " ".join(t for t, _, _ in got).split() == (S1 + " " + S2 + " " + _page("big", 900)).split() \
         or len(got[1][0].split()) + len(got[2][0].split()) > 900
+
+
+def test_chunk_size_report_matches_brute_force(spark):
+    long_note = _words(60) + "\n\n" + _words(1200) + "\r\n" + _words(40)
+    notes = [(1, "short note"), (2, None), (3, "   "), (4, ""),
+             (5, " padded "), (6, long_note), (7, _words(250)), (8, _words(251))]
+    df = spark.createDataFrame(notes, "id long, investigation_notes string")
+    got = {tuple(r) for r in chunking.chunk_size_report(df, "id", "investigation_notes")
+           .collect()}
+    want = set()
+    for i, text in notes:
+        if text is None:
+            continue
+        n = word_tokens(text)
+        chunks = [text] if n <= 250 else split_text(text)
+        sizes = [word_tokens(c) for c in chunks]
+        want.add((i, n, n > 250, len(chunks), min(sizes), max(sizes)))
+    assert got == want
