@@ -10,8 +10,10 @@ version as a one-row table.
 
 Upkeep never re-embeds a chunk text the index already holds a vector for
 under the same embedder; only a different embedder forces a full rebuild.
-Storage cost follows the index size (each version is a full rewrite);
-only one writer per index folder is safe.
+A sync shuffles keys and row signatures, not vectors: unchanged rows are
+carried over by scanning the old version. Storage cost follows the index
+size (each version is a full rewrite); only one writer per index folder
+is safe.
 """
 
 from __future__ import annotations
@@ -160,30 +162,20 @@ def build_from_text(df: DataFrame, key_cols: list[str], text_col: str, embedder,
     return rows, dup
 
 
-def sync_chunks(new_chunks: DataFrame, known: DataFrame | None, embedder,
-                text_col: str = "chunk_exploded", vec: str = "vector",
-                known_embedder_id: str | None = None) -> DataFrame:
-    """Vectors for a new chunk table, reusing vectors already computed.
+# Key sets up to this many rows are broadcast to filter the index where it
+# lies; larger ones (a mass update) fall back to a shuffled join.
+BROADCAST_KEY_ROWS = 2_000_000
 
-    ``known`` holds (text_col, vec) pairs computed earlier, null vectors
-    included (a text the model maps to null is not sent again). A chunk
-    text found there under the same embedder keeps its vector; only other
-    texts are embedded, each distinct text once. If the embedder changed,
-    or nothing is known, every distinct text is embedded. The result equals
-    a fresh build from ``new_chunks``; rows whose vector is null come back
-    with a null ``vec`` for the caller to quarantine.
-    """
-    texts = new_chunks.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    if known is not None and known_embedder_id == embedder.id:
-        reuse = (known.select(text_col, vec).dropDuplicates([text_col])
-                      .join(texts, text_col, "left_semi"))
-        missing = texts.join(reuse.select(text_col), text_col, "left_anti")
-        fresh = embed_distinct(missing, text_col, embedder, out_col=vec)
-        vectors = reuse.unionByName(fresh.select(text_col, vec))
-    else:
-        vectors = embed_distinct(texts, text_col, embedder, out_col=vec).select(text_col, vec)
-    return new_chunks.join(vectors, text_col, "left") \
-                     .withColumn("embedder_id", F.lit(embedder.id))
+
+def _bounded(df: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def row_signature(cols: list[str]):
+    """SHA-256 of a row's values in ``cols``: equal exactly when all are equal."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
 def sync_index(spark: SparkSession, store: "IndexStore", chunks: DataFrame, embedder,
@@ -191,28 +183,56 @@ def sync_index(spark: SparkSession, store: "IndexStore", chunks: DataFrame, embe
                text_col: str = "chunk_exploded", vec: str = "vector") -> DataFrame:
     """Create or sync the index in ``store`` from a chunk table.
 
-    Each version keeps its embedded chunk table (every chunk with its
-    vector or null) under ``embedded/``; the next sync reuses those vectors,
-    so unchanged texts, including ones that embed to null, cost no model
-    call. Chunks with a null vector go to the version's quarantine.
-    Returns the new version's rows.
+    The new version equals a fresh build from ``chunks``: one row per chunk
+    whose vector is not null; chunks whose text embeds to null go to the
+    version's quarantine (with their text). Returns the new version's rows.
+
+    A sync against an index of the same embedder moves no vectors through
+    a shuffle. Only keys and row signatures are compared: old rows whose
+    key and signature still occur are carried over by scanning the old
+    version and dropping the (size-checked, broadcast) set of removed or
+    changed keys. Only new or changed chunks are computed; their vectors
+    are reused by text from the old version, or from its quarantine for
+    texts known to embed to null, and the rest are embedded, each distinct
+    text once. A different embedder, or no index yet, computes every chunk.
     """
+    payload = [c for c in index_cols if c not in (vec, "embedder_id")]
+    q_cols = list(dict.fromkeys(quarantine_cols + [text_col]))
+    needed = list(dict.fromkeys([c for c in payload + q_cols if c in chunks.columns]))
+    new = chunks.select(*needed)
     last = store.latest_version()
-    known, known_id = None, None
-    if last is not None:
-        prev = f"{store.root}/embedded/v{last:06d}"
-        known = spark.read.parquet(prev) if path_exists(spark, f"{prev}/_SUCCESS") \
-            else store.read()
-        known_id = store.settings().get("embedder_id")
-    # Only the columns the index and its quarantine keep are carried.
-    needed = list(dict.fromkeys([c for c in index_cols + quarantine_cols + [text_col]
-                                 if c in chunks.columns]))
-    embedded = sync_chunks(chunks.select(*needed), known, embedder, text_col, vec, known_id)
-    staged = f"{store.root}/embedded/v{(last or 0) + 1:06d}"
-    embedded.write.mode("overwrite").parquet(staged)
-    embedded = spark.read.parquet(staged)
-    rows = embedded.where(F.col(vec).isNotNull()).select(*index_cols)
-    bad = embedded.where(F.col(vec).isNull()).select(*quarantine_cols) \
+    version = (last or 0) + 1
+    same = last is not None and store.settings().get("embedder_id") == embedder.id
+    if same:
+        old = store.read()
+        old_q = store.quarantine()
+        if old_q is not None and text_col not in old_q.columns:
+            old_q = None
+        # One shuffle of keys and signatures finds removed or changed old
+        # rows and new or changed chunks; the difference is written once.
+        sig = "_sig"
+        old_sig = old.select(*key, row_signature(payload).alias(sig), F.lit(True).alias("_o"))
+        new_sig = new.select(*key, row_signature(payload).alias(sig), F.lit(True).alias("_n"))
+        delta = f"{store.root}/delta/v{version:06d}"
+        (old_sig.join(new_sig, [*key, sig], "full_outer")
+                .where(F.col("_o").isNull() | F.col("_n").isNull())
+                .select(*key, F.col("_n").isNull().alias("gone"))
+                .write.mode("overwrite").parquet(delta))
+        diff = spark.read.parquet(delta)
+        gone = diff.where(F.col("gone")).select(*key)
+        kept = old.join(_bounded(gone), key, "left_anti").select(*index_cols)
+        fresh = new.join(_bounded(diff.where(~F.col("gone")).select(*key)), key, "left_semi")
+    else:
+        old, old_q, kept, fresh = None, None, None, new
+    staged = f"{store.root}/embedded/v{version:06d}"
+    # Only the computed rows are written here, so model calls run once.
+    _embed_rows(fresh, old, old_q, embedder, text_col, vec) \
+        .write.mode("overwrite").parquet(staged)
+    computed = spark.read.parquet(staged)
+    rows = computed.where(F.col(vec).isNotNull()).select(*index_cols)
+    if kept is not None:
+        rows = kept.unionByName(rows)
+    bad = computed.where(F.col(vec).isNull()).select(*q_cols) \
                   .withColumn("reason", F.lit(NULL_VECTOR))
     v = store.write(rows, {"key": key, "vector": vec, "dim": embedder.dim,
                            "embedder_id": embedder.id, "text_column": text_col},
@@ -220,6 +240,36 @@ def sync_index(spark: SparkSession, store: "IndexStore", chunks: DataFrame, embe
     return store.read(v)
 
 
+def _embed_rows(fresh: DataFrame, old: DataFrame | None, old_q: DataFrame | None,
+                embedder, text_col: str, vec: str) -> DataFrame:
+    """``fresh`` chunk rows with ``vec`` and ``embedder_id``.
+
+    Texts the old version holds a vector for, or its quarantine lists as
+    embedding to null, are not sent to the model again. The old version is
+    filtered by the (size-checked, broadcast) set of fresh texts, so only
+    reused vectors are shuffled.
+    """
+    texts = fresh.select(text_col).where(F.col(text_col).isNotNull()).distinct()
+    known = None
+    if old is not None:
+        wanted = _bounded(texts)
+        known = (old.select(text_col, vec).join(wanted, text_col, "left_semi")
+                    .dropDuplicates([text_col]))
+        if old_q is not None:
+            nulls = (old_q.select(text_col).join(wanted, text_col, "left_semi")
+                          .join(known.select(text_col), text_col, "left_anti").distinct()
+                          .withColumn(vec, F.lit(None).cast(known.schema[vec].dataType)))
+            known = known.unionByName(nulls)
+    if known is None:
+        vectors = embed_distinct(texts, text_col, embedder, out_col=vec)
+    else:
+        missing = texts.join(known.select(text_col), text_col, "left_anti")
+        vectors = known.unionByName(embed_distinct(missing, text_col, embedder, out_col=vec)
+                                    .select(text_col, vec))
+    return fresh.join(vectors, text_col, "left").withColumn("embedder_id",
+                                                           F.lit(embedder.id))
+
+
 def upsert_delete(index: DataFrame, key_cols: list[str], upserts: DataFrame | None = None,
                   deletes: DataFrame | None = None, vec: str | None = None,
                   dim: int | None = None):

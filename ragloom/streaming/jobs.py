@@ -185,13 +185,15 @@ def sync_index_from_changes(spark: SparkSession, changes: DataFrame, root: str,
 def ingest_csv_stream(spark: SparkSession, folder: str, out_root: str, checkpoint: str,
                       schema: T.StructType = NOTES_SCHEMA,
                       required: tuple[str, ...] = ("id", "logged_at", "ingested_at"),
-                      max_files_per_trigger: int = 1) -> tuple[DataFrame, DataFrame]:
+                      max_files_per_trigger: int = 64) -> tuple[DataFrame, DataFrame]:
     """Append CSV export files to a table as they arrive.
 
     Each new file is read once (the checkpoint remembers which files were
     processed); good records go to ``out_root/table`` and records that do
     not parse, or lack a required value, to ``out_root/quarantine`` with
-    their raw text. Returns (table, quarantine) as they stand.
+    their raw text. A micro-batch takes at most ``max_files_per_trigger``
+    files, which bounds its size when a backlog has built up. Returns
+    (table, quarantine) as they stand.
     """
     stream = (spark.readStream.schema(with_corrupt_column(schema)).format("csv")
                    .options(**CSV_OPTIONS)
@@ -199,6 +201,8 @@ def ingest_csv_stream(spark: SparkSession, folder: str, out_root: str, checkpoin
     names = [f.name for f in schema.fields]
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # Cached so the corrupt-record column is consistent across both
+        # writes; a lost block is re-read from the batch's own files.
         batch = batch.cache()
         bad = F.col(CORRUPT_COL).isNotNull()
         for c in required:
