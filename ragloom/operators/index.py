@@ -167,9 +167,14 @@ def build_from_text(df: DataFrame, key_cols: list[str], text_col: str, embedder,
 BROADCAST_KEY_ROWS = 2_000_000
 
 
-def _bounded(df: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
+def _bounded(df: DataFrame, rows: int | None = None,
+             max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    ``rows`` is a known upper bound of its row count; without it the rows
+    are counted (at most ``max_rows + 1`` of them).
+    """
+    n = df.limit(max_rows + 1).count() if rows is None else rows
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -219,14 +224,18 @@ def sync_index(spark: SparkSession, store: "IndexStore", chunks: DataFrame, embe
                 .select(*key, F.col("_n").isNull().alias("gone"))
                 .write.mode("overwrite").parquet(delta))
         diff = spark.read.parquet(delta)
+        sizes = {r["gone"]: r["count"] for r in diff.groupBy("gone").count().collect()}
         gone = diff.where(F.col("gone")).select(*key)
-        kept = old.join(_bounded(gone), key, "left_anti").select(*index_cols)
-        fresh = new.join(_bounded(diff.where(~F.col("gone")).select(*key)), key, "left_semi")
+        kept = old.join(_bounded(gone, sizes.get(True, 0)), key, "left_anti") \
+                  .select(*index_cols)
+        n_fresh = sizes.get(False, 0)
+        fresh = new.join(_bounded(diff.where(~F.col("gone")).select(*key), n_fresh),
+                         key, "left_semi")
     else:
-        old, old_q, kept, fresh = None, None, None, new
+        old, old_q, kept, fresh, n_fresh = None, None, None, new, None
     staged = f"{store.root}/embedded/v{version:06d}"
     # Only the computed rows are written here, so model calls run once.
-    _embed_rows(fresh, old, old_q, embedder, text_col, vec) \
+    _embed_rows(fresh, old, old_q, embedder, text_col, vec, n_fresh) \
         .write.mode("overwrite").parquet(staged)
     computed = spark.read.parquet(staged)
     rows = computed.where(F.col(vec).isNotNull()).select(*index_cols)
@@ -241,7 +250,7 @@ def sync_index(spark: SparkSession, store: "IndexStore", chunks: DataFrame, embe
 
 
 def _embed_rows(fresh: DataFrame, old: DataFrame | None, old_q: DataFrame | None,
-                embedder, text_col: str, vec: str) -> DataFrame:
+                embedder, text_col: str, vec: str, n_fresh: int | None = None) -> DataFrame:
     """``fresh`` chunk rows with ``vec`` and ``embedder_id``.
 
     Texts the old version holds a vector for, or its quarantine lists as
@@ -252,7 +261,7 @@ def _embed_rows(fresh: DataFrame, old: DataFrame | None, old_q: DataFrame | None
     texts = fresh.select(text_col).where(F.col(text_col).isNotNull()).distinct()
     known = None
     if old is not None:
-        wanted = _bounded(texts)
+        wanted = _bounded(texts, n_fresh)   # no more texts than fresh rows
         known = (old.select(text_col, vec).join(wanted, text_col, "left_semi")
                     .dropDuplicates([text_col]))
         if old_q is not None:
