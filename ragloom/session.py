@@ -8,9 +8,11 @@ gets a fresh temporary folder, so tests and laptops work unconfigured.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,19 +49,30 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors, once per application.
 
-    Local-mode workers import it from the driver's working folder; other
-    masters get it as a zip through ``addPyFile``.
+    Local-mode workers import it from the driver's working folder. For
+    other masters the package is zipped in memory, written under the
+    shared work folder and added with ``addPyFile``.
     """
     sc = spark.sparkContext
     if sc.master.startswith("local") or sc.applicationId in _SHIPPED:
         return
     _SHIPPED.add(sc.applicationId)
-    import shutil
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = tempfile.mkdtemp(prefix="ragloom-zip-")
-    archive = shutil.make_archive(os.path.join(out, "ragloom"), "zip",
-                                  os.path.dirname(pkg_dir), "ragloom")
-    spark.sparkContext.addPyFile(archive)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    dest = f"{new_work_dir(spark, 'package')}/ragloom.zip"
+    fs, path = _fs(spark, dest)
+    out = fs.create(path)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(dest)
 
 
 def work_root(spark: SparkSession) -> str:
