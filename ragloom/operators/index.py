@@ -168,12 +168,14 @@ BROADCAST_KEY_ROWS = 2_000_000
 
 
 def _bounded(df: DataFrame, rows: int | None = None,
-             max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+             max_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
     ``rows`` is a known upper bound of its row count; without it the rows
     are counted (at most ``max_rows + 1`` of them).
     """
+    if max_rows is None:
+        max_rows = BROADCAST_KEY_ROWS
     n = df.limit(max_rows + 1).count() if rows is None else rows
     return F.broadcast(df) if n <= max_rows else df
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ragloom.functions.embedders import HashingEmbedder
@@ -35,7 +36,11 @@ def _rows(df):
                    tuple(r.vector)) for r in df.collect())
 
 
-def test_sync_equals_rebuild_and_embeds_only_new_texts(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [index.BROADCAST_KEY_ROWS, 0])
+def test_sync_equals_rebuild_and_embeds_only_new_texts(spark, tmp_path, monkeypatch,
+                                                       broadcast_rows):
+    # With a limit of 0 keys the changed-key sets are joined by shuffle.
+    monkeypatch.setattr(index, "BROADCAST_KEY_ROWS", broadcast_rows)
     acc = spark.sparkContext.accumulator(0)
     e = CountingEmbedder(acc)
     store = index.IndexStore(spark, str(tmp_path / "idx"))
