@@ -3,7 +3,8 @@
 Plan: the question vectors are the bounded side. They are size-checked and
 broadcast (in blocks when they exceed the broadcast budget), and the index
 is scanned in place by ``mapInPandas``: each task scores its rows against
-the questions with NumPy (BLAS for candidate selection, then the exact
+the questions with NumPy (a float32 matrix product for candidate
+selection, with a margin of twice its proven error bound, then the exact
 double-precision distance for the survivors) and keeps, per question, a
 local superset of its top k. Only those few candidates are shuffled; a
 ``row_number() <= k`` window over (rounded distance, key) — planned as a
@@ -71,18 +72,30 @@ def _exact(metric: str, Q: np.ndarray, V: np.ndarray) -> np.ndarray:
     return 1.0 - dots / (qn * vn)
 
 
-def _approx(metric: str, Q: np.ndarray, qsq: np.ndarray, V: np.ndarray,
-            vsq: np.ndarray) -> np.ndarray:
-    """(len(Q), len(V)) matrix of distances by matrix product."""
-    dots = Q @ V.T
+# Unit round-off of float32 times the vector length bounds the error of a
+# float32 dot product relative to |q| |v| (Higham, 2002, section 3.1).
+_F32_EPS = float(np.finfo(np.float32).eps) / 2
+
+
+def _approx(metric: str, Q32: np.ndarray, qsq: np.ndarray, V32: np.ndarray,
+            vsq: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distances by float32 matrix product, per-question error bound).
+
+    Every approximate distance is within the bound of the exact one, so a
+    candidate margin of twice the bound keeps every row of the exact top k.
+    """
+    dots = (Q32 @ V32.T).astype(np.float64)
+    gamma = Q32.shape[1] * _F32_EPS / (1 - Q32.shape[1] * _F32_EPS)
+    qn = np.sqrt(qsq)
+    vmax = float(np.sqrt(vsq.max())) if len(vsq) else 0.0
     if metric == "l2":
-        return qsq[:, None] + vsq[None, :] - 2.0 * dots
+        return qsq[:, None] + vsq[None, :] - 2.0 * dots, 2.0 * gamma * qn * vmax
     if metric == "dot":
-        return -dots
-    return 1.0 - dots / np.sqrt(np.outer(qsq, vsq))
+        return -dots, gamma * qn * vmax
+    return 1.0 - dots / np.sqrt(np.outer(qsq, vsq)), np.full(len(qsq), gamma)
 
 
-def _local_select(D: np.ndarray, k: int, groups: np.ndarray | None, slack: float):
+def _local_select(D: np.ndarray, k: int, groups: np.ndarray | None, slack):
     """(question positions, row positions) that may be in a local top k.
 
     With ``groups`` (one group id per row), a group's distance is its
@@ -105,6 +118,7 @@ def _local_select(D: np.ndarray, k: int, groups: np.ndarray | None, slack: float
     return np.nonzero(D <= (kth + tol)[:, None])
 
 
+
 def _trim(cand: pd.DataFrame, k: int, slack: float, group_col: str | None,
           tie_cols: list[str]) -> pd.DataFrame:
     """Per question, the candidates that can still reach the top k."""
@@ -127,6 +141,7 @@ def _kernel(bq, k: int, metric: str, key_cols: list[str], vec: str,
     def run(batches):
         data = bq.value
         qids, Q = data["ids"], data["mat"]
+        Q32 = Q.astype(np.float32)
         qsq = np.einsum("ij,ij->i", Q, Q)
         by_cell = data.get("by_cell")
         parts = []
@@ -139,10 +154,9 @@ def _kernel(bq, k: int, metric: str, key_cols: list[str], vec: str,
             if not ok.any():
                 continue
             pdf = pdf[ok]
-            V = np.stack([np.asarray(v, dtype=np.float32) for v in pdf[vec]]
-                         ).astype(np.float64)
-            vsq = np.einsum("ij,ij->i", V, V)
-            live = vsq > 0 if metric == "cosine" else np.ones(len(V), dtype=bool)
+            V32 = np.stack([np.asarray(v, dtype=np.float32) for v in pdf[vec]])
+            vsq = np.einsum("ij,ij->i", V32, V32, dtype=np.float64)
+            live = vsq > 0 if metric == "cosine" else np.ones(len(V32), dtype=bool)
             if by_cell is None:
                 groups = [(np.arange(len(Q)), np.nonzero(live)[0])]
             else:
@@ -156,12 +170,13 @@ def _kernel(bq, k: int, metric: str, key_cols: list[str], vec: str,
             for qs, rows in groups:
                 if len(qs) == 0 or len(rows) == 0:
                     continue
-                D = _approx(metric, Q[qs], qsq[qs], V[rows], vsq[rows])
-                qi, ri = _local_select(D, k, None if gids is None else gids[rows], slack)
+                D, err = _approx(metric, Q32[qs], qsq[qs], V32[rows], vsq[rows])
+                qi, ri = _local_select(D, k, None if gids is None else gids[rows],
+                                       slack + 2.0 * err)
                 gq, gr = qs[qi], rows[ri]
                 cand = pdf.iloc[gr][key_cols].reset_index(drop=True)
                 cand.insert(0, "_q", gq)
-                cand["distance"] = _exact(metric, Q[gq], V[gr])
+                cand["distance"] = _exact(metric, Q[gq], V32[gr].astype(np.float64))
                 parts.append(_trim(cand, k, slack, group_col, tie_cols))
         if not parts:
             return
