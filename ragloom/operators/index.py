@@ -167,7 +167,7 @@ def build_from_text(df: DataFrame, key_cols: list[str], text_col: str, embedder,
 BROADCAST_KEY_ROWS = 2_000_000
 
 
-def _bounded(df: DataFrame, rows: int | None = None,
+def bounded(df: DataFrame, rows: int | None = None,
              max_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
@@ -228,10 +228,10 @@ def sync_index(spark: SparkSession, store: "IndexStore", chunks: DataFrame, embe
         diff = spark.read.parquet(delta)
         sizes = {r["gone"]: r["count"] for r in diff.groupBy("gone").count().collect()}
         gone = diff.where(F.col("gone")).select(*key)
-        kept = old.join(_bounded(gone, sizes.get(True, 0)), key, "left_anti") \
+        kept = old.join(bounded(gone, sizes.get(True, 0)), key, "left_anti") \
                   .select(*index_cols)
         n_fresh = sizes.get(False, 0)
-        fresh = new.join(_bounded(diff.where(~F.col("gone")).select(*key), n_fresh),
+        fresh = new.join(bounded(diff.where(~F.col("gone")).select(*key), n_fresh),
                          key, "left_semi")
     else:
         old, old_q, kept, fresh, n_fresh = None, None, None, new, None
@@ -263,7 +263,7 @@ def _embed_rows(fresh: DataFrame, old: DataFrame | None, old_q: DataFrame | None
     texts = fresh.select(text_col).where(F.col(text_col).isNotNull()).distinct()
     known = None
     if old is not None:
-        wanted = _bounded(texts, n_fresh)   # no more texts than fresh rows
+        wanted = bounded(texts, n_fresh)   # no more texts than fresh rows
         known = (old.select(text_col, vec).join(wanted, text_col, "left_semi")
                     .dropDuplicates([text_col]))
         if old_q is not None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ragloom.operators.changes import compact_changes
-from ragloom.operators.index import IndexStore
+from ragloom.operators.index import IndexStore, bounded
 from ragloom.plans.notes import sync_notes_index
 from ragloom.session import list_dir, new_work_dir
 from ragloom.sources.tables import (CORRUPT_COL, CSV_OPTIONS, NOTES_SCHEMA, read_table,
@@ -131,15 +131,21 @@ def apply_to_state(state: DataFrame, changes: DataFrame) -> DataFrame:
     Per id the change with the highest sequence number wins, and only if
     it is newer than the last one applied, so replayed or late copies of
     old changes have no effect. Deleted ids stay as tombstones.
+
+    Only the batch's ids are joined: their state rows are found by
+    filtering the state with the (size-checked, broadcast) id set, and all
+    other rows are carried over, so a batch never shuffles the whole state.
     """
     c = compact_changes(changes.select("id", "change_seq", "change_type",
                                        "investigation_notes", "resolution_notes"))
     c = c.select("id", *[F.col(x).alias(f"c_{x}") for x in c.columns if x != "id"])
-    j = state.join(c, "id", "full_outer")
+    ids = bounded(c.select("id"))
+    untouched = state.join(ids, "id", "left_anti").select(*STATE_COLS)
+    j = state.join(ids, "id", "left_semi").join(c, "id", "full_outer")
     newer = F.col("c_change_seq").isNotNull() & (
         F.col("last_seq").isNull() | (F.col("c_change_seq") > F.col("last_seq")))
     dele = F.col("c_change_type") == "delete"
-    return j.select(
+    touched = j.select(
         "id",
         F.when(newer, F.when(dele, F.lit(None)).otherwise(F.col("c_investigation_notes")))
          .otherwise(F.col("investigation_notes")).alias("investigation_notes"),
@@ -147,6 +153,7 @@ def apply_to_state(state: DataFrame, changes: DataFrame) -> DataFrame:
          .otherwise(F.col("resolution_notes")).alias("resolution_notes"),
         F.when(newer, F.col("c_change_seq")).otherwise(F.col("last_seq")).alias("last_seq"),
         F.when(newer, dele).otherwise(F.col("deleted")).alias("deleted"))
+    return untouched.unionByName(touched)
 
 
 def sync_index_from_changes(spark: SparkSession, changes: DataFrame, root: str,
