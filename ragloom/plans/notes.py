@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ragloom.operators.changes import notes_latest
 from ragloom.operators.chunking import chunk_id, explode_chunks
-from ragloom.operators.index import IndexStore, sync_index
+from ragloom.operators.index import IndexStore, bounded, sync_index
 from ragloom.session import path_exists
 from ragloom.sources.tables import evolve_to
 
@@ -64,6 +64,33 @@ def write_embedded_table(spark: SparkSession, embedded: DataFrame, path: str,
     return spark.read.parquet(path)
 
 
+def _note_signature():
+    return F.sha2(F.to_json(F.struct("investigation_notes", "resolution_notes")), 256)
+
+
+def rechunk_changed(spark: SparkSession, notes: DataFrame, previous: DataFrame,
+                    delta_path: str) -> DataFrame:
+    """Chunk rows for ``notes``, chunking again only notes that changed.
+
+    ``previous`` is the chunk table of an earlier version. Notes whose id
+    and texts it already holds keep their chunk rows; the ids of new,
+    changed or removed notes are found by one join of (id, signature)
+    pairs, written to ``delta_path``, and used (broadcast when bounded) to
+    pick the notes to chunk and the old rows to drop. The result equals
+    chunking every note.
+    """
+    old_sig = previous.where(F.col("chunk_no") == 0).select(
+        "id", _note_signature().alias("_sig"), F.lit(True).alias("_o"))
+    new_sig = notes.select("id", _note_signature().alias("_sig"), F.lit(True).alias("_n"))
+    (old_sig.join(new_sig, ["id", "_sig"], "full_outer")
+            .where(F.col("_o").isNull() | F.col("_n").isNull())
+            .select("id").distinct().write.mode("overwrite").parquet(delta_path))
+    changed = spark.read.parquet(delta_path)
+    ids = bounded(changed, changed.count())
+    kept = previous.join(ids, "id", "left_anti").select(*CHUNK_COLS)
+    return kept.unionByName(note_chunks(notes.join(ids, "id", "left_semi")))
+
+
 def sync_notes_index(spark: SparkSession, store: IndexStore, notes: DataFrame,
                      embedder) -> DataFrame:
     """Create or sync the notes index in ``store`` from ``notes`` (one row
@@ -72,10 +99,18 @@ def sync_notes_index(spark: SparkSession, store: IndexStore, notes: DataFrame,
 
     The version's chunk table is written first, so the chunker runs once
     although the sync reads the chunks twice (texts to embed, and rows).
+    When the previous version's chunk table exists, only notes that
+    changed since are chunked again.
     """
-    version = (store.latest_version() or 0) + 1
-    chunks = write_chunk_table(spark, note_chunks(notes),
-                               f"{store.root}/chunks/v{version:06d}")
+    last = store.latest_version()
+    version = (last or 0) + 1
+    previous = None if last is None else f"{store.root}/chunks/v{last:06d}"
+    if previous is not None and path_exists(spark, f"{previous}/_SUCCESS"):
+        chunks = rechunk_changed(spark, notes, spark.read.parquet(previous),
+                                 f"{store.root}/chunk-delta/v{version:06d}")
+    else:
+        chunks = note_chunks(notes)
+    chunks = write_chunk_table(spark, chunks, f"{store.root}/chunks/v{version:06d}")
     return sync_index(spark, store, chunks, embedder, INDEX_COLS,
                       key=["id", "chunk_no"],
                       quarantine_cols=["chunk_id", "id", "chunk_no", "chunk_exploded"])
@@ -86,9 +121,9 @@ def refresh_notes_index(spark: SparkSession, raw_notes: DataFrame, embedder,
     """The whole job over a notes export; all state lives under ``root``.
 
     Writes the chunk table (``root/chunks``), then creates or syncs the
-    index (``root/index``); each index version keeps its embedded chunk
-    table, with vectors reused from the previous version where the text is
-    unchanged, and a quarantine of chunks without a vector.
+    index (``root/index``): vectors are reused from the previous version
+    where the chunk text is unchanged, and chunks without a vector go to
+    the version's quarantine.
     """
     store = IndexStore(spark, f"{root}/index")
     current = notes_latest(raw_notes).select("id", "investigation_notes",
