@@ -97,3 +97,22 @@ def test_direct_upsert_is_idempotent(spark):
     twice, _ = index.upsert_delete(out, key, ups, dels, "embeddings", 2)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, out.collect()))
     assert out.where(F.col("id") == 3).count() == 0
+
+
+def test_rechunk_changed_equals_chunking_everything(spark, tmp_path):
+    from ragloom.plans.notes import note_chunks, rechunk_changed
+    before = spark.createDataFrame(OLD, SCHEMA)
+    # Note 3 keeps its long text but gets a new resolution; 1 and 6 stay;
+    # 2 is edited; 5 and 7 are new; 4 has no chunks (null text), so it
+    # always counts as changed and gives none.
+    after = spark.createDataFrame(
+        [(1, "pump seal leak", "replaced seal"), (2, "bearing noise at night", "greased"),
+         (3, LONG, "rebuilt twice"), (4, None, "nothing"), (6, "", "empty note"),
+         (5, "new fault on the valve", "closed"), (7, "pump seal leak", "same text")], SCHEMA)
+    previous = note_chunks(before)
+    previous.write.parquet(str(tmp_path / "chunks"))
+    got = rechunk_changed(spark, after, spark.read.parquet(str(tmp_path / "chunks")),
+                          str(tmp_path / "delta"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, note_chunks(after).collect()))
+    changed = {r.id for r in spark.read.parquet(str(tmp_path / "delta")).collect()}
+    assert changed == {2, 3, 4, 5, 7}
