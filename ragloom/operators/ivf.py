@@ -118,7 +118,10 @@ def _train(spark, v, vec, cells, seed, max_iter, refine_iter, tol) -> DataFrame:
     if k == 1:
         centroids = np.asarray(v.first()[0], dtype=np.float64)[None, :]
     else:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0,
+        # MLlib stops once centres move less than its tolerance; the
+        # refinement below then makes them exact means, so no pass of the
+        # index is spent polishing what the refinement redoes anyway.
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-4,
                        featuresCol="features").fit(
             v.select(array_to_vector(F.col(vec)).alias("features")))
         centroids = np.asarray([c for c in model.clusterCenters()], dtype=np.float64)
