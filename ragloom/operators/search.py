@@ -121,11 +121,21 @@ def _local_select(D: np.ndarray, k: int, groups: np.ndarray | None, slack):
 
 def _trim(cand: pd.DataFrame, k: int, slack: float, group_col: str | None,
           tie_cols: list[str]) -> pd.DataFrame:
-    """Per question, the candidates that can still reach the top k."""
+    """Per question, the candidates that can still reach the top k.
+
+    Rows with equal distances are ranked by key everywhere, so of each set
+    of equal distances only the k smallest keys can reach the top k: a
+    vector copied into a third of all rows adds k candidates per task,
+    not a third of the index.
+    """
     if group_col is not None:
         cand = (cand.sort_values(["_q", group_col, "distance", *tie_cols])
                     .drop_duplicates(["_q", group_col]))
-    cand = cand.sort_values(["_q", "distance"])
+        order = [group_col]
+    else:
+        order = tie_cols
+    cand = cand.sort_values(["_q", "distance", *order])
+    cand = cand[cand.groupby(["_q", "distance"]).cumcount() < k]
     rank = cand.groupby("_q").cumcount()
     kth = cand[rank == k - 1].set_index("_q")["distance"]
     limit = cand["_q"].map(kth).fillna(np.inf)

@@ -132,3 +132,20 @@ def test_calibrated_probe_depth_reaches_target(spark, tmp_path):
         exact = {(q, i, c) for q, _, i, c, _ in _brute(V, Q, rows, 5)}
         approx = {(q, i, c) for q, _, i, c, _ in _got(got)}
         assert len(exact & approx) / len(exact) >= target - 1e-9
+
+
+def test_many_copies_of_one_vector_give_key_ordered_ties(spark):
+    # A third of the rows share one vector: ties are ranked by key.
+    idx, qs, V, Q, rows = _data(spark, n_rows=240)
+    V = V.copy()
+    V[::3] = V[0]
+    rows = [(r[0], r[1], [float(x) for x in V[i].astype(np.float32)]) for i, r in enumerate(rows)]
+    idx = spark.createDataFrame(rows, "id long, chunk_exploded string, embeddings array<float>")
+    qs = spark.createDataFrame([(q, [float(x) for x in V[0].astype(np.float32)]) for q in range(3)]
+                               + [(3 + q, [float(x) for x in Q[q].astype(np.float32)])
+                                  for q in range(5)], "query_id long, query_vector array<float>")
+    Qall = np.vstack([np.repeat(V[:1], 3, axis=0), Q[:5]])
+    for group in (None, "id"):
+        got = search.nearest(spark, idx.repartition(6), qs, k=5, dim=16,
+                             key_cols=["id", "chunk_exploded"], vec="embeddings", group_col=group)
+        assert _got(got) == _brute(V, Qall, rows, 5, by_note=group is not None)
