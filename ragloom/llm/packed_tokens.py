@@ -25,7 +25,7 @@ from ragloom.llm.words import text_blocks
 from ragloom.session import ship_package
 
 BLOCK_IDS = 1 << 18
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 _last: list = [None, None]  # the tokenizer file a worker read last, and its encoder
 
 
@@ -57,30 +57,47 @@ def unpack_ids(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts, remembering the ids of words where that changes nothing.
 
-    A tokenizer that drops white space encodes a text as its words one by
-    one. Words repeat, so looking them up is several times faster than
-    encoding them again. Other tokenizers get whole texts.
+    A tokenizer that drops white space, ignores case and always parts letters
+    from punctuation encodes a text as its lower-case words one by one, and a
+    word like "end." as "end" and ".". Words repeat, so looking them up is
+    several times faster than encoding them again. Other tokenizers get whole
+    texts.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
-        whole = self._encode([" Two  words\n", "Two", "words", " ", "a\tb", "a", "b"])
-        self.by_word = whole[0] == whole[1] + whole[2] and not whole[3] and whole[4] == whole[5] + whole[6]
+        whole, *parts = self._encode([" Two  words.\tA,\n", "two", "words", ".", "a", ","])
+        self.by_word = whole == b"".join(parts) and not self._encode([" "])[0]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _learn(self, new: set[bytes]) -> None:
+        """Remember the ids of new words, each from its stem and closing marks."""
+        stems = {w: w.rstrip(b".,!?;:") for w in new}
+        # Marks after anything but an ASCII letter or digit could join it.
+        stems = {w: s if s[-1:].isalnum() else w for w, s in stems.items()}
+        parts = {p for w, s in stems.items() for p in (s, w[len(s):])}.difference(self.words)
+        known = self.words
+        known.update(zip(parts, self._encode([p.decode("utf-8") for p in parts])))
+        known.update({w: known[s] + known[w[len(s):]] for w, s in stems.items() if len(s) < len(w)})
+
+    def _split(self, text: str | None) -> list[bytes]:
+        raw = (text or "").encode("utf-8", "replace")
+        low = raw.lower()
+        return (raw if any(s in low for s in self.special) else low).split()
+
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if not self.by_word:
             return self._encode([t or "" for t in texts])
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
+        split = [self._split(t) for t in texts]
         if len(self.words) > KNOWN_WORDS:
             self.words.clear()
-        new = list(set(itertools.chain.from_iterable(split)).difference(self.words))
-        self.words.update(zip(new, self._encode([w.decode("utf-8") for w in new])))
+        self._learn(set(itertools.chain.from_iterable(split)).difference(self.words))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
