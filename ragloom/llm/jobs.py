@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.llm.decontaminate import find_benchmark_text
+from ragloom.llm.language_crf import detect_languages
+from ragloom.llm.license_scan import find_licenses
+from ragloom.llm.maxent_lm import score_texts
 from ragloom.llm.mixing import repeat_to_rates, tempered_rates
 from ragloom.llm.near_duplicates import near_duplicate_groups
 from ragloom.llm.packed_tokens import read_documents, write_tokens
 from ragloom.llm.quality_votes import COUNTS, judge_quality
+from ragloom.llm.severity import grade_toxicity
 from ragloom.llm.shard_table import assign_shards
 from ragloom.session import new_work_dir
 from ragloom.sources.tables import read_table
@@ -23,6 +27,32 @@ from ragloom.sources.tables import read_table
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable a language model finds every document; a tenth of them,
+    chosen by a checksum of the id, is not learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return score_texts(read_table(spark, folder, "documents"), held_out)
+
+
+def language_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a third of them, chosen by a checksum
+    of the id, is not learned from."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = detect_languages(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runs")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses named or quoted in every document, and where."""
+    return find_licenses(read_table(spark, folder, "documents"))
+
+
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from the labelled ones."""
+    return grade_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
 def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids bit-packed and report them as read back."""
     path = new_work_dir(spark, "tokens")

@@ -19,6 +19,7 @@ BASE = 0xD6E8FEB86659FD93  # odd, so it has an inverse modulo 2**64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_PLAIN = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _powers: list[np.ndarray] = []
 
 
@@ -48,7 +49,8 @@ class Words:
 
     ``hashes`` has one value per word, ``first[i]:first[i + 1]`` are the
     words of text i, ``data`` the block's bytes, ``starts`` and ``ends``
-    the words' places in it, and ``offsets`` where each text begins.
+    the words' places in it, ``offsets`` where each text begins, and ``sums``
+    the running sums that ``pieces`` needs.
     """
 
     hashes: np.ndarray
@@ -57,6 +59,20 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
+    sums: np.ndarray
+
+    def pieces(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the byte ranges ``begin`` to ``end`` of the block."""
+        _, inverse = _powers_to(len(self.data) + 1)
+        length = (end - begin).astype(np.uint64)
+        return mix((self.sums[end] - self.sums[begin]) * inverse[begin] + length)
+
+    def plain(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(begin, end, text) of every run of ASCII letters, digits and bytes
+        beyond ASCII, which leaves out the marks around and inside words."""
+        edges = np.flatnonzero(np.diff(_PLAIN[self.data].view(np.int8), prepend=0, append=0))
+        begin, end = edges[::2], edges[1::2]
+        return begin, end, np.searchsorted(self.offsets, begin, "right") - 1
 
     @property
     def counts(self) -> np.ndarray:
@@ -80,11 +96,12 @@ def words_of(texts: list[str | None], lower: bool = True) -> Words:
     if len(data) and not space[0]:
         edges = np.concatenate([[0], edges])
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers_to(len(data) + 1)
+    power, _ = _powers_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * power[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, np.searchsorted(starts, offsets), data, starts, ends, offsets)
+    words = Words(sums[:0], np.searchsorted(starts, offsets), data, starts, ends, offsets, sums)
+    words.hashes = words.pieces(starts, ends)
+    return words
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
