@@ -32,8 +32,8 @@ CLASSES = LEAVES_PER_CLASS = 32
 LEAVES = CLASSES * LEAVES_PER_CLASS
 GROUPS = 96  # leaves that stand for groups of rarer tokens
 ROWS = 1 << 16  # rows of the hashed weight table
-CHUNK_BYTES = 8 << 20
-STRIDE = 4  # every fourth position of every training text gives a gradient
+CHUNK_BYTES = 4 << 20
+STRIDE = 12  # every twelfth position of every training text gives a gradient per round
 ROUNDS = 2
 END = np.uint64(0x5EED)  # the hash that stands for the end of a text
 SMOOTH = 0.1
