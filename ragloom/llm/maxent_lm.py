@@ -111,7 +111,14 @@ class Model:
         # Leaves of similar frequency share a class.
         self.leaf = np.empty(LEAVES, np.int64)
         self.leaf[np.argsort(-mass, kind="stable")] = np.arange(LEAVES)
+        # The feature without history starts from the counts, so training only
+        # has to learn what history adds.
+        share = np.empty(LEAVES)
+        share[self.leaf] = mass + 1
+        share = share.reshape(CLASSES, LEAVES_PER_CLASS)
         self.weights = np.zeros((ROWS, LEAVES_PER_CLASS), np.float32)
+        rows = _rows(np.zeros(CLASSES + 1, np.uint64), np.arange(CLASSES + 1))
+        self.weights[rows] = np.log(np.vstack([share.sum(1), share]))
 
     def leaves(self, tokens: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(leaf, whether it is a group's) of each distinct token."""
@@ -160,7 +167,7 @@ def _learn(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: n
     touched = flat[order][begins]
     total = np.add.reduceat(slope[order % len(target)], begins, axis=0)
     squares[touched] += total ** 2
-    weights[touched] -= rate * total / np.sqrt(squares[touched] + 1e-6)
+    weights[touched] -= rate * total / np.sqrt(squares[touched] + 1)
 
 
 def _train_round(chunks: DataFrame, model: Model, turn: int) -> None:
