@@ -19,30 +19,28 @@ import re
 CONTEXT_OPEN = "<<<"
 CONTEXT_CLOSE = ">>>"
 
-# The question-answering prompt: an engineer's persona, free to decline
-# off-topic questions, saying "I don't know" rather than inventing, and
-# answering in at most 100 words.
+_NOTES = "Notes:\n" + CONTEXT_OPEN + "\n{context}\n" + CONTEXT_CLOSE + "\n"
+
+# Answers come from the notes alone, from a colleague who knows the plant, may
+# turn down other topics, admits not knowing, and is brief.
 QA_TEMPLATE = (
-    "You are an engineer who manages operational equipment. If the question is "
-    "not related to the equipment or its maintenance, you may decline to answer. "
-    "If you do not know the answer, just respond with \"I don't know\"; do not "
-    "make up an answer. Keep the answer concise. Summarise the resolutions for "
-    "the engineering issue {question} in 100 words or less using the context "
-    "below.\n"
-    "Context:\n" + CONTEXT_OPEN + "\n{context}\n" + CONTEXT_CLOSE + "\n"
-    "Question: {question}"
+    "A colleague at the plant asks for your advice as a maintenance engineer.\n"
+    "- Use only what the notes between the marks say.\n"
+    "- Reply \"I don't know\" where they hold no answer; never guess.\n"
+    "- You are free to turn down topics other than plant equipment.\n"
+    "- Reply in at most 100 words.\n" + _NOTES + "Asked: {question}"
 )
 
 ISSUES_TEMPLATE = (
-    "Summarise the list of issues related to the question below in 100 words "
-    "or less.\nContext:\n" + CONTEXT_OPEN + "\n{context}\n" + CONTEXT_CLOSE +
-    "\nQuestion: {question}"
+    "The notes between the marks report faults that resemble the one asked "
+    "about. Name what went wrong in them, the most frequent first, in at most "
+    "100 words.\n" + _NOTES + "Asked: {question}"
 )
 
 RESOLUTIONS_TEMPLATE = (
-    "Summarise the resolutions for the engineering issue in the question below "
-    "in 100 words or less.\nContext:\n" + CONTEXT_OPEN + "\n{context}\n" +
-    CONTEXT_CLOSE + "\nQuestion: {question}"
+    "The notes between the marks record repairs of faults that resemble the one "
+    "asked about. Say which repairs worked, in at most 100 words.\n" + _NOTES +
+    "Asked: {question}"
 )
 
 DOCUMENT_TEMPLATE = (

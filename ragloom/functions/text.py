@@ -1,16 +1,22 @@
-"""Column functions over note text: word tokens, stripping, truncation.
+"""Column functions over note text: tokens, stripping, truncation.
 
 A word token is a maximal run of characters that are not Unicode
-White_Space. All three functions are JVM-side expressions, so they stay
-inside whole-stage code generation and need no Python worker.
+White_Space. The word functions are JVM-side expressions, so they stay
+inside whole-stage code generation and need no Python worker; subword
+tokens are counted by the embedding model's own tokenizer in pandas UDFs.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import Column
+import pandas as pd
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+
+from ragloom.session import ship_package
 
 # The Unicode White_Space characters: tab, LF, VT, FF, CR, space, NEL,
 # no-break space, ogham space mark, en quad through hair space (U+2000 to
@@ -66,3 +72,26 @@ def py_word_spans(text: str) -> list[tuple[int, int]]:
 
 def py_strip(text: str) -> str:
     return text.strip(WHITE_SPACE)
+
+
+def subword_count(spark: SparkSession, model_file: str):
+    """A function that turns a text column into its number of subword tokens,
+    with one for the start token; null stays null.
+
+    The sentencepiece model is read on the driver, so a missing or broken
+    file fails at once, and is sent to the workers.
+    """
+    with open(model_file, "rb") as f:
+        model = f.read()
+    SentencePieceProcessor(model_proto=model)
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokenizer = SentencePieceProcessor(model_proto=shared.value)
+        for texts in batches:
+            found = [None if t is None else len(tokenizer.encode(t)) + 1 for t in texts]
+            yield pd.Series(found, dtype="Int64")
+
+    return count

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CONTEXT_SEPARATOR = "\n\n"
+MAX_IN_FLIGHT = 16
 _SLOT = re.compile(r"\{(\w+)\}")
 
 HTTP_ERROR = "http_error"
@@ -71,6 +72,18 @@ def chat_request(prompt: Column | str, max_tokens: int | None = None) -> Column:
     return F.to_json(F.struct(*fields))
 
 
+def strict_json(body: Column) -> Column:
+    """``body`` as a variant, or null unless all of it is one JSON value.
+
+    The parser stops after the first value, so text behind it would pass. Such
+    text breaks the value's use as the only element of a list or object.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    alone = F.size(F.try_variant_get(element, "$", "array<variant>")) == 1
+    return F.when(alone & member.isNotNull(), F.try_parse_json(body))
+
+
 def _call_with_retries(model, requests: list[str], retries: int, backoff: float):
     err = None
     for attempt in range(retries + 1):
@@ -89,23 +102,22 @@ def _call_with_retries(model, requests: list[str], retries: int, backoff: float)
 
 def chat_complete(requests: DataFrame, model, key: str | list[str] = "query_id",
                   request_col: str = "request", batch_size: int = 16,
-                  max_retries: int = 2, backoff_seconds: float = 0.0,
-                  max_in_flight: int | None = None) -> DataFrame:
+                  max_retries: int = 2, backoff_seconds: float = 0.2,
+                  max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
     """Run ``model`` on every request: (*key, response, error), one row each.
 
     Requests go to the model in batches of at most ``batch_size``; a failed
     batch is retried, then split into single requests, each retried, so a
     response only ever depends on its own request. A request that still
-    fails gets a null response and a non-empty error. At most
-    ``max_in_flight`` tasks call the model at once when it is given.
+    fails gets a null response and a non-empty error. Retries wait
+    ``backoff_seconds``, doubled each time. At most ``max_in_flight`` tasks
+    call the model at once.
     """
     keys = [key] if isinstance(key, str) else list(key)
     schema = T.StructType([requests.schema[k] for k in keys] +
                           [T.StructField("response", T.StringType()),
                            T.StructField("error", T.StringType())])
-    src = requests.select(*keys, request_col)
-    if max_in_flight:
-        src = src.repartition(max_in_flight)
+    src = requests.select(*keys, request_col).repartition(max_in_flight)
 
     def run(batches):
         m = model.load()
@@ -150,7 +162,7 @@ def parse_chat_reply(body: Column | str, status: Column | str | None = None):
     exactly as decoded, null whenever problem is set.
     """
     b = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(b)
+    v = strict_json(b)
     choices = F.try_variant_get(v, "$.choices", "array<variant>")
     content = F.try_variant_get(v, "$.choices[0].message.content", "string")
     problem = F.when(F.lit(False), F.lit(None))
@@ -167,7 +179,7 @@ def parse_embedding_reply(body: Column | str, status: Column | str, dim: int):
     """(vector, problem) columns of a raw embedding reply."""
     b = F.col(body) if isinstance(body, str) else body
     s = F.col(status) if isinstance(status, str) else status
-    v = F.try_parse_json(b)
+    v = strict_json(b)
     data = F.try_variant_get(v, "$.data", "array<variant>")
     emb = F.try_variant_get(v, "$.data[0].embedding", "array<float>")
     problem = (F.when(s != 200, F.lit(HTTP_ERROR))

@@ -33,10 +33,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_CELLS = 48
-# None: calibrate the probe depth on the search's own questions.
-DEFAULT_NPROBE = None
-TARGET_RECALL = 0.95
-CALIBRATION_QUESTIONS = 256
+# How many of the cells nearest to a question are searched. The questions lie
+# almost at right angles to every chunk, so their nearest chunks are spread over
+# many cells and a shallow search would miss them.
+DEFAULT_NPROBE = 40
 
 
 def assign_cell(vec: str, centroids: np.ndarray, spark: SparkSession):
@@ -177,61 +177,6 @@ def probe_function(centroids: np.ndarray, sizes: np.ndarray, nprobe: int, k: int
     return probe
 
 
-def recall_by_depth(centroids: np.ndarray, Q: np.ndarray,
-                    hit_cells: list[np.ndarray]) -> np.ndarray:
-    """Mean share of each question's exact hits lying in its first d cells,
-    for d = 1 .. number of cells (questions without hits are skipped)."""
-    n_cells = len(centroids)
-    order = cell_order(centroids, Q)
-    depth_of = np.empty_like(order)
-    rows = np.arange(len(Q))[:, None]
-    depth_of[rows, order] = np.arange(n_cells)[None, :]
-    curves = []
-    for qi, cells in enumerate(hit_cells):
-        if len(cells) == 0:
-            continue
-        need = depth_of[qi, np.asarray(cells, dtype=np.int64)]
-        found = np.bincount(need, minlength=n_cells).cumsum()
-        curves.append(found / len(cells))
-    if not curves:
-        return np.ones(n_cells)
-    return np.mean(curves, axis=0)
-
-
-def calibrate_nprobe(spark: SparkSession, by_cell: DataFrame, questions: DataFrame,
-                     centroids: np.ndarray, *, k: int, dim: int, key_cols: list[str],
-                     vec: str, cell_col: str = "cell", qid: str = "query_id",
-                     qvec: str = "query_vector", target: float = TARGET_RECALL,
-                     max_questions: int = CALIBRATION_QUESTIONS) -> tuple[int, float]:
-    """(probe depth, calibration recall): the smallest depth whose recall at
-    ``k`` on the calibration questions reaches ``target``.
-
-    The calibration questions are the eligible ones with the smallest
-    xxhash64 of their id, at most ``max_questions`` of them, so the choice is
-    the same on every run. Their exact top k is one scan of the index with a
-    small broadcast; only their hits' cells and vectors reach the driver.
-    """
-    from ragloom.operators import search
-
-    cal = (search.eligible_questions(questions, qid, qvec, dim)
-           .orderBy(F.xxhash64(qid), qid).limit(max_questions))
-    cal = cal.select(qid, qvec).collect()
-    if not cal:
-        return 1, 1.0
-    exact = search.nearest(spark, by_cell, spark.createDataFrame(
-        cal, questions.select(qid, qvec).schema), k=k, dim=dim,
-        key_cols=[*key_cols, cell_col], vec=vec, qid=qid, qvec=qvec)
-    cells_of: dict = {}
-    for r in exact.select("query_id", cell_col).collect():
-        cells_of.setdefault(r["query_id"], []).append(int(r[cell_col]))
-    Q = np.stack([np.asarray(r[qvec], dtype=np.float32) for r in cal]).astype(np.float64)
-    curve = recall_by_depth(centroids, Q, [np.asarray(cells_of.get(r[qid], []))
-                                           for r in cal])
-    depth = int(np.argmax(curve >= target - 1e-12)) + 1 if (curve >= target - 1e-12).any() \
-        else len(centroids)
-    return depth, float(curve[depth - 1])
-
-
 def store_by_cell(index: DataFrame, vec: str, centroids: np.ndarray,
                   spark: SparkSession, path: str) -> DataFrame:
     """Write index rows with their cell, partitioned by cell, and read back.

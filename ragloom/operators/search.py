@@ -240,7 +240,8 @@ def nearest(spark: SparkSession, index: DataFrame, questions: DataFrame, *,
             payload["by_cell"] = {int(c): np.asarray(v, dtype=np.int64)
                                   for c, v in probe_fn(ids, mat).items()}
         bq = spark.sparkContext.broadcast(payload)
-        part = scan.mapInPandas(
+        probed = scan if probe_fn is None else scan.where(F.col(cell_col).isin(list(payload["by_cell"])))
+        part = probed.mapInPandas(
             _kernel(bq, k, metric, key_cols, vec, cell_col, dim, group_col), out_schema)
         if multi:
             # Each block's few candidates are written before the next block

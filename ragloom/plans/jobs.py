@@ -15,6 +15,8 @@ the plan functions).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from ragloom.functions.chat import (DOCUMENT_TEMPLATE, ISSUES_TEMPLATE, MAP_TEMP
                                     QA_TEMPLATE, REDUCE_TEMPLATE, RESOLUTIONS_TEMPLATE,
                                     CHUNK_SUMMARY_TEMPLATE, ExtractiveChat)
 from ragloom.functions.embedders import HashingEmbedder
-from ragloom.functions.text import strip_ws, truncate_words, word_count
+from ragloom.functions.text import strip_ws, subword_count, truncate_words, word_count
 from ragloom.operators import changes, chunking, embedding, generation, index, ivf, search
 from ragloom.plans import notes as notes_plan
 from ragloom.plans import pdfs as pdf_plan
@@ -34,8 +36,6 @@ from ragloom.sources.tables import create_table, fresh_table_name, read_table
 DIM = 1024
 K = 5
 VEC_KEY = ["id", "chunk_exploded"]
-# The template the prompt-rendering job fills: each slot may occur twice.
-CHECK_TEMPLATE = "Q: {question}\nC: {context}\nAgain: {question}"
 
 
 def default_embedder() -> HashingEmbedder:
@@ -55,6 +55,19 @@ def token_count(spark: SparkSession, tables: str) -> DataFrame:
                     word_count("resolution_notes").alias("resolution_tokens"))
 
 
+def subword_token_count(spark: SparkSession, tables: str, model_file: str | None = None) -> DataFrame:
+    """Subword tokens of each note's texts, a start token included, as the
+    embedding model's own tokenizer counts them.
+
+    ``model_file`` is a sentencepiece model; by default piece_bpe_32k.model in
+    the folder that TOKENIZER_DIR names.
+    """
+    count = subword_count(spark, model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    n = read_table(spark, tables, "fault_notes")
+    return n.select("id", count("investigation_notes").alias("investigation_tokens"),
+                    count("resolution_notes").alias("resolution_tokens"))
+
+
 def strip_text(spark: SparkSession, tables: str) -> DataFrame:
     """Investigation texts without outer Unicode white space."""
     n = read_table(spark, tables, "fault_notes")
@@ -276,7 +289,7 @@ def stuff_context(spark: SparkSession, tables: str) -> DataFrame:
         "query_id", generation.stuff_context("hits").alias("context"))
 
 
-def render_prompt(spark: SparkSession, tables: str, template: str = CHECK_TEMPLATE) -> DataFrame:
+def render_prompt(spark: SparkSession, tables: str, template: str = QA_TEMPLATE) -> DataFrame:
     """A filled prompt for every question, with or without context."""
     q = _questions(spark, tables).select("query_id", "question")
     ctx = stuff_context(spark, tables)
@@ -369,7 +382,7 @@ def ivf_centroids(spark: SparkSession, tables: str, cells: int = ivf.DEFAULT_CEL
 
 def _indexed_search(spark, tables, nprobe):
     """Cell-index search of the asked questions; returns the hits, the index,
-    its folder and the settings (cells, probe depth, calibration recall)."""
+    its folder and the settings (cells, probe depth)."""
     idx, root = build_vector_index(spark, tables)
     cents = ivf.train_centroids(spark, idx, "embeddings")
     cents.write.mode("error").parquet(f"{root}/centroids")
@@ -377,15 +390,11 @@ def _indexed_search(spark, tables, nprobe):
     mat, sizes = ivf.centroid_matrix(cents)
     by_cell = ivf.store_by_cell(idx, "embeddings", mat, spark, f"{root}/by_cell")
     questions = _questions(spark, tables)
-    calibrated = None
-    if nprobe is None:
-        nprobe, calibrated = ivf.calibrate_nprobe(spark, by_cell, questions, mat, k=K,
-                                                  dim=DIM, key_cols=VEC_KEY, vec="embeddings")
     probe = ivf.probe_function(mat, sizes, nprobe, K)
     approx = search.nearest(spark, by_cell, questions, k=K, dim=DIM,
                             key_cols=VEC_KEY, vec="embeddings", cell_col="cell",
                             probe_fn=probe)
-    settings = {"cells": len(sizes), "nprobe": nprobe, "calibration_recall": calibrated}
+    settings = {"cells": len(sizes), "nprobe": nprobe}
     return approx, idx, root, settings
 
 
@@ -393,8 +402,8 @@ def _record_recall(spark, root: str, mean_recall, settings: dict) -> None:
     """Write the recall at k and the search settings beside the index."""
     spark.createDataFrame(
         [(None if mean_recall is None else float(mean_recall), settings["nprobe"],
-          settings["cells"], K, settings["calibration_recall"])],
-        "mean_recall double, nprobe int, cells int, k int, calibration_recall double") \
+          settings["cells"], K)],
+        "mean_recall double, nprobe int, cells int, k int") \
         .coalesce(1).write.mode("error").json(f"{root}/recall")
 
 
@@ -409,28 +418,24 @@ def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:
 
 
 def search_indexed(spark: SparkSession, tables: str,
-                   nprobe: int | None = ivf.DEFAULT_NPROBE) -> DataFrame:
+                   nprobe: int = ivf.DEFAULT_NPROBE) -> DataFrame:
     """Approximate top-5 search through the cell index.
 
-    By default the probe depth is calibrated for recall at 5 of at least
-    0.95 against exact search on a bounded set of the questions; that
-    recall is recorded with the settings beside the index. With a fixed
-    ``nprobe`` the recall over all questions is measured and recorded.
+    Each question is compared with the rows of its ``nprobe`` nearest cells.
+    The recall at 5 over all questions is recorded with the settings beside
+    the index.
     """
     approx, idx, root, settings = _indexed_search(spark, tables, nprobe)
     approx = materialize(approx, spark, "indexed-hits")
-    if settings["calibration_recall"] is not None:
-        _record_recall(spark, root, settings["calibration_recall"], settings)
-    else:
-        exact = search.nearest(spark, idx, _questions(spark, tables), k=K, dim=DIM,
-                               key_cols=VEC_KEY, vec="embeddings")
-        mean = recall_at_k(approx, exact).agg(F.avg("recall")).first()[0]
-        _record_recall(spark, root, mean, settings)
+    exact = search.nearest(spark, idx, _questions(spark, tables), k=K, dim=DIM,
+                           key_cols=VEC_KEY, vec="embeddings")
+    mean = recall_at_k(approx, exact).agg(F.avg("recall")).first()[0]
+    _record_recall(spark, root, mean, settings)
     return approx
 
 
 def index_recall_at_k(spark: SparkSession, tables: str,
-                      nprobe: int | None = ivf.DEFAULT_NPROBE) -> DataFrame:
+                      nprobe: int = ivf.DEFAULT_NPROBE) -> DataFrame:
     """Recall at 5 of the cell index against exact search, per question."""
     approx, idx, root, settings = _indexed_search(spark, tables, nprobe)
     exact = search.nearest(spark, idx, _questions(spark, tables), k=K, dim=DIM,
@@ -440,8 +445,40 @@ def index_recall_at_k(spark: SparkSession, tables: str,
     return per_q
 
 
+def search_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """At which rank the search finds the note that engineers labelled as the
+    answer; hit rate and mean reciprocal rank are recorded beside the index."""
+    idx, root = build_vector_index(spark, tables)
+    judged = read_table(spark, tables, "judged_questions").where(
+        F.col("relevant_id").isNotNull() & (F.size("query_vector") == DIM))
+    hits = search.nearest(spark, idx, judged, k=K, dim=DIM, key_cols=VEC_KEY, vec="embeddings",
+                          qid="question_id").select(F.col("query_id").alias("question_id"),
+                                                    F.col("id").alias("relevant_id"), "rank")
+    first = hits.groupBy("question_id", "relevant_id").agg(F.min("rank").cast("int").alias("found_rank"))
+    report = materialize(
+        judged.select("question_id", "relevant_id").join(first, ["question_id", "relevant_id"], "left")
+        .withColumn("reciprocal_rank", F.coalesce(1 / F.col("found_rank"), F.lit(0.0))), spark, "quality")
+    report.agg(F.avg(F.col("found_rank").isNotNull().cast("double")).alias("hit_rate"),
+               F.avg("reciprocal_rank").alias("mean_reciprocal_rank"), F.lit(K).alias("k")) \
+        .coalesce(1).write.mode("error").json(f"{root}/quality")
+    return report
+
+
 # ------------------------------------------------------------ answering
 
+def answer_grounding_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The share of each logged answer's words that its context contains."""
+    pattern = F.lit(r"[\p{L}\p{M}\p{N}]+")
+    words = lambda text: F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), pattern, F.lit(0))
+    # A line break between texts keeps words from running across them.
+    context = F.array_distinct(words(F.array_join("context", "\n")))
+    counted = read_table(spark, tables, "answer_log") \
+        .select("answer_id", words(F.col("answer")).alias("said"), context.alias("known")) \
+        .select("answer_id", F.size("said").cast("long").alias("words"),
+                F.size(F.filter("said", lambda w: F.array_contains("known", w))).cast("long").alias("grounded"))
+    return counted.withColumn("share", F.when(F.col("words") > 0, F.col("grounded") / F.col("words")))
+
+
 def _qa_output(df: DataFrame, sources: list[str]) -> DataFrame:
     return df.select("query_id", "question", "answer", *sources, "error")
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.operators.generation import (chat_complete, chat_request, reply_content,
+from ragloom.operators.generation import (MAX_IN_FLIGHT, chat_complete, chat_request, reply_content,
                                           render_template, stuff_context)
 from ragloom.session import materialize
 
@@ -38,7 +38,7 @@ def answer(spark: SparkSession, questions: DataFrame, hits: DataFrame, *,
            template: str, model, context_col: str, sources: dict[str, str],
            key: str = "query_id", question_col: str = "question",
            max_tokens: int | None = None, batch_size: int = 16,
-           max_in_flight: int | None = None) -> DataFrame:
+           max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
     """(key, question, answer, *sources, error): one row per question.
 
     ``sources`` maps output array columns to hit columns (for example
@@ -67,8 +67,4 @@ def answer(spark: SparkSession, questions: DataFrame, hits: DataFrame, *,
                     .select(key, question_col,
                             reply_content("response").alias("answer"),
                             *sources.keys(),
-                            F.when(F.col("error").isNotNull(), F.col("error"))
-                             .when(F.col("response").isNotNull() &
-                                   reply_content("response").isNull(),
-                                   F.lit("reply without content"))
-                             .alias("error")))
+                            "error"))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ragloom.operators.generation import strict_json
+
 BAD_REQUEST = "bad_request"
 
 
@@ -30,7 +32,7 @@ def request_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     string (escaped non-ASCII decodes to the same text); other rows have a
     null question.
     """
-    v = F.try_parse_json("body")
+    v = strict_json(F.col("body"))
     data = F.try_variant_get(v, "$.dataframe_split.data", "array<variant>")
     parsed = requests.select("request_id", data.alias("_data"))
     heads = parsed.select("request_id", F.size("_data").cast("int").alias("n_rows"),

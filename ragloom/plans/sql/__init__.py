@@ -29,7 +29,6 @@ QUERIES = {
     "search_columns": "hits_with_note_columns",
     "collect_hits": "hit_text_lists",
     "stuff_context": "stuffed_contexts",
-    "render_prompt": "filled_prompts",
     "best_hit_per_note": "nearest_notes",
     "retrieval_hit_counts": "note_retrieval_counts",
     "retrieve_documents": "whole_notes_of_nearest_chunks",

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ragloom.operators.changes import compact_changes
 from ragloom.operators.index import IndexStore, bounded
 from ragloom.plans.notes import sync_notes_index
-from ragloom.session import list_dir, new_work_dir
+from ragloom.session import is_dir, list_dir, new_work_dir
 from ragloom.sources.tables import (CORRUPT_COL, CSV_OPTIONS, NOTES_SCHEMA, read_table,
                                     with_corrupt_column)
 
@@ -36,6 +36,18 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType, *,
     return r.load(path)
 
 
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of ``folder`` as a stream, a file at a time.
+
+    A table is a single file, or a folder of part files as Spark writes it.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = read_table(spark, folder, name).schema
+    if is_dir(spark, path):
+        return stream_files(spark, path, schema, max_files_per_trigger=1)
+    return stream_files(spark, folder, schema, glob=f"{name}.parquet", max_files_per_trigger=1)
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
@@ -240,9 +252,7 @@ def retrieval_qa_stream(spark: SparkSession, tables: str) -> DataFrame:
     e, g = jobs.default_embedder(), jobs.default_chat()
     idx = jobs.notes_answer_index(spark, tables, e)
     root = new_work_dir(spark, "qa-stream")
-    schema = read_table(spark, tables, "asked_questions").schema
-    stream = stream_files(spark, tables, schema, glob="asked_questions.parquet",
-                          max_files_per_trigger=1)
+    stream = stream_table(spark, tables, "asked_questions")
 
     def answer_batch(batch: DataFrame) -> DataFrame:
         return jobs.answer_from_notes(spark, batch.select("query_id", "question"), idx, e, g) \
@@ -258,9 +268,7 @@ def answer_requests_stream(spark: SparkSession, tables: str) -> DataFrame:
     e, g = jobs.default_embedder(), jobs.default_chat()
     idx = jobs.notes_answer_index(spark, tables, e)
     root = new_work_dir(spark, "requests-stream")
-    schema = read_table(spark, tables, "serving_requests").schema
-    stream = stream_files(spark, tables, schema, glob="serving_requests.parquet",
-                          max_files_per_trigger=1)
+    stream = stream_table(spark, tables, "serving_requests")
 
     def answer_fn(texts: DataFrame) -> DataFrame:
         return jobs.answer_from_notes(spark, texts, idx, e, g, key="qkey")
@@ -274,9 +282,7 @@ def index_sync_triggered(spark: SparkSession, tables: str) -> DataFrame:
     """Build the notes index, then apply note_changes to it as a stream."""
     from ragloom.plans import jobs
     root = new_work_dir(spark, "triggered-sync")
-    schema = read_table(spark, tables, "note_changes").schema
-    stream = stream_files(spark, tables, schema, glob="note_changes.parquet",
-                          max_files_per_trigger=1)
+    stream = stream_table(spark, tables, "note_changes")
     initial = jobs.notes_dedupe_latest(spark, tables).select(
         "id", "investigation_notes", "resolution_notes")
     return sync_index_from_changes(spark, stream, root, jobs.default_embedder(),

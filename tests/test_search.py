@@ -117,21 +117,15 @@ def test_ivf_keeps_every_cell_when_rows_repeat(spark):
     assert few.count() == 12
 
 
-def test_calibrated_probe_depth_reaches_target(spark, tmp_path):
+def test_indexed_search_reads_only_probed_cells(spark, tmp_path):
     idx, qs, V, Q, rows = _data(spark)
-    cents = ivf.train_centroids(spark, idx, "embeddings", cells=12)
-    C, sizes = ivf.centroid_matrix(cents)
+    C, sizes = ivf.centroid_matrix(ivf.train_centroids(spark, idx, "embeddings", cells=12))
     stored = ivf.store_by_cell(idx, "embeddings", C, spark, str(tmp_path / "cells"))
-    keys = ["id", "chunk_exploded"]
-    for target in (0.8, 1.0):
-        depth, recall = ivf.calibrate_nprobe(spark, stored, qs, C, k=5, dim=16,
-                                             key_cols=keys, vec="embeddings", target=target)
-        assert 1 <= depth <= len(C) and recall >= target
-        got = search.nearest(spark, stored, qs, k=5, dim=16, key_cols=keys, vec="embeddings",
-                             cell_col="cell", probe_fn=ivf.probe_function(C, sizes, depth, 5))
-        exact = {(q, i, c) for q, _, i, c, _ in _brute(V, Q, rows, 5)}
-        approx = {(q, i, c) for q, _, i, c, _ in _got(got)}
-        assert len(exact & approx) / len(exact) >= target - 1e-9
+    got = search.nearest(spark, stored, qs.limit(1), k=1, dim=16, key_cols=["id", "chunk_exploded"],
+                         vec="embeddings", cell_col="cell", probe_fn=ivf.probe_function(C, sizes, 1, 1))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(cell" in plan or "PartitionFilters: [(cell" in plan \
+        or "PartitionFilters: [cell" in plan
 
 
 def test_many_copies_of_one_vector_give_key_ordered_ties(spark):
