@@ -37,6 +37,7 @@ STRIDE = 12  # every twelfth position of every training text gives a gradient pe
 ROUNDS = 2
 END = np.uint64(0x5EED)  # the hash that stands for the end of a text
 SMOOTH = 0.1
+COUNT_BITS = 40
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -197,7 +198,10 @@ def _train_round(chunks: DataFrame, model: Model, turn: int) -> None:
         change = np.frombuffer(row.change, np.float16).astype(np.float32)
         return change.reshape(ROWS, -1), np.frombuffer(row.seen, np.float32)
 
-    found = chunks.select("texts", "held").mapInArrow(run, "change binary, seen binary").rdd.map(parts)
+    # A task reads several files' worth of chunks, so that few weight tables travel.
+    texts = chunks.select("texts", "held")
+    tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 4)
+    found = texts.coalesce(tasks).mapInArrow(run, "change binary, seen binary").rdd.map(parts)
     if found.getNumPartitions():
         zero = (np.zeros_like(model.weights), np.zeros(ROWS, np.float32))
         add = lambda x, y: (x[0] + y[0], x[1] + y[1])
@@ -217,11 +221,11 @@ def _score(chunks: DataFrame, model: Model, total: int, kinds: int) -> DataFrame
                 tokens = Tokens(_unpack(row["texts"].as_py()))
                 seen, at, inverse = np.unique(tokens.hashes, return_index=True, return_inverse=True)
                 seen, groups = seen.view(np.int64), tokens.groups[at]
-                counts = np.zeros(len(seen))
-                if row["known"].is_valid:
-                    known = row["known"].values.flatten()
-                    order = np.searchsorted(seen.view(np.uint64), known[0].to_numpy().view(np.uint64))
-                    counts[order] = known[1].to_numpy()
+                learn = ~np.array(row["held"].as_py(), bool)[tokens.text_of]
+                counts = np.bincount(inverse[learn], minlength=len(seen))
+                if row["elsewhere"].is_valid:
+                    packed = row["elsewhere"].values.to_numpy()
+                    counts[packed >> COUNT_BITS] = packed & ((1 << COUNT_BITS) - 1)
                 leaves, rare = model.leaves(seen, groups)
                 inner = np.where(rare, np.log((counts + SMOOTH) / model.room[groups]), 0.0)
                 leaf = leaves[inverse]
@@ -272,9 +276,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()])
     for turn in range(ROUNDS):
         _train_round(chunks, model, turn)
-    known = entries.select("chunk", F.col("tokens").alias("token")).join(counts, "token") \
-        .groupBy("chunk").agg(F.collect_list(F.struct("token", "n")).alias("known"))
-    scored = _score(chunks.select("chunk", "ids", "held", "texts").join(known, "chunk", "left"),
+    # A chunk knows its own counts. It is sent only those that other chunks add
+    # to, each as one number: the token's place in the chunk, then the count.
+    place = chunks.select("chunk", "counts", F.posexplode("tokens").alias("at", "token")) \
+        .select("chunk", "at", "token", F.element_at("counts", F.col("at") + 1).alias("own"))
+    elsewhere = place.join(counts, "token").where("n != own").groupBy("chunk").agg(F.collect_list(
+        F.shiftleft(F.col("at").cast("long"), COUNT_BITS).bitwiseOR(F.col("n"))).alias("elsewhere"))
+    scored = _score(chunks.select("chunk", "ids", "held", "texts").join(elsewhere, "chunk", "left"),
                     model, total, kinds)
     return scored.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
                          F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
