@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ragloom.llm.words import mix, text_blocks, words_of
+from ragloom.llm.words import BLOCK_BYTES, mix, text_blocks, words_of
 from ragloom.session import materialize, ship_package
 
 CLASSES = LEAVES_PER_CLASS = 32
@@ -46,16 +46,29 @@ class Tokens:
     the ending group of each token and the number of its text."""
 
     def __init__(self, texts: list[str | None]):
+        parts, lo, size = [], 0, 0
+        for i, text in enumerate(texts):  # hashing takes 20 bytes per byte of text, so in small parts
+            size += len(text or "")
+            if size > BLOCK_BYTES or i + 1 == len(texts):
+                parts.append(self._hashed(texts[lo:i + 1]))
+                lo, size = i + 1, 0
+        hashes, groups, counts = zip(*parts) if parts else ([np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)])
+        self.hashes, self.groups = np.concatenate(hashes), np.concatenate(groups)
+        self.first = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int64)
+        self.text_of = np.repeat(np.arange(len(texts)), np.diff(self.first))
+
+    @staticmethod
+    def _hashed(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(hashes, groups) of the tokens, and how many each text has."""
         words = words_of(texts)
         last = words.data[words.ends - 1].astype(np.uint64)
         before = words.data[np.maximum(words.ends - 2, words.starts)].astype(np.uint64)
         at = np.arange(len(words.hashes)) + words.text_of
-        self.first = words.first + np.arange(len(words.first))
-        self.hashes = np.full(self.first[-1], END)
-        self.hashes[at] = words.hashes
-        self.groups = np.zeros(self.first[-1], np.int64)
-        self.groups[at] = (mix(last * np.uint64(256) + before) % np.uint64(GROUPS)).astype(np.int64)
-        self.text_of = np.repeat(np.arange(len(texts)), np.diff(self.first))
+        hashes = np.full(len(at) + len(texts), END)
+        hashes[at] = words.hashes
+        groups = np.zeros(len(hashes), np.int64)
+        groups[at] = (mix(last * np.uint64(256) + before) % np.uint64(GROUPS)).astype(np.int64)
+        return hashes, groups, words.counts + 1
 
 
 def _pack(texts: list[str | None]) -> bytes:
@@ -89,6 +102,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 one(tokens.groups[at], pa.int32())],
                 ["chunk", "ids", "held", "texts", "tokens", "counts", "groups"])
             chunk += 1
+        pa.default_memory_pool().release_unused()  # the worker lives on beside later stages
 
     return docs.mapInArrow(run, f"chunk long, ids array<{docs.schema['id'].dataType.simpleString()}>,"
                                 " held array<boolean>, texts binary, tokens array<long>,"
