@@ -125,8 +125,8 @@ def fit_scale(docs: DataFrame, labels: DataFrame, per_label: int = 5000) -> Scal
         return scale
     known = scale.features.tolist()
     marks = docs.sparkSession.createDataFrame([(f, i) for i, f in enumerate(known)], "feature long, at int")
-    rows = sample.select("row", "toxic").toPandas()
-    held = pairs.join(F.broadcast(marks), "feature").select("row", "at").toPandas()
+    rows = sample.select("row", "toxic").toArrow().to_pandas()
+    held = pairs.join(F.broadcast(marks), "feature").select("row", "at").toArrow().to_pandas()
     text = np.searchsorted(np.sort(rows["row"].to_numpy()), held["row"].to_numpy())
     toxic = rows.sort_values("row")["toxic"].to_numpy()
     amount = np.bincount(text, minlength=len(toxic))
