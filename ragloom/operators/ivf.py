@@ -11,13 +11,8 @@ min(cells, distinct vectors). Each step is a pandas-UDF assignment plus a
 table (cells x dimension, bounded by the cell count) reaches the driver.
 
 Search then compares a question only with rows of its ``nprobe`` nearest
-cells (Jégou et al., 2011), scanning rows stored by cell. How many cells a
-search must probe depends on how close questions lie to the indexed rows,
-which the index cannot know in advance. By default the probe depth is
-therefore calibrated per search: exact search on a bounded, hash-chosen
-set of the search's own questions gives, for every depth, the share of
-exact hits that lie in probed cells, and the smallest depth reaching the
-target recall is used (the automatic tuning of Johnson et al., 2019).
+cells (Jégou et al., 2011), and reads only the folders of cells that some
+question probes. The depth is a fixed setting, stored with the index.
 """
 
 from __future__ import annotations
