@@ -33,6 +33,7 @@ from ragloom.session import materialize, ship_package
 
 RING_BITS = 18
 PAIRWISE_BUCKET = 64
+TILE = 512
 
 
 @functools.lru_cache(maxsize=2)
@@ -135,6 +136,63 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
         .where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
 
 
+def _sketches(sets: DataFrame, length: int) -> DataFrame:
+    """(id, sketch): the lowest byte of each of ``length`` MinHash coordinates."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = (np.asarray(s.values, np.int64).view(np.uint64) for s in batch.column("shingles"))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id"),
+                pa.array([circulant_signature(s, length).astype(np.uint8).tobytes() for s in rows],
+                         pa.binary())], ["id", "sketch"])
+
+    return sets.mapInArrow(run, f"id {sets.schema['id'].dataType.simpleString()}, sketch binary")
+
+
+def _likely_pairs(members: DataFrame, similarity: float, length: int) -> DataFrame:
+    """Pairs (a, b) of one bucket but different components whose sketches agree
+    on at least ``similarity`` less six standard errors.
+
+    ``members`` has key, id, component, size (of the bucket) and sketch. A
+    bucket is cut into tiles of about 512 members and each task compares two
+    tiles, so no task holds a whole bucket.
+    """
+    least = length * (similarity - 6 * (similarity * (1 - similarity) / length) ** 0.5)
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        tile = table["tile"].to_numpy()
+        group = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, length)
+        second = np.flatnonzero(tile == table["hi"][0].as_py())
+        a, b = [], []
+        for i in np.flatnonzero(tile == table["lo"][0].as_py()):
+            other = second[group[second] != group[i]]
+            other = other[(sketch[other] == sketch[i]).sum(1) >= least]
+            a.append(np.full(len(other), i))
+            b.append(other)
+        empty = np.zeros(0, np.int64)
+        return pa.table({"a": table["id"].take(pa.array(np.concatenate([empty, *a]))),
+                         "b": table["id"].take(pa.array(np.concatenate([empty, *b])))})
+
+    tiles = F.ceil(F.col("size") / TILE).cast("int")
+    kind = members.schema["id"].dataType.simpleString()
+    return members.withColumn("tile", F.pmod(F.xxhash64("id"), tiles).cast("int")) \
+        .withColumn("with", F.explode(F.sequence(F.lit(0), tiles - 1))) \
+        .select("key", F.least("tile", "with").alias("lo"), F.greatest("tile", "with").alias("hi"),
+                "tile", "id", "component", "sketch") \
+        .groupBy("key", "lo", "hi").applyInArrow(compare, f"a {kind}, b {kind}") \
+        .select(*_pair(F.col("a"), F.col("b")))
+
+
+def _with_component(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one component."""
+    named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = named.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
+        .where("lo < hi").select("key")
+    return named.join(mixed, "key")
+
+
 def _pair(x: Column, y: Column) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
@@ -153,10 +211,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     has a null ``component_id`` and is kept. Rows that repeat an id are one
     document and all bear the same ``component_id`` and ``kept``. Other columns of
     the input are ignored. An empty table gives an empty result.
-
-    In a bucket of more than 64 representatives that central members did not
-    join into one group, a document linked only to members outside the centre
-    can stay apart.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -182,11 +236,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select(*_pair(F.col("id"), F.col("hub")))
     links = materialize(_confirmed(pairs, sets, similarity), spark, "confirmed")
 
-    named = ranked.join(connected_components(links), "id", "left") \
-        .withColumn("component", F.coalesce("component", "id"))
-    mixed = named.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
-        .where("lo < hi").select("key")
-    open_ = materialize(named.join(mixed, "key"), spark, "open-buckets")
+    open_ = materialize(_with_component(ranked, connected_components(links)), spark, "open-buckets")
     small = open_.where(F.col("size") <= PAIRWISE_BUCKET)
     other = small.select("key", F.col("id").alias("hub"), F.col("n_shingles").alias("n"),
                          F.col("component").alias("hub_component"))
@@ -200,7 +250,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select(*_pair(F.col("id"), F.col("hub"))) \
         .union(large.join(hubs, "key").where(apart).select(*_pair(F.col("id"), F.col("hub"))))
     more = materialize(_confirmed(pairs, sets, similarity), spark, "confirmed")
-    groups = connected_components(links.union(more))
+    links = links.union(more)
+    groups = connected_components(links)
+
+    left = materialize(_with_component(large.drop("component"), groups), spark, "large-buckets")
+    if not left.isEmpty():
+        sketches = _sketches(sets.join(left.select("id").distinct(), "id", "left_semi"), bands * rows)
+        pairs = _likely_pairs(left.join(sketches, "id"), similarity, bands * rows)
+        links = links.union(materialize(_confirmed(pairs, sets, similarity), spark, "confirmed"))
+        groups = connected_components(links)
 
     of_set = alike.join(groups, "id", "left") \
         .select("same", F.coalesce("component", "id").alias("component"))

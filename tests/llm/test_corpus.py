@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ragloom.llm import near_duplicates
 from ragloom.llm.decontaminate import drop_contaminated, find_benchmark_text
 from ragloom.llm.language_crf import detect_languages
 from ragloom.llm.license_scan import find_licenses
@@ -76,6 +77,39 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc_id for r in left.collect()} == {i for i in range(len(texts)) if find(i) == i}
 
 
+def test_outliers_of_a_large_bucket_find_each_other(spark):
+    base, rng = words(400, 5), random.Random(6)
+
+    def edited(places):
+        return " ".join(f"new{p}" if p in places else w for p, w in enumerate(base))
+
+    texts = [edited(rng.sample(range(400), rng.randint(0, 3))) for _ in range(150)]
+    for _ in range(60):  # pairs close to each other, far from everything else
+        places = rng.sample(range(400), 13)
+        texts += [edited(places[1:]), edited(places[:-1])]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(396)} for t in texts]
+    group = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        both = len(sets[i] & sets[j])
+        if 100 * both >= 80 * (len(sets[i]) + len(sets[j]) - both) and group[i] != group[j]:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    assert len(set(group)) > 20
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(table(spark, texts)).collect()}
+    assert got == dict(enumerate(group))
+
+
+def test_tiles_of_a_bucket_cover_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", 8)
+    rng = np.random.default_rng(2)
+    kinds = rng.integers(0, 256, (10, 240), np.uint8)
+    rows = [(1, i, i // 4 * 4, 40, kinds[i % 10].tobytes()) for i in range(40)]
+    members = spark.createDataFrame(rows, "key long, id long, component long, size long, sketch binary")
+    pairs = near_duplicates._likely_pairs(members, 0.8, 240)
+    assert {tuple(r) for r in pairs.collect()} == \
+        {(i, j) for i, j in itertools.combinations(range(40), 2) if i % 10 == j % 10}
+
+
 def test_benchmark_hits_equal_brute_force(spark):
     items = [(1, " ".join(words(30, 1))), (2, "Short, question?"), (3, None), (4, " ".join(words(13, 4)))]
     quoted = items[0][1].split()[5:25]
