@@ -126,6 +126,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (id, component) with the components that ``links`` connect made one."""
+    if links.isEmpty():
+        return groups
+    stars = groups.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return connected_components(stars.union(links))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
@@ -236,7 +244,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select(*_pair(F.col("id"), F.col("hub")))
     links = materialize(_confirmed(pairs, sets, similarity), spark, "confirmed")
 
-    open_ = materialize(_with_component(ranked, connected_components(links)), spark, "open-buckets")
+    groups = connected_components(links)
+    open_ = materialize(_with_component(ranked, groups), spark, "open-buckets")
     small = open_.where(F.col("size") <= PAIRWISE_BUCKET)
     other = small.select("key", F.col("id").alias("hub"), F.col("n_shingles").alias("n"),
                          F.col("component").alias("hub_component"))
@@ -250,15 +259,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select(*_pair(F.col("id"), F.col("hub"))) \
         .union(large.join(hubs, "key").where(apart).select(*_pair(F.col("id"), F.col("hub"))))
     more = materialize(_confirmed(pairs, sets, similarity), spark, "confirmed")
-    links = links.union(more)
-    groups = connected_components(links)
+    groups = _joined(groups, more)
 
     left = materialize(_with_component(large.drop("component"), groups), spark, "large-buckets")
     if not left.isEmpty():
         sketches = _sketches(sets.join(left.select("id").distinct(), "id", "left_semi"), bands * rows)
         pairs = _likely_pairs(left.join(sketches, "id"), similarity, bands * rows)
-        links = links.union(materialize(_confirmed(pairs, sets, similarity), spark, "confirmed"))
-        groups = connected_components(links)
+        groups = _joined(groups, materialize(_confirmed(pairs, sets, similarity), spark, "confirmed"))
 
     of_set = alike.join(groups, "id", "left") \
         .select("same", F.coalesce("component", "id").alias("component"))
