@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.operators.embedding import embed_distinct
-from ragloom.session import list_dir, path_exists
+from ragloom.session import list_dir, materialize, path_exists
 
 NULL_VECTOR = "null_vector"
 WRONG_DIMENSION = "wrong_dimension"
@@ -154,7 +154,8 @@ def build_from_text(df: DataFrame, key_cols: list[str], text_col: str, embedder,
     dup = d.where(F.col("_key_rows") > 1).drop("_key_rows") \
            .withColumn("reason", F.lit(DUPLICATE_KEY))
     ok = d.where(F.col("_key_rows") == 1).drop("_key_rows")
-    emb = embed_distinct(ok, text_col, embedder, out_col=vec)
+    # Written first: a filter on the vectors would call the model a second time.
+    emb = materialize(embed_distinct(ok, text_col, embedder, out_col=vec), df.sparkSession, "embedded")
     rows = (emb.where(F.col(vec).isNotNull())
                .withColumn("embedder_id", F.lit(embedder.id))
                .withColumn("text_hash", F.sha2(F.col(text_col), 256))
@@ -162,24 +163,6 @@ def build_from_text(df: DataFrame, key_cols: list[str], text_col: str, embedder,
     return rows, dup
 
 
-# Key sets up to this many rows are broadcast to filter the index where it
-# lies; larger ones (a mass update) fall back to a shuffled join.
-BROADCAST_KEY_ROWS = 2_000_000
-
-
-def bounded(df: DataFrame, rows: int | None = None,
-             max_rows: int | None = None) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    ``rows`` is a known upper bound of its row count; without it the rows
-    are counted (at most ``max_rows + 1`` of them).
-    """
-    if max_rows is None:
-        max_rows = BROADCAST_KEY_ROWS
-    n = df.limit(max_rows + 1).count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def row_signature(cols: list[str]):
     """SHA-256 of a row's values in ``cols``: equal exactly when all are equal."""
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
@@ -195,10 +178,9 @@ def sync_index(spark: SparkSession, store: "IndexStore", chunks: DataFrame, embe
     version's quarantine (with their text). Returns the new version's rows.
 
     A sync against an index of the same embedder moves no vectors through
-    a shuffle. Only keys and row signatures are compared: old rows whose
+    a shuffle while the changed keys are few enough to broadcast. Only keys and row signatures are compared: old rows whose
     key and signature still occur are carried over by scanning the old
-    version and dropping the (size-checked, broadcast) set of removed or
-    changed keys. Only new or changed chunks are computed; their vectors
+    version and dropping the removed or changed keys. Only new or changed chunks are computed; their vectors
     are reused by text from the old version, or from its quarantine for
     texts known to embed to null, and the rest are embedded, each distinct
     text once. A different embedder, or no index yet, computes every chunk.
@@ -226,18 +208,14 @@ def sync_index(spark: SparkSession, store: "IndexStore", chunks: DataFrame, embe
                 .select(*key, F.col("_n").isNull().alias("gone"))
                 .write.mode("overwrite").parquet(delta))
         diff = spark.read.parquet(delta)
-        sizes = {r["gone"]: r["count"] for r in diff.groupBy("gone").count().collect()}
         gone = diff.where(F.col("gone")).select(*key)
-        kept = old.join(bounded(gone, sizes.get(True, 0)), key, "left_anti") \
-                  .select(*index_cols)
-        n_fresh = sizes.get(False, 0)
-        fresh = new.join(bounded(diff.where(~F.col("gone")).select(*key), n_fresh),
-                         key, "left_semi")
+        kept = old.join(gone, key, "left_anti").select(*index_cols)
+        fresh = new.join(diff.where(~F.col("gone")).select(*key), key, "left_semi")
     else:
-        old, old_q, kept, fresh, n_fresh = None, None, None, new, None
+        old, old_q, kept, fresh = None, None, None, new
     staged = f"{store.root}/embedded/v{version:06d}"
     # Only the computed rows are written here, so model calls run once.
-    _embed_rows(fresh, old, old_q, embedder, text_col, vec, n_fresh) \
+    _embed_rows(fresh, old, old_q, embedder, text_col, vec) \
         .write.mode("overwrite").parquet(staged)
     computed = spark.read.parquet(staged)
     rows = computed.where(F.col(vec).isNotNull()).select(*index_cols)
@@ -252,22 +230,20 @@ def sync_index(spark: SparkSession, store: "IndexStore", chunks: DataFrame, embe
 
 
 def _embed_rows(fresh: DataFrame, old: DataFrame | None, old_q: DataFrame | None,
-                embedder, text_col: str, vec: str, n_fresh: int | None = None) -> DataFrame:
+                embedder, text_col: str, vec: str) -> DataFrame:
     """``fresh`` chunk rows with ``vec`` and ``embedder_id``.
 
     Texts the old version holds a vector for, or its quarantine lists as
     embedding to null, are not sent to the model again. The old version is
-    filtered by the (size-checked, broadcast) set of fresh texts, so only
-    reused vectors are shuffled.
+    filtered by the fresh texts; Spark picks the join by their size.
     """
     texts = fresh.select(text_col).where(F.col(text_col).isNotNull()).distinct()
     known = None
     if old is not None:
-        wanted = bounded(texts, n_fresh)   # no more texts than fresh rows
-        known = (old.select(text_col, vec).join(wanted, text_col, "left_semi")
+        known = (old.select(text_col, vec).join(texts, text_col, "left_semi")
                     .dropDuplicates([text_col]))
         if old_q is not None:
-            nulls = (old_q.select(text_col).join(wanted, text_col, "left_semi")
+            nulls = (old_q.select(text_col).join(texts, text_col, "left_semi")
                           .join(known.select(text_col), text_col, "left_anti").distinct()
                           .withColumn(vec, F.lit(None).cast(known.schema[vec].dataType)))
             known = known.unionByName(nulls)

@@ -495,6 +495,22 @@ def summarise_issues(spark: SparkSession, tables: str, model=None) -> DataFrame:
     return materialize(_qa_output(out, ["source_ids"]), spark, "answers")
 
 
+def answer_from_stored_index(spark: SparkSession, questions: DataFrame, folder: str,
+                             model=None) -> DataFrame:
+    """Answer questions from the vector index stored in ``folder``.
+
+    Nothing is built, synced or embedded: questions bring their
+    ``query_vector``. Without an index there the job fails.
+    """
+    idx = index.IndexStore(spark, folder).read()
+    hits = search.nearest(spark, idx, questions.where(F.col("question").isNotNull()), k=K, dim=DIM,
+                          key_cols=VEC_KEY, vec="embeddings")
+    hits = search.with_columns(hits, idx, VEC_KEY, ["resolution_notes"])
+    out = qa.answer(spark, questions, hits, template=QA_TEMPLATE, model=model or default_chat(),
+                    context_col="resolution_notes", sources={"source_ids": "id"})
+    return materialize(_qa_output(out, ["source_ids"]), spark, "answers")
+
+
 def summarise_resolutions(spark: SparkSession, tables: str, model=None) -> DataFrame:
     """Similar past issues by text search; their resolutions summarised."""
     e = default_embedder()

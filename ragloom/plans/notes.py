@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ragloom.operators.changes import notes_latest
 from ragloom.operators.chunking import chunk_id, explode_chunks
-from ragloom.operators.index import IndexStore, bounded, sync_index
+from ragloom.operators.index import IndexStore, sync_index
 from ragloom.session import path_exists
 from ragloom.sources.tables import evolve_to
 
@@ -85,8 +85,7 @@ def rechunk_changed(spark: SparkSession, notes: DataFrame, previous: DataFrame,
     (old_sig.join(new_sig, ["id", "_sig"], "full_outer")
             .where(F.col("_o").isNull() | F.col("_n").isNull())
             .select("id").distinct().write.mode("overwrite").parquet(delta_path))
-    changed = spark.read.parquet(delta_path)
-    ids = bounded(changed, changed.count())
+    ids = spark.read.parquet(delta_path)
     kept = previous.join(ids, "id", "left_anti").select(*CHUNK_COLS)
     return kept.unionByName(note_chunks(notes.join(ids, "id", "left_semi")))
 

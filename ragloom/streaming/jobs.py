@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ragloom.operators.changes import compact_changes
-from ragloom.operators.index import IndexStore, bounded
+from ragloom.operators.index import IndexStore
 from ragloom.plans.notes import sync_notes_index
 from ragloom.session import is_dir, list_dir, new_work_dir
 from ragloom.sources.tables import (CORRUPT_COL, CSV_OPTIONS, NOTES_SCHEMA, read_table,
@@ -145,13 +145,13 @@ def apply_to_state(state: DataFrame, changes: DataFrame) -> DataFrame:
     old changes have no effect. Deleted ids stay as tombstones.
 
     Only the batch's ids are joined: their state rows are found by
-    filtering the state with the (size-checked, broadcast) id set, and all
-    other rows are carried over, so a batch never shuffles the whole state.
+    filtering the state with the id set, which Spark broadcasts while it is
+    small, and all other rows are carried over.
     """
     c = compact_changes(changes.select("id", "change_seq", "change_type",
                                        "investigation_notes", "resolution_notes"))
     c = c.select("id", *[F.col(x).alias(f"c_{x}") for x in c.columns if x != "id"])
-    ids = bounded(c.select("id"))
+    ids = c.select("id")
     untouched = state.join(ids, "id", "left_anti").select(*STATE_COLS)
     j = state.join(ids, "id", "left_semi").join(c, "id", "full_outer")
     newer = F.col("c_change_seq").isNotNull() & (

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from ragloom.functions.embedders import HashingEmbedder
@@ -36,11 +35,7 @@ def _rows(df):
                    tuple(r.vector)) for r in df.collect())
 
 
-@pytest.mark.parametrize("broadcast_rows", [index.BROADCAST_KEY_ROWS, 0])
-def test_sync_equals_rebuild_and_embeds_only_new_texts(spark, tmp_path, monkeypatch,
-                                                       broadcast_rows):
-    # With a limit of 0 keys the changed-key sets are joined by shuffle.
-    monkeypatch.setattr(index, "BROADCAST_KEY_ROWS", broadcast_rows)
+def test_sync_equals_rebuild_and_embeds_only_new_texts(spark, tmp_path):
     acc = spark.sparkContext.accumulator(0)
     e = CountingEmbedder(acc)
     store = index.IndexStore(spark, str(tmp_path / "idx"))
@@ -116,3 +111,11 @@ def test_rechunk_changed_equals_chunking_everything(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, note_chunks(after).collect()))
     changed = {r.id for r in spark.read.parquet(str(tmp_path / "delta")).collect()}
     assert changed == {2, 3, 4, 5, 7}
+
+
+def test_text_index_embeds_each_text_once(spark):
+    acc = spark.sparkContext.accumulator(0)
+    notes = spark.createDataFrame([(i, f"fault {i % 4}") for i in range(12)] + [(20, None)], "id long, text string")
+    rows, _ = index.build_from_text(notes, ["id"], "text", CountingEmbedder(acc), [])
+    assert rows.count() == 12
+    assert acc.value == 4

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from ragloom.operators import ivf, search
+from ragloom.operators import index, ivf, search
+from ragloom.plans import jobs
 
 
 def _data(spark, n_rows=300, n_q=25, dim=16, seed=3):
@@ -143,3 +145,20 @@ def test_many_copies_of_one_vector_give_key_ordered_ties(spark):
         got = search.nearest(spark, idx.repartition(6), qs, k=5, dim=16,
                              key_cols=["id", "chunk_exploded"], vec="embeddings", group_col=group)
         assert _got(got) == _brute(V, Qall, rows, 5, by_note=group is not None)
+
+
+def test_answers_come_from_a_stored_index(spark, tmp_path):
+    unit = lambda i: [float(j == i) for j in range(jobs.DIM)]
+    store = index.IndexStore(spark, str(tmp_path / "index"))
+    questions = spark.createDataFrame(
+        [(1, "seal leaks?", unit(2)), (2, None, unit(1)), (3, "no vector", None)],
+        "query_id long, question string, query_vector array<float>")
+    with pytest.raises(FileNotFoundError):
+        jobs.answer_from_stored_index(spark, questions, store.root)
+    notes = [(i, f"chunk {i}", f"fault {i}", f"fix {i}", unit(i)) for i in range(3)]
+    store.write(spark.createDataFrame(
+        notes, "id long, chunk_exploded string, investigation_notes string, resolution_notes string,"
+               " embeddings array<float>"), {})
+    got = {r.query_id: r for r in jobs.answer_from_stored_index(spark, questions, store.root).collect()}
+    assert {i: r.source_ids for i, r in got.items()} == {1: [2, 0, 1], 2: [], 3: []}
+    assert store.latest_version() == 1
