@@ -12,9 +12,8 @@ on the full shingle sets.
 No step lists all pairs of a group. Exact copies are first reduced to one
 representative. Each bucket of candidates is then compared with its most
 central member, the one that shares most buckets with others, which joins
-nearly every true group at once. Only buckets that still hold several
-groups are looked at again: small ones pair by pair, large ones against
-two more central members.
+nearly every true group at once. Where members of a bucket stay apart from
+that main group, they are compared with all members, tile by tile.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +32,7 @@ from ragloom.llm.words import mix, text_blocks, window_hashes, words_of
 from ragloom.session import materialize, ship_package
 
 RING_BITS = 18
-PAIRWISE_BUCKET = 64
-TILE = 512
+TILE_SHINGLES = 1 << 18
 
 
 @functools.lru_cache(maxsize=2)
@@ -101,17 +100,16 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(id, component) for every id in edges (a, b); a component is named by
-    its smallest id.
+    """(id, component) for every id in edges (a, b) that is not the smallest
+    of its component; a component is named by its smallest id.
 
     Alternates two steps that re-attach neighbours to the smallest id seen
-    (large-star and small-star) until nothing changes, which takes about the
-    logarithm of the longest path. Links stay distributed; each round is
-    written to the shared work folder.
+    (large-star and small-star) until every id hangs on one that hangs on no
+    other, which takes about the logarithm of the longest path. Links stay
+    distributed; each round is written to the shared work folder.
     """
     spark = edges.sparkSession
     links = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    before = None
     while True:
         both = links.union(links.select("v", "u"))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -119,86 +117,91 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(low, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = materialize(small.union(low).distinct(), spark, "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % 1_000_003)).first()
-        if state == before:
-            return links.groupBy("u").agg(F.min("v").alias("component")) \
-                .withColumnRenamed("u", "id")
-        before = state
+        ends = links.select("u", F.lit(1).alias("hangs"), F.lit(0).alias("holds")) \
+            .union(links.select("v", F.lit(0), F.lit(1)))
+        if ends.groupBy("u").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")) \
+                .where("hangs > 1 or hangs = 1 and holds = 1").isEmpty():
+            return links.toDF("id", "component")
 
 
-def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` (id, component) with the components that ``links`` connect made one."""
-    if links.isEmpty():
-        return groups
-    stars = groups.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
-    return connected_components(stars.union(links))
+def _joined_to(links: DataFrame) -> DataFrame:
+    """(id, group) for every id in links (a, b, rank_a, rank_b): ids of one
+    group are connected, though a component may still have several groups.
+
+    Each id follows its most central neighbour, and that one's, if they are
+    more central than itself.
+    """
+    a, b = (F.struct(F.col(f"rank_{x}").alias("rank"), F.col(x).alias("id")) for x in "ab")
+    most = F.greatest(a, b).alias("most")
+    step = links.select(F.col("a").alias("id"), most).union(links.select("b", most)) \
+        .groupBy("id").agg(F.max("most").getField("id").alias("next"))
+    onward = step.select(F.col("id").alias("next"), F.col("next").alias("group"))
+    return step.join(onward, "next").select("id", "group")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+    """The distinct rows of ``pairs`` (a, b, ...) whose full shingle sets are
+    similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
     percent = round(100 * similarity)
     return pairs.distinct().join(left, "a").join(right, "b") \
-        .where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
-
+        .where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select(*pairs.columns)
 
-def _sketches(sets: DataFrame, length: int) -> DataFrame:
-    """(id, sketch): the lowest byte of each of ``length`` MinHash coordinates."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = (np.asarray(s.values, np.int64).view(np.uint64) for s in batch.column("shingles"))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("id"),
-                pa.array([circulant_signature(s, length).astype(np.uint8).tobytes() for s in rows],
-                         pa.binary())], ["id", "sketch"])
 
-    return sets.mapInArrow(run, f"id {sets.schema['id'].dataType.simpleString()}, sketch binary")
+def _links_of_outliers(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect different groups of one neighbourhood.
 
-
-def _likely_pairs(members: DataFrame, similarity: float, length: int) -> DataFrame:
-    """Pairs (a, b) of one bucket but different components whose sketches agree
-    on at least ``similarity`` less six standard errors.
-
-    ``members`` has key, id, component, size (of the bucket) and sketch. A
-    bucket is cut into tiles of about 512 members and each task compares two
-    tiles, so no task holds a whole bucket.
+    ``members`` has main (the group that names the neighbourhood), id, group and
+    n_shingles. One end of each such link lies outside main, so only those
+    members ask, and all are asked. Both sides are cut into tiles of about
+    ``TILE_SHINGLES`` and each task compares two tiles, so no task holds a whole
+    neighbourhood. Of the links from one member to another group, one is given.
     """
-    least = length * (similarity - 6 * (similarity * (1 - similarity) / length) ** 0.5)
+    percent = round(100 * similarity)
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        tile = table["tile"].to_numpy()
-        group = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, length)
-        second = np.flatnonzero(tile == table["hi"][0].as_py())
+        table = table.combine_chunks().sort_by("asks")
+        lists = table["shingles"].combine_chunks()
+        size = np.diff(lists.offsets.to_numpy())
+        first = np.concatenate([[0], np.cumsum(size)])
+        kinds, code = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        group = table["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+        asked = table.num_rows - pc.sum(table["asks"]).as_py()
+        held = np.zeros(len(kinds), bool)
         a, b = [], []
-        for i in np.flatnonzero(tile == table["lo"][0].as_py()):
-            other = second[group[second] != group[i]]
-            other = other[(sketch[other] == sketch[i]).sum(1) >= least]
-            a.append(np.full(len(other), i))
-            b.append(other)
-        empty = np.zeros(0, np.int64)
-        return pa.table({"a": table["id"].take(pa.array(np.concatenate([empty, *a]))),
-                         "b": table["id"].take(pa.array(np.concatenate([empty, *b])))})
-
-    tiles = F.ceil(F.col("size") / TILE).cast("int")
+        for i in range(asked, table.num_rows):
+            own = code[first[i]:first[i + 1]]
+            held[own] = True
+            both = np.add.reduceat(held[code[:first[asked]]], first[:asked], dtype=np.int64)
+            held[own] = False
+            found = np.flatnonzero((100 * both >= percent * (size[i] + size[:asked] - both))
+                                   & (group[:asked] != group[i]))
+            found = found[np.unique(group[found], return_index=True)[1]]
+            a += [i] * len(found)
+            b += found.tolist()
+        return pa.table({"a": table["id"].take(pa.array(a, pa.int64())),
+                         "b": table["id"].take(pa.array(b, pa.int64()))})
+
+    def own(tiles: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(tiles)).cast("int")
+
+    def each(tiles: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(tiles).cast("int") - 1))
+
+    outside = F.when(F.col("group") != F.col("main"), F.col("n_shingles"))
+    tiles = members.groupBy("main").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("tiles"),
+                                        F.ceil(F.sum(outside) / TILE_SHINGLES).alias("ask_tiles"))
+    rows = members.join(tiles, "main")
+    asking = rows.where("group != main").select(
+        "main", own("ask_tiles").alias("ask_tile"), each("tiles").alias("tile"), "id", "group",
+        F.lit(True).alias("asks"))
+    asked = rows.select(
+        "main", each("ask_tiles").alias("ask_tile"), own("tiles").alias("tile"), "id", "group", F.lit(False))
     kind = members.schema["id"].dataType.simpleString()
-    return members.withColumn("tile", F.pmod(F.xxhash64("id"), tiles).cast("int")) \
-        .withColumn("with", F.explode(F.sequence(F.lit(0), tiles - 1))) \
-        .select("key", F.least("tile", "with").alias("lo"), F.greatest("tile", "with").alias("hi"),
-                "tile", "id", "component", "sketch") \
-        .groupBy("key", "lo", "hi").applyInArrow(compare, f"a {kind}, b {kind}") \
-        .select(*_pair(F.col("a"), F.col("b")))
-
-
-def _with_component(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one component."""
-    named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = named.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
-        .where("lo < hi").select("key")
-    return named.join(mixed, "key")
+    return asking.union(asked).join(sets, "id") \
+        .groupBy("main", "ask_tile", "tile").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def _pair(x: Column, y: Column) -> list[Column]:
@@ -226,7 +229,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     signed = materialize(_signatures(texts, shingle_words, bands, rows), spark, "signatures")
     usable = signed.where("id is not null and n_shingles > 0")
     alike = usable.groupBy("same").agg(F.min("id").alias("id"))
-    firsts = usable.join(alike, ["same", "id"], "left_semi").dropDuplicates(["id", "same"])
+    firsts = usable.groupBy("same").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
+                                        F.first("bands").alias("bands"))
     member = firsts.select("id", "n_shingles", F.explode("bands").alias("key"))
     shared = member.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     member = materialize(member.join(shared, "key"), spark, "buckets")
@@ -235,37 +239,25 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # Sets of too different sizes cannot reach the similarity.
     fits = F.least("n_shingles", "n") >= similarity * F.greatest("n_shingles", "n") - 1e-9
-    centre = member.groupBy("id").agg(F.sum("size").alias("centrality"))
+    centre = member.groupBy("id").agg(F.sum("size").alias("rank"))
     ranked = materialize(member.join(centre, "id"), spark, "ranked")
-    rank = F.struct("centrality", "id", F.col("n_shingles").alias("n"))
-    hub = ranked.groupBy("key").agg(F.max(rank).alias("hub")) \
-        .select("key", F.col("hub.id").alias("hub"), "hub.n")
-    pairs = ranked.join(hub, "key").where((F.col("id") != F.col("hub")) & fits) \
-        .select(*_pair(F.col("id"), F.col("hub")))
+    hubs = ranked.groupBy("key").agg(F.max(F.struct("rank", "id", F.col("n_shingles").alias("n"))).alias("hub")) \
+        .select("key", F.col("hub.rank").alias("hub_rank"), F.col("hub.id").alias("hub"), "hub.n")
+    first = F.col("id") < F.col("hub")
+    pairs = ranked.join(hubs, "key").where((F.col("id") != F.col("hub")) & fits).select(
+        *_pair(F.col("id"), F.col("hub")),
+        F.when(first, F.col("rank")).otherwise(F.col("hub_rank")).alias("rank_a"),
+        F.when(first, F.col("hub_rank")).otherwise(F.col("rank")).alias("rank_b"))
     links = materialize(_confirmed(pairs, sets, similarity), spark, "confirmed")
 
-    groups = connected_components(links)
-    open_ = materialize(_with_component(ranked, groups), spark, "open-buckets")
-    small = open_.where(F.col("size") <= PAIRWISE_BUCKET)
-    other = small.select("key", F.col("id").alias("hub"), F.col("n_shingles").alias("n"),
-                         F.col("component").alias("hub_component"))
-    large = open_.where(F.col("size") > PAIRWISE_BUCKET)
-    rank = F.struct("centrality", "id", F.col("n_shingles").alias("n"), "component")
-    half = F.pmod(F.xxhash64("id"), F.lit(2))
-    hubs = large.groupBy("key", half.alias("half")).agg(F.max(rank).alias("hub")) \
-        .select("key", F.col("hub.id").alias("hub"), "hub.n", F.col("hub.component").alias("hub_component"))
-    apart = (F.col("component") != F.col("hub_component")) & fits
-    pairs = small.join(other, "key").where(apart & (F.col("id") < F.col("hub"))) \
-        .select(*_pair(F.col("id"), F.col("hub"))) \
-        .union(large.join(hubs, "key").where(apart).select(*_pair(F.col("id"), F.col("hub"))))
-    more = materialize(_confirmed(pairs, sets, similarity), spark, "confirmed")
-    groups = _joined(groups, more)
-
-    left = materialize(_with_component(large.drop("component"), groups), spark, "large-buckets")
-    if not left.isEmpty():
-        sketches = _sketches(sets.join(left.select("id").distinct(), "id", "left_semi"), bands * rows)
-        pairs = _likely_pairs(left.join(sketches, "id"), similarity, bands * rows)
-        groups = _joined(groups, materialize(_confirmed(pairs, sets, similarity), spark, "confirmed"))
+    named = ranked.join(_joined_to(links), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    mixed = named.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi"),
+                                     F.max(F.struct("rank", "id", "group")).getField("group").alias("main")) \
+        .where("lo < hi").select("key", "main")
+    apart = materialize(named.join(mixed, "key").select("main", "id", "group", "n_shingles").distinct(),
+                        spark, "apart")
+    more = materialize(_links_of_outliers(apart, sets, similarity), spark, "links-of-outliers")
+    groups = connected_components(links.select("a", "b").union(more))
 
     of_set = alike.join(groups, "id", "left") \
         .select("same", F.coalesce("component", "id").alias("component"))

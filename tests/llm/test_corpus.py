@@ -99,15 +99,17 @@ def test_outliers_of_a_large_bucket_find_each_other(spark):
     assert got == dict(enumerate(group))
 
 
-def test_tiles_of_a_bucket_cover_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE", 8)
-    rng = np.random.default_rng(2)
-    kinds = rng.integers(0, 256, (10, 240), np.uint8)
-    rows = [(1, i, i // 4 * 4, 40, kinds[i % 10].tobytes()) for i in range(40)]
-    members = spark.createDataFrame(rows, "key long, id long, component long, size long, sketch binary")
-    pairs = near_duplicates._likely_pairs(members, 0.8, 240)
-    assert {tuple(r) for r in pairs.collect()} == \
-        {(i, j) for i, j in itertools.combinations(range(40), 2) if i % 10 == j % 10}
+def test_tiles_of_a_neighbourhood_cover_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 40)
+    rows = [(0, i, i, 5) for i in range(40)]
+    members = spark.createDataFrame(rows, "main long, id long, group long, n_shingles long")
+    sets = spark.createDataFrame([(i, [100 * (i % 10) + k for k in range(4)] + [5000 + i % 10 * (i % 3)])
+                                  for i in range(40)], "id long, shingles array<long>")
+    held = {r.id: set(r.shingles) for r in sets.collect()}
+    links = near_duplicates._links_of_outliers(members, sets, 0.6)
+    assert {tuple(sorted(r)) for r in links.collect()} == \
+        {(i, j) for i, j in itertools.combinations(range(40), 2)
+         if 100 * len(held[i] & held[j]) >= 60 * len(held[i] | held[j])}
 
 
 def test_benchmark_hits_equal_brute_force(spark):
