@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ragloom.llm.words import Words, text_blocks, words_of
@@ -25,7 +25,6 @@ from ragloom.session import materialize, ship_package
 GRADES = 4
 STEMS = (4, 5, 6)  # bytes of a word's beginning
 CLEAR = 4.0  # standard errors by which a feature must favour toxic texts
-MOST_FEATURES = 4096
 
 
 def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -102,6 +101,18 @@ def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
         .select(F.xxhash64("id").alias("row"), "text", "toxic")
 
 
+def _excess(a: Column, b: Column, n_toxic: int, n_other: int) -> Column:
+    """Standard errors by which a feature of ``a`` toxic and ``b`` other texts
+    favours toxic ones: the signed root of the likelihood-ratio statistic. It
+    is exact enough for rare words, whose bar so depends on the share of toxic
+    texts in the sample but not on the sample's size."""
+    n, held = n_toxic + n_other, a + b
+    part = lambda seen, size, of: F.when(seen > 0, seen * F.log(seen * n / (size * of))).otherwise(0.0)
+    ratio = part(a, n_toxic, held) + part(b, n_other, held) \
+        + part(n_toxic - a, n_toxic, n - held) + part(n_other - b, n_other, n - held)
+    return F.signum(a * n_other - b * n_toxic) * F.sqrt(2 * F.greatest(ratio, F.lit(0.0)))
+
+
 def fit_scale(docs: DataFrame, labels: DataFrame, per_label: int = 5000) -> Scale:
     """Learn from columns id, text and id, toxic (0 or 1)."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,10 +127,8 @@ def fit_scale(docs: DataFrame, labels: DataFrame, per_label: int = 5000) -> Scal
     n = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(n) < 2:
         return Scale(np.zeros(0, np.int64))
-    a, b = F.sum("toxic") + 0.5, F.sum(1 - F.col("toxic")) + 0.5
-    excess = F.log(a / (n[1] + 1 - a)) - F.log(b / (n[0] + 1 - b))
-    chosen = pairs.groupBy("feature").agg((excess / F.sqrt(1 / a + 1 / b)).alias("z")) \
-        .where(F.col("z") > CLEAR).orderBy(F.desc("z"), "feature").limit(MOST_FEATURES).select("feature")
+    chosen = pairs.groupBy("feature").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")) \
+        .where(_excess(F.col("a"), F.col("b"), n[1], n[0]) > CLEAR).select("feature")
     scale = Scale(np.array([r.feature for r in chosen.collect()], np.int64))
     if not len(scale.features):
         return scale

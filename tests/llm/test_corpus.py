@@ -268,6 +268,17 @@ def test_toxic_texts_are_graded(spark):
     assert all(0 <= r.severity <= 3 for r in rows.values())
 
 
+def test_rare_insults_count_however_many_labels(spark):
+    # Made-up insults; each is in 15 of the toxic texts and in no other.
+    def text(i: int) -> str:
+        return " ".join([*words(20, i), f"{'abcdefghijklmnopqrstuvwxyz'[i // 2 % 20] * 3}wretch"][:20 + i % 2])
+
+    docs = table(spark, [text(i) for i in range(700)])
+    labels = docs.where("doc_id < 600").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    rows = grade_toxicity(docs, labels).where("doc_id >= 600").collect()
+    assert all(r.is_toxic == (r.doc_id % 2 == 1) for r in rows)
+
+
 @pytest.mark.parametrize("run", [
     near_duplicate_groups, judge_quality, drop_low_quality, drop_near_duplicates, find_licenses, tempered_rates,
     lambda d: score_texts(d, F.lit(False)), lambda d: detect_languages(d, F.lit(True)),
