@@ -33,8 +33,7 @@ LEAVES = CLASSES * LEAVES_PER_CLASS
 GROUPS = 96  # leaves that stand for groups of rarer tokens
 ROWS = 1 << 16  # rows of the hashed weight table
 CHUNK_BYTES = 4 << 20
-STRIDE = 12  # every twelfth position of every training text gives a gradient per round
-ROUNDS = 2
+ROUNDS = 2  # each takes gradients at its own share of the positions, together at all
 END = np.uint64(0x5EED)  # the hash that stands for the end of a text
 SMOOTH = 0.1
 COUNT_BITS = 40
@@ -180,7 +179,12 @@ def _learn(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: n
     order = np.argsort(flat, kind="stable")
     begins = np.flatnonzero(np.diff(flat[order], prepend=-1))
     touched = flat[order][begins]
-    total = np.add.reduceat(slope[order % len(target)], begins, axis=0)
+    size = np.diff(begins, append=len(flat))
+    total = slope[order[begins] % len(target)]
+    many = size > 1  # adding up is the dearest part, and most rows are met once
+    if many.any():
+        total[many] = np.add.reduceat(slope[order[np.repeat(many, size)] % len(target)],
+                                      np.cumsum(size[many]) - size[many], axis=0)
     squares[touched] += total ** 2
     weights[touched] -= rate * total / np.sqrt(squares[touched] + 1)
 
@@ -196,8 +200,8 @@ def _train_round(chunks: DataFrame, model: Model, turn: int) -> None:
             for blob, held in zip(batch.column("texts").to_pylist(), batch.column("held").to_pylist()):
                 tokens = Tokens([t for t, h in zip(_unpack(blob), held) if not h])
                 leaves, _ = model.leaves(tokens.hashes.view(np.int64), tokens.groups)
-                features = _history(leaves, tokens.first)[:, turn::STRIDE]
-                target = leaves[turn::STRIDE]
+                features = _history(leaves, tokens.first)[:, turn::ROUNDS]
+                target = leaves[turn::ROUNDS]
                 for lo in range(0, len(target), 4096):
                     part, goal = features[:, lo:lo + 4096], target[lo:lo + 4096]
                     group, member = np.divmod(goal, LEAVES_PER_CLASS)

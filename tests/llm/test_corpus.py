@@ -239,6 +239,24 @@ def test_language_model_beats_counts_on_unseen_texts(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + len(unseen)
 
 
+def gain_of_right_word(spark, fillers: list[str], hints: list[str]) -> float:
+    """How much likelier unseen texts are with the word that the one before it
+    calls for. The made-up texts have 11 words, so it always stands at the same place."""
+    def text(i: int, wrong: int = 0) -> str:
+        own = random.Random(i)
+        w, hint = own.choices(fillers, k=9), own.randrange(len(hints))
+        return " ".join([*w[:5], hints[hint], ["left", "right"][(hint + wrong) % 2], *w[5:]])
+
+    n, tried = 24_000, 200
+    texts = [text(i) for i in range(n + tried)] + [text(i, 1) for i in range(n, n + tried)]
+    rows = score_texts(table(spark, texts), F.col("doc_id") >= n).where("held_out").collect()
+    return sum(r.score * (1 if r.doc_id < n + tried else -1) for r in rows) / tried
+
+
+def test_language_model_learns_from_every_position(spark):
+    assert gain_of_right_word(spark, VOCABULARY, VOCABULARY[:8]) > 0.2
+
+
 def test_languages_of_mixed_texts(spark):
     halves = [VOCABULARY[:150], VOCABULARY[150:]]
     texts = [" ".join(random.Random(i).choices(halves[i % 2], k=60)) for i in range(200)]
