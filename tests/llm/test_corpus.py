@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from ragloom.llm import near_duplicates
 from ragloom.llm.decontaminate import drop_contaminated, find_benchmark_text
 from ragloom.llm.language_crf import detect_languages
-from ragloom.llm.license_scan import find_licenses
+from ragloom.llm.license_scan import Templates, find_licenses, known_templates, scan
 from ragloom.llm.maxent_lm import score_texts
 from ragloom.llm.mixing import repeat_to_rates, tempered_rates
 from ragloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -239,6 +239,19 @@ def test_language_model_beats_counts_on_unseen_texts(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + len(unseen)
 
 
+def test_licenses_get_their_own_name():
+    known = Templates(known_templates())
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General" \
+          " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your" \
+          " option) any later version."
+    texts = {"Licensed under the MIT License": {"MIT"}, gpl: {"GPL-2.0"}, "It is released under the ISC license.": {"ISC"},
+             "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
+             " that the following conditions are met:": {"BSD-2-Clause", "BSD-3-Clause"}}
+    texts |= {text: {name} for name, text in known_templates() if len(text) > 500}
+    for (text, want), found in zip(texts.items(), scan(list(texts), known, 0.8), strict=True):
+        assert {f["license"] for f in found} == want, text[:200]
+
+
 def gain_of_right_word(spark, fillers: list[str], hints: list[str]) -> float:
     """How much likelier unseen texts are with the word that the one before it
     calls for. The made-up texts have 11 words, so it always stands at the same place."""
