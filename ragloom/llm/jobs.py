@@ -19,6 +19,8 @@ from ragloom.llm.mixing import repeat_to_rates, tempered_rates
 from ragloom.llm.near_duplicates import near_duplicate_groups
 from ragloom.llm.packed_tokens import read_documents, write_tokens
 from ragloom.llm.quality_votes import COUNTS, judge_quality
+from ragloom.llm.resampling import rank_like_target
+from ragloom.llm.rule_ensemble import score_quality
 from ragloom.llm.severity import grade_toxicity
 from ragloom.llm.shard_table import assign_shards
 from ragloom.session import new_work_dir
@@ -90,3 +92,17 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-copies each document belongs to, on 4-word shingles."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is by rules learned from labelled ones; a fifth
+    of the labels, chosen by a checksum of the id, is not learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents whose words are spread most like the
+    benchmark's, in the order they are drawn, and the scores of all."""
+    return rank_like_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
