@@ -65,7 +65,7 @@ def _laid_out(words: DataFrame, affix: int, block_letters: int) -> DataFrame:
     others by its first. A block over the limit has several parts; part i of
     its index meets part j of its queries in block (i, j).
     """
-    size = F.length("word") + 1
+    size = F.least(F.length("word") + 1, F.lit(block_letters))  # a longer word fills one part
     total = words.agg(F.sum(size)).first()[0] or 0
     sides = words.withColumn("backward", F.explode(F.array(F.lit(False), F.lit(True))))
     affixes = F.when(F.col("backward"), F.right("word", F.lit(affix))).otherwise(F.left("word", F.lit(affix)))

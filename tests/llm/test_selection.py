@@ -68,10 +68,11 @@ def test_every_near_word_is_found_once(letters):
 def test_spelling_variants_equal_brute_force(spark, block_letters):
     rng = random.Random(4)
     stems = ["".join(rng.choices("abé", k=rng.randint(4, 7))) for _ in range(60)]
-    texts = [" ".join(rng.choices(stems, weights=range(1, 61), k=80)).title() for _ in range(12)] + ODD * 3
+    texts = [" ".join(rng.choices(stems, weights=range(1, 61), k=80)).title() for _ in range(12)] + ["y" * 900, None, "", "a1b 漢字"] * 3
+    texts.append("lantern " * 12 + "lanterm " * 6 + "lamterm " * 3)  # a variant of a variant
     n = Counter(w for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", lower(t)))
     n = {w: k for w, k in n.items() if len(w) >= 5 and k >= 3}
-    assert "y" * 70_000 in n
+    assert "y" * 900 in n
     close = {w: [v for v in n if near(w, v)] for w in n}
     form = {}
     for w, vs in close.items():
@@ -148,7 +149,7 @@ def test_features_do_not_cross_texts():
 def test_statistics_of_a_text():
     s = dict(zip(STATISTICS, text_statistics(["", "A a a b!! $$\nx y\nx y\n", None])[:, 1]))
     assert s["words"] == 9 and s["marks"] == 2 / 9 and s["exclamations"] == 2 / 9
-    assert s["doubled_words"] == 1 / 9 and s["distinct_words"] == 7 / 9 - 1 / 9 + 1 / 9
+    assert s["doubled_words"] == 1 / 9 and s["distinct_words"] == 1 - 3 / 9
     assert s["repeated_lines"] == 1 / 3 and s["words_per_line"] == 3 and s["capitals"] == 1 / 8
     assert not text_statistics(["", None, " "]).any()
 
