@@ -11,8 +11,7 @@ min(cells, distinct vectors). Each step is a pandas-UDF assignment plus a
 table (cells x dimension, bounded by the cell count) reaches the driver.
 
 Search then compares a question only with rows of its ``nprobe`` nearest
-cells (Jégou et al., 2011), and reads only the folders of cells that some
-question probes. The depth is a fixed setting, stored with the index.
+cells (Jégou et al., 2011). The depth is a fixed setting, stored with the index.
 """
 
 from __future__ import annotations
@@ -145,31 +144,25 @@ def centroid_matrix(centroids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return mat, sizes
 
 
-def cell_order(centroids: np.ndarray, Q: np.ndarray) -> np.ndarray:
-    """Per question, cell ids from nearest to farthest centroid (stable)."""
-    C = np.asarray(centroids, dtype=np.float64)
-    csq = np.einsum("ij,ij->i", C, C)
-    return np.argsort(csq[None, :] - 2.0 * (Q @ C.T), axis=1, kind="stable")
+def nearest_cells(vec: str, centroids: np.ndarray, sizes: np.ndarray, nprobe: int, k: int,
+                  spark: SparkSession):
+    """Column: the cells a question searches, as an array of ids.
 
-
-def probe_function(centroids: np.ndarray, sizes: np.ndarray, nprobe: int, k: int):
-    """Probe callback for ``search.nearest``: each question searches its
-    ``nprobe`` nearest cells, and more in distance order until those cells
-    hold at least ``k`` rows, so a question gets k hits whenever it can.
+    They are its ``nprobe`` nearest cells, and more in distance order until
+    they hold at least ``k`` rows, so a question gets k hits whenever it can.
     """
-    def probe(ids: np.ndarray, Q: np.ndarray) -> dict[int, list[int]]:
-        order = cell_order(centroids, Q)
-        by_cell: dict[int, list[int]] = {}
-        for qi in range(len(ids)):
-            total = 0
-            for j, c in enumerate(order[qi]):
-                if j >= nprobe and total >= k:
-                    break
-                by_cell.setdefault(int(c), []).append(qi)
-                total += int(sizes[c])
-        return by_cell
-
-    return probe
+    bc = spark.sparkContext.broadcast((np.asarray(centroids, np.float64), np.asarray(sizes)))
+
+    @F.pandas_udf("array<int>")
+    def _cells(s: pd.Series) -> pd.Series:
+        C, n = bc.value
+        Q = np.stack([np.asarray(v, dtype=np.float32) for v in s]).astype(np.float64)
+        order = np.argsort(np.einsum("ij,ij->i", C, C)[None, :] - 2.0 * (Q @ C.T), axis=1, kind="stable")
+        reached = np.cumsum(n[order], axis=1)
+        depth = np.maximum(nprobe, (reached < k).sum(1) + 1)
+        return pd.Series([o[:d].astype(np.int32) for o, d in zip(order, depth)])
+
+    return _cells(F.col(vec))
 
 
 def store_by_cell(index: DataFrame, vec: str, centroids: np.ndarray,

@@ -1,62 +1,50 @@
 """Nearest-neighbour search of question vectors against a vector index.
 
-Plan: the question vectors are the bounded side. They are size-checked and
-broadcast (in blocks when they exceed the broadcast budget), and the index
-is scanned in place by ``mapInPandas``: each task scores its rows against
-the questions with NumPy (a float32 matrix product for candidate
-selection, with a margin of twice its proven error bound, then the exact
-double-precision distance for the survivors) and keeps, per question, a
-local superset of its top k. Only those few candidates are shuffled; a
-``row_number() <= k`` window over (rounded distance, key) — planned as a
-partial WindowGroupLimit before the shuffle — gives the exact global order.
-
-No pair of rows is ever materialised as a join: the index is never
-shuffled, and a hot cell or a skewed partition only makes its own task
-longer. With cells (an inverted-file index, see ``ivf``), a task scores a
-row only against the questions that probe that row's cell.
+Questions and index rows are dealt into numbered blocks, and every pair of
+blocks meets in one task: a task holds one block of questions and streams its
+part of the index past them, a tile of rows at a time. So neither side passes
+through the driver, and a task's memory depends on the block size alone, not on
+the number of questions or rows. NumPy scores a tile with a float32 matrix
+product, whose proven error bound is the margin for candidates, and then takes
+the exact double-precision distance of the few survivors. Each task returns its
+best rows per question, and a ``row_number() <= k`` window (with a partial limit
+before the shuffle) merges them.
+
+An index with more questions than one block is copied once per block of
+questions, and each question once per part of the index. With cells (an
+inverted-file index, see ``ivf``), a question goes only to the parts of the cells
+it probes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ragloom.session import new_work_dir
+from ragloom.session import ship_package
 
 DEFAULT_K = 5
 DISTANCE_DECIMALS = 6
-# Question vectors broadcast per block; larger question sets are searched
-# block by block, so executor memory stays bounded whatever their number.
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 METRICS = ("l2", "cosine", "dot")
+BLOCK_QUESTIONS = 16_384  # held by one task: 64 MB at 1,024 dimensions
+PART_ROWS = 262_144  # index rows streamed by one task
+TILE = 1024  # rows, and questions, in one matrix product
 
 
 def eligible_questions(questions: DataFrame, qid: str, vec: str, dim: int) -> DataFrame:
     """Questions that can be searched: a non-null vector of length ``dim``."""
-    return (questions.select(qid, vec)
-                     .where(F.col(vec).isNotNull() & (F.size(vec) == dim)))
-
+    return questions.where(F.col(vec).isNotNull() & (F.size(vec) == dim))
 
-def _question_blocks(questions: DataFrame, qid: str, vec: str, dim: int,
-                     max_bytes: int):
-    """Yield size-checked question blocks as (ids, float64 matrix) pairs.
 
-    Rows stream to the driver one partition at a time, so at most one
-    block (bounded by ``max_bytes``) is held there at once.
-    """
-    rows_per_block = max(1, max_bytes // (dim * 8))
-    ids, vecs = [], []
-    for r in questions.toLocalIterator(prefetchPartitions=False):
-        ids.append(r[qid])
-        vecs.append(np.asarray(r[vec], dtype=np.float32))
-        if len(ids) == rows_per_block:
-            yield np.asarray(ids), np.stack(vecs).astype(np.float64)
-            ids, vecs = [], []
-    if ids:
-        yield np.asarray(ids), np.stack(vecs).astype(np.float64)
+def _matrix(vectors: pa.Array, dim: int) -> np.ndarray:
+    """The vectors of a list column as the rows of a float32 matrix."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float32, copy=False).reshape(-1, dim)
 
 
 def _exact(metric: str, Q: np.ndarray, V: np.ndarray) -> np.ndarray:
@@ -95,33 +83,23 @@ def _approx(metric: str, Q32: np.ndarray, qsq: np.ndarray, V32: np.ndarray,
     return 1.0 - dots / np.sqrt(np.outer(qsq, vsq)), np.full(len(qsq), gamma)
 
 
-def _local_select(D: np.ndarray, k: int, groups: np.ndarray | None, slack):
-    """(question positions, row positions) that may be in a local top k.
+def _kth(D: np.ndarray, k: int, groups: np.ndarray | None) -> np.ndarray:
+    """Per question the k-th smallest distance, or infinity for fewer columns.
 
-    With ``groups`` (one group id per row), a group's distance is its
-    closest row, and every row within the k-th best group distance is kept.
+    With ``groups`` (one group id per row), a group's distance is its closest
+    row, and the k-th best group counts.
     """
-    n = D.shape[1]
-    if groups is None:
-        if n <= k:
-            return np.nonzero(np.ones(D.shape, dtype=bool))
-        kth = np.partition(D, k - 1, axis=1)[:, k - 1]
-    else:
+    if groups is not None:
         order = np.argsort(groups, kind="stable")
         g = groups[order]
-        starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
-        if len(starts) <= k:
-            return np.nonzero(np.ones(D.shape, dtype=bool))
-        gmin = np.minimum.reduceat(D[:, order], starts, axis=1)
-        kth = np.partition(gmin, k - 1, axis=1)[:, k - 1]
-    tol = slack + 1e-9 * np.maximum(1.0, np.abs(kth))
-    return np.nonzero(D <= (kth + tol)[:, None])
-
+        D = np.minimum.reduceat(D[:, order], np.flatnonzero(np.r_[True, g[1:] != g[:-1]]), axis=1)
+    return np.partition(D, k - 1, axis=1)[:, k - 1] if D.shape[1] >= k else np.full(len(D), np.inf)
 
 
 def _trim(cand: pd.DataFrame, k: int, slack: float, group_col: str | None,
-          tie_cols: list[str]) -> pd.DataFrame:
-    """Per question, the candidates that can still reach the top k.
+          tie_cols: list[str]) -> tuple[pd.DataFrame, pd.Series]:
+    """Per question, the candidates that can still reach the top k, and the
+    k-th best distance where there are k.
 
     Rows with equal distances are ranked by key everywhere, so of each set
     of equal distances only the k smallest keys can reach the top k: a
@@ -139,126 +117,151 @@ def _trim(cand: pd.DataFrame, k: int, slack: float, group_col: str | None,
     rank = cand.groupby("_q").cumcount()
     kth = cand[rank == k - 1].set_index("_q")["distance"]
     limit = cand["_q"].map(kth).fillna(np.inf)
-    return cand[cand["distance"] <= limit + slack]
+    return cand[cand["distance"] <= limit + slack], kth
 
 
-def _kernel(bq, k: int, metric: str, key_cols: list[str], vec: str,
-            cell_col: str | None, dim: int, group_col: str | None):
-    """mapInPandas function: local top-k candidates per question."""
-    slack = 10.0 ** -DISTANCE_DECIMALS * 2
-    tie_cols = [c for c in key_cols if c != group_col]
+class _BlockSearch:
+    """The best index rows so far for each question of a block."""
 
-    def run(batches):
-        data = bq.value
-        qids, Q = data["ids"], data["mat"]
-        Q32 = Q.astype(np.float32)
-        qsq = np.einsum("ij,ij->i", Q, Q)
-        by_cell = data.get("by_cell")
-        parts = []
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            vecs = pdf[vec].to_numpy()
-            ok = np.fromiter((v is not None and len(v) == dim for v in vecs),
-                             dtype=bool, count=len(vecs))
-            if not ok.any():
-                continue
-            pdf = pdf[ok]
-            V32 = np.stack([np.asarray(v, dtype=np.float32) for v in pdf[vec]])
-            vsq = np.einsum("ij,ij->i", V32, V32, dtype=np.float64)
-            live = vsq > 0 if metric == "cosine" else np.ones(len(V32), dtype=bool)
-            if by_cell is None:
-                groups = [(np.arange(len(Q)), np.nonzero(live)[0])]
-            else:
-                cells = pdf[cell_col].to_numpy()
-                groups = []
-                for c in np.unique(cells):
-                    qs = by_cell.get(int(c))
-                    if qs is not None:
-                        groups.append((qs, np.nonzero((cells == c) & live)[0]))
-            gids = pdf[group_col].to_numpy() if group_col else None
-            for qs, rows in groups:
-                if len(qs) == 0 or len(rows) == 0:
-                    continue
-                D, err = _approx(metric, Q32[qs], qsq[qs], V32[rows], vsq[rows])
-                qi, ri = _local_select(D, k, None if gids is None else gids[rows],
-                                       slack + 2.0 * err)
-                gq, gr = qs[qi], rows[ri]
-                cand = pdf.iloc[gr][key_cols].reset_index(drop=True)
-                cand.insert(0, "_q", gq)
-                cand["distance"] = _exact(metric, Q[gq], V32[gr].astype(np.float64))
-                parts.append(_trim(cand, k, slack, group_col, tie_cols))
-        if not parts:
-            return
-        cand = _trim(pd.concat(parts, ignore_index=True), k, slack, group_col, tie_cols)
-        cand.insert(0, "query_id", qids[cand.pop("_q").to_numpy()])
-        yield cand
+    slack = 10.0 ** -DISTANCE_DECIMALS * 2
 
-    return run
+    def __init__(self, Q: np.ndarray, k: int, metric: str, group_col: str | None, tie_cols: list[str]):
+        self.Q, self.k, self.metric = Q, k, metric
+        self.group_col, self.tie_cols = group_col, tie_cols
+        self.qsq = np.einsum("ij,ij->i", Q, Q, dtype=np.float64)
+        self.limit = np.full(len(Q), np.inf)
+        self.found: list[pd.DataFrame] = []
+        self.pending = 0
+
+    def add(self, keys: pd.DataFrame, V: np.ndarray) -> None:
+        """Compare a tile of index rows with all questions, a tile at a time."""
+        vsq = np.einsum("ij,ij->i", V, V, dtype=np.float64)
+        if self.metric == "cosine":
+            keys, V, vsq = keys[vsq > 0], V[vsq > 0], vsq[vsq > 0]
+        groups = pd.factorize(keys[self.group_col])[0] if self.group_col else None
+        for lo in range(0, len(self.Q) if len(V) else 0, TILE):
+            block = slice(lo, lo + TILE)
+            D, err = _approx(self.metric, self.Q[block], self.qsq[block], V, vsq)
+            limit = np.minimum(_kth(D, self.k, groups), self.limit[block])
+            near = limit + self.slack + 2.0 * err + 1e-9 * np.maximum(1.0, np.abs(limit))
+            q, row = np.nonzero(D <= near[:, None])
+            cand = keys.iloc[row].reset_index(drop=True)
+            cand.insert(0, "_q", q + lo)
+            cand["distance"] = _exact(self.metric, self.Q[q + lo].astype(np.float64), V[row].astype(np.float64))
+            self.found.append(cand)
+            self.pending += len(cand)
+        if self.pending > 4 * self.k * len(self.Q) + 10_000:
+            self.best()
+
+    def best(self) -> pd.DataFrame:
+        """Keep only candidates that can still win, and return them."""
+        cand, kth = _trim(pd.concat(self.found, ignore_index=True), self.k, self.slack, self.group_col, self.tie_cols)
+        self.limit[kth.index.to_numpy()] = kth.to_numpy()
+        self.found, self.pending = [cand], 0
+        return cand
+
+
+def _block_pairs(index: DataFrame, questions: DataFrame, n_questions: int, parts: list[int],
+                 cell_col: str | None, probes_col: str | None, block_questions: int) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with a column ``_pair``, the number of the block pair (and
+    task) in which they meet, and the count of pairs.
+
+    ``parts`` says into how many parts each cell of the index is dealt.
+    """
+    blocks = n_questions // block_questions + 1
+    first = np.concatenate([[0], np.cumsum(parts)]).tolist()
+    of = lambda values, cell: F.element_at(F.array(*map(F.lit, values)), cell + 1)
+    dealt = lambda rows, n: F.pmod(F.xxhash64(*rows.columns[:1]), F.lit(n) if isinstance(n, int) else n).cast("int")
+    pair = lambda part, block: (part * blocks + block).cast("int").alias("_pair")
+    cell = F.col(cell_col) if cell_col else F.lit(0)
+    row_part = of(first, cell) + dealt(index, of(parts, cell))
+    rows = index.withColumn("_part", row_part) \
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))) \
+        .withColumn("_pair", pair(F.col("_part"), F.col("_block")))
+    probes = F.col(probes_col) if probes_col else F.array(F.lit(0))
+    all_parts = F.flatten(F.transform(probes, lambda c: F.sequence(of(first, c), of(first, c + 1) - 1)))
+    asked = questions.withColumn("_block", dealt(questions, blocks)).withColumn("_part", F.explode(all_parts)) \
+        .withColumn("_pair", pair(F.col("_part"), F.col("_block")))
+    return rows, asked, first[-1] * blocks
 
 
 def nearest(spark: SparkSession, index: DataFrame, questions: DataFrame, *,
             k: int = DEFAULT_K, metric: str = "l2", dim: int,
             key_cols: list[str], vec: str, qid: str = "query_id",
-            qvec: str = "query_vector", cell_col: str | None = None,
-            probe_fn=None, group_col: str | None = None,
-            max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+            qvec: str = "query_vector", group_col: str | None = None,
+            cell_col: str | None = None, probes: Column | None = None,
+            cell_sizes: list[int] | None = None,
+            block_questions: int = BLOCK_QUESTIONS, part_rows: int = PART_ROWS) -> DataFrame:
     """Top-k index rows per question: (query_id, rank, *key_cols, distance).
 
-    ``query_id`` keeps the type of the question key ``qid``.
-
+    ``query_id`` keeps the type of the question key ``qid``, which is unique.
     Ranking is by (distance rounded to 6 decimals, *key_cols) ascending; a
     question gets fewer than k rows only if it can reach fewer.
-    ``probe_fn(ids, matrix)`` returns, for a block of questions, a dict from
-    cell id to the positions of the questions that search that cell
-    (requires ``cell_col``); without it every row meets every question.
 
     With ``group_col`` (one of ``key_cols``) the result holds the k nearest
     distinct groups instead: each scored by its closest row (ties to the
     smallest remaining key columns), ranked by (rounded distance, group).
+
+    With ``cell_col``, an int column of the index, a question meets only the
+    rows of the cells that ``probes`` lists for it; ``cell_sizes`` has the
+    number of rows of each cell.
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
-    qs = eligible_questions(questions, qid, vec=qvec, dim=dim)
+    ship_package(spark)
+    asked = eligible_questions(questions, qid, qvec, dim)
     if metric == "cosine":
-        qs = qs.where(F.aggregate(qvec, F.lit(0.0),
-                                  lambda acc, x: acc + x.cast("double") * x) > 0)
-    idx_schema = index.select(*key_cols).schema
-    out_schema = T.StructType(
-        [T.StructField("query_id", qs.schema[qid].dataType)] + list(idx_schema.fields)
-        + [T.StructField("distance", T.DoubleType())])
-    cols = key_cols + [vec] + ([cell_col] if cell_col else [])
-    scan = index.select(*dict.fromkeys(cols))
-    n_questions = qs.count()
-    rows_per_block = max(1, max_broadcast_bytes // (dim * 8))
-    multi = n_questions > rows_per_block
-    spill_dir = new_work_dir(spark, "search-candidates") if multi else None
-    cand = None
-    for ids, mat in _question_blocks(qs, qid, qvec, dim, max_broadcast_bytes):
-        payload = {"ids": ids, "mat": mat}
-        if probe_fn is not None:
-            payload["by_cell"] = {int(c): np.asarray(v, dtype=np.int64)
-                                  for c, v in probe_fn(ids, mat).items()}
-        bq = spark.sparkContext.broadcast(payload)
-        probed = scan if probe_fn is None else scan.where(F.col(cell_col).isin(list(payload["by_cell"])))
-        part = probed.mapInPandas(
-            _kernel(bq, k, metric, key_cols, vec, cell_col, dim, group_col), out_schema)
-        if multi:
-            # Each block's few candidates are written before the next block
-            # is fetched, so the driver never holds more than one block.
-            part.write.mode("append").parquet(spill_dir)
-        else:
-            cand = part
-    if multi:
-        cand = spark.read.schema(out_schema).parquet(spill_dir)
-    if cand is None:
-        cand = spark.createDataFrame([], out_schema)
+        asked = asked.where(F.aggregate(qvec, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x) > 0)
+    asked = asked.select(F.col(qid).alias("query_id"), F.col(qvec).cast("array<float>").alias("_v"),
+                         *([probes.alias("_probes")] if cell_col else []))
+    cells = [F.col(cell_col).alias("_cell")] if cell_col else []
+    rows = index.where(F.col(vec).isNotNull() & (F.size(vec) == dim)) \
+        .select(F.struct(*key_cols).alias("_key"), F.col(vec).cast("array<float>").alias("_v"), *cells)
+    if cell_sizes is None:
+        parts = [max(spark.sparkContext.defaultParallelism, index.count() // part_rows + 1)]
+    else:
+        parts = [n // part_rows + 1 for n in cell_sizes]
+    rows, asked, n_pairs = _block_pairs(rows, asked, asked.count(), parts, "_cell" if cell_col else None,
+                                        "_probes" if cell_col else None, block_questions)
+    pairs = asked.select("_pair", "query_id", F.lit(None).cast(rows.schema["_key"].dataType).alias("_key"), "_v") \
+        .union(rows.select("_pair", F.lit(None).cast(asked.schema["query_id"].dataType), "_key", "_v"))
+    # A task sees its questions first, then the index rows.
+    pairs = pairs.withColumn("_row", F.col("_key").isNotNull()) \
+        .repartitionById(n_pairs, F.col("_pair")).sortWithinPartitions("_row").drop("_pair")
+    tie_cols = [c for c in key_cols if c != group_col]
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, vectors, search = [], [], None
+        for batch in batches:
+            n_asked = batch.num_rows - (batch.column("_row").true_count or 0)
+            if n_asked:
+                ids.append(batch.column("query_id").slice(0, n_asked))
+                vectors.append(_matrix(batch.column("_v").slice(0, n_asked), dim))
+            if not ids:
+                return  # index rows that no question of this block looks for
+            for lo in range(n_asked, batch.num_rows, TILE):
+                if search is None:
+                    search = _BlockSearch(np.concatenate(vectors), k, metric, group_col, tie_cols)
+                    vectors = []
+                tile = batch.slice(lo, TILE)
+                keys = pa.Table.from_arrays(tile.column("_key").flatten(), key_cols)
+                search.add(keys.to_pandas(), _matrix(tile.column("_v"), dim))
+        if search is None or not search.found:
+            return
+        best = search.best()
+        named = pa.chunked_array(ids).combine_chunks()
+        out = [named.take(pa.array(best["_q"].to_numpy()))]
+        out += [pa.array(best[c], from_pandas=True) for c in [*key_cols, "distance"]]
+        yield pa.RecordBatch.from_arrays(out, ["query_id", *key_cols, "distance"])
+
+    schema = T.StructType([asked.schema["query_id"], *index.select(*key_cols).schema.fields,
+                           T.StructField("distance", T.DoubleType())])
+    cand = pairs.mapInArrow(compare, schema)
     order_cols = key_cols
     if group_col is not None:
-        rest = [c for c in key_cols if c != group_col]
-        best = F.min(F.struct(F.col("distance"), *[F.col(c) for c in rest])).alias("_b")
+        best = F.min(F.struct(F.col("distance"), *[F.col(c) for c in tie_cols])).alias("_b")
         cand = (cand.groupBy("query_id", group_col).agg(best)
-                    .select("query_id", group_col, *[F.col(f"_b.{c}").alias(c) for c in rest],
+                    .select("query_id", group_col, *[F.col(f"_b.{c}").alias(c) for c in tie_cols],
                             F.col("_b.distance").alias("distance")))
         order_cols = [group_col]
     w = Window.partitionBy("query_id").orderBy(

@@ -389,11 +389,10 @@ def _indexed_search(spark, tables, nprobe):
     cents = spark.read.parquet(f"{root}/centroids")
     mat, sizes = ivf.centroid_matrix(cents)
     by_cell = ivf.store_by_cell(idx, "embeddings", mat, spark, f"{root}/by_cell")
-    questions = _questions(spark, tables)
-    probe = ivf.probe_function(mat, sizes, nprobe, K)
-    approx = search.nearest(spark, by_cell, questions, k=K, dim=DIM,
+    approx = search.nearest(spark, by_cell, _questions(spark, tables), k=K, dim=DIM,
                             key_cols=VEC_KEY, vec="embeddings", cell_col="cell",
-                            probe_fn=probe)
+                            probes=ivf.nearest_cells("query_vector", mat, sizes, nprobe, K, spark),
+                            cell_sizes=sizes.tolist())
     settings = {"cells": len(sizes), "nprobe": nprobe}
     return approx, idx, root, settings
 

@@ -61,11 +61,30 @@ def test_exact_search_matches_brute_force(spark):
         assert _got(got) == _brute(V, Q, rows, 5, metric)
 
 
-def test_blocked_questions_equal_one_block(spark):
+@pytest.mark.parametrize("group", [None, "id"])
+def test_any_blocks_give_the_same_rows(spark, group):
     idx, qs, V, Q, rows = _data(spark)
     got = search.nearest(spark, idx, qs, k=5, dim=16, key_cols=["id", "chunk_exploded"],
-                         vec="embeddings", max_broadcast_bytes=16 * 8 * 4)
-    assert _got(got) == _brute(V, Q, rows, 5)
+                         vec="embeddings", group_col=group, block_questions=4, part_rows=20)
+    assert _got(got) == _brute(V, Q, rows, 5, by_note=group is not None)
+
+
+def test_memory_of_a_task_does_not_grow_with_the_questions(spark):
+    idx, qs, *_ = _data(spark, n_q=3)
+    many = spark.range(100_000).select(F.col("id").alias("query_id"),
+                                       F.array(*[F.lit(1.0)] * 16).cast("array<float>").alias("query_vector"))
+    rows = idx.select(F.struct("id").alias("k"), "embeddings")
+    _, asked, pairs = search._block_pairs(rows, many, 100_000, [3], None, None, search.BLOCK_QUESTIONS)
+    sizes = [r["count"] for r in asked.groupBy("_pair").count().collect()]
+    assert len(sizes) == pairs == 21 and max(sizes) < 1.1 * search.BLOCK_QUESTIONS
+
+
+def test_text_ids_with_odd_characters_keep_their_hits(spark):
+    idx, *_ = _data(spark, n_q=1)
+    ids = ["a\0", "a", "é", ""]
+    qs = spark.createDataFrame([(i, [0.5] * 16) for i in ids], "query_id string, query_vector array<float>")
+    got = search.nearest(spark, idx, qs, k=2, dim=16, key_cols=["id", "chunk_exploded"], vec="embeddings")
+    assert sorted(r.query_id for r in got.collect()) == sorted(ids * 2)
 
 
 def test_nearest_distinct_notes(spark):
@@ -93,12 +112,12 @@ def test_ivf_cells_and_full_probe(spark, tmp_path):
         assert (assign == c).sum() == sizes[c]
     stored = ivf.store_by_cell(idx, "embeddings", C, spark, str(tmp_path / "cells"))
     full = search.nearest(spark, stored, qs, k=5, dim=16, key_cols=["id", "chunk_exploded"],
-                          vec="embeddings", cell_col="cell",
-                          probe_fn=ivf.probe_function(C, sizes, len(C), 5))
+                          vec="embeddings", cell_col="cell", cell_sizes=sizes.tolist(),
+                          probes=ivf.nearest_cells("query_vector", C, sizes, len(C), 5, spark))
     assert _got(full) == _brute(V, Q, rows, 5)
     few = search.nearest(spark, stored, qs, k=5, dim=16, key_cols=["id", "chunk_exploded"],
-                         vec="embeddings", cell_col="cell",
-                         probe_fn=ivf.probe_function(C, sizes, 2, 5))
+                         vec="embeddings", cell_col="cell", cell_sizes=sizes.tolist(),
+                         probes=ivf.nearest_cells("query_vector", C, sizes, 2, 5, spark))
     exact = {(q, i, c) for q, _, i, c, _ in _brute(V, Q, rows, 5)}
     approx = {(q, i, c) for q, _, i, c, _ in _got(few)}
     assert len(exact & approx) / len(exact) >= 0.9
@@ -119,17 +138,6 @@ def test_ivf_keeps_every_cell_when_rows_repeat(spark):
     assert few.count() == 12
 
 
-def test_indexed_search_reads_only_probed_cells(spark, tmp_path):
-    idx, qs, V, Q, rows = _data(spark)
-    C, sizes = ivf.centroid_matrix(ivf.train_centroids(spark, idx, "embeddings", cells=12))
-    stored = ivf.store_by_cell(idx, "embeddings", C, spark, str(tmp_path / "cells"))
-    got = search.nearest(spark, stored, qs.limit(1), k=1, dim=16, key_cols=["id", "chunk_exploded"],
-                         vec="embeddings", cell_col="cell", probe_fn=ivf.probe_function(C, sizes, 1, 1))
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(cell" in plan or "PartitionFilters: [(cell" in plan \
-        or "PartitionFilters: [cell" in plan
-
-
 def test_many_copies_of_one_vector_give_key_ordered_ties(spark):
     # A third of the rows share one vector: ties are ranked by key.
     idx, qs, V, Q, rows = _data(spark, n_rows=240)
