@@ -1,30 +1,23 @@
-"""Vector index tables: validation, build, versioned storage and sync.
-
-An index is an ordinary Parquet table with a unique key, a vector column of
-fixed dimension and payload columns, stored as numbered versions under one
-folder. A writer puts each new version in a fresh sub-folder; readers take
-the newest version that has Spark's ``_SUCCESS`` marker, so a half-written
-version is never read and the switch to a new version is atomic. Settings
-(key, vector column, dimension, embedder id) are written beside each
-version as a one-row table.
-
-Upkeep never re-embeds a chunk text the index already holds a vector for
-under the same embedder; only a different embedder forces a full rebuild.
-A sync shuffles keys and row signatures, not vectors: unchanged rows are
-carried over by scanning the old version. Storage cost follows the index
-size (each version is a full rewrite); only one writer per index folder
-is safe.
+"""Vector index tables: validation, build, storage and sync.
+
+An index is a keyed table with a vector column of fixed dimension and payload
+columns, stored as a ``SegmentedTable`` with its settings (key, vector column,
+dimension, embedder id). An index built from texts also stores the chunks that
+embed to null; readers of the index do not see them, its quarantine lists them.
+
+Upkeep never re-embeds a chunk text the index already holds a vector for under
+the same embedder; only a different embedder forces a full rebuild. A sync
+compares keys and row signatures, not vectors, and writes only what changed.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.operators.embedding import embed_distinct
-from ragloom.session import list_dir, materialize, path_exists
+from ragloom.operators.segments import SegmentedTable
+from ragloom.session import materialize, path_exists
 
 NULL_VECTOR = "null_vector"
 WRONG_DIMENSION = "wrong_dimension"
@@ -67,63 +60,36 @@ def validation_report(df: DataFrame, key_cols: list[str], vec: str, dim: int) ->
             .select(*key_cols, "reason"))
 
 
-class IndexStore:
-    """Numbered versions of one index under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _versions(self) -> list[int]:
-        out = []
-        for name in list_dir(self.spark, self.root):
-            if name.startswith("v") and name[1:].isdigit() and \
-                    path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[1:]))
-        return sorted(out)
-
-    def latest_version(self) -> int | None:
-        v = self._versions()
-        return v[-1] if v else None
-
-    def exists(self) -> bool:
-        return self.latest_version() is not None
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
+class IndexStore(SegmentedTable):
+    """The versions of one index under ``root``."""
 
     def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest_version() if version is None else version
-        if v is None:
-            raise FileNotFoundError(f"no index version under {self.root}")
-        return self.spark.read.parquet(self.path(v))
+        """The index rows: those with a vector, without columns kept for upkeep."""
+        rows, settings = super().read(version), self.settings(version)
+        if "columns" not in settings:
+            return rows
+        return rows.where(F.col(settings["vector"]).isNotNull()).select(*settings["columns"])
 
-    def settings(self, version: int | None = None) -> dict:
-        v = self.latest_version() if version is None else version
-        if v is None:
-            return {}
-        p = f"{self.root}/settings/v{v:06d}"
-        if not path_exists(self.spark, p):
-            return {}
-        return json.loads(self.spark.read.text(p).first()[0])
+    def everything(self) -> DataFrame:
+        """All stored chunks, those without a vector included."""
+        return super().read()
 
     def write(self, rows: DataFrame, settings: dict,
               quarantine: DataFrame | None = None) -> int:
-        """Write a new version (and its settings and quarantine); return it.
-
-        Leftovers of an earlier attempt at the same version number (one
-        that never got its _SUCCESS marker) are replaced.
-        """
+        """Replace the index by ``rows``; return the new version's number."""
         v = (self.latest_version() or 0) + 1
         if quarantine is not None:
             quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/v{v:06d}")
-        self.spark.createDataFrame([(json.dumps(settings, sort_keys=True),)], "value string") \
-            .coalesce(1).write.mode("overwrite").text(f"{self.root}/settings/v{v:06d}")
-        # The data folder is written last: its _SUCCESS marker publishes it.
-        rows.write.mode("overwrite").parquet(self.path(v))
-        return v
+        self.key = settings.get("key")
+        return self.replace(rows, settings)
 
     def quarantine(self, version: int | None = None) -> DataFrame | None:
+        """Rows that were kept out of the index, with the reason."""
+        settings = self.settings(version)
+        if "columns" in settings:
+            rows = super().read(version)
+            return rows.where(F.col(settings["vector"]).isNull()).drop(settings["vector"]) \
+                .withColumn("reason", F.lit(NULL_VECTOR))
         v = self.latest_version() if version is None else version
         p = f"{self.root}/quarantine/v{v:06d}"
         return self.spark.read.parquet(p) if path_exists(self.spark, p) else None
@@ -168,116 +134,74 @@ def row_signature(cols: list[str]):
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
-def sync_index(spark: SparkSession, store: "IndexStore", chunks: DataFrame, embedder,
-               index_cols: list[str], key: list[str], quarantine_cols: list[str],
-               text_col: str = "chunk_exploded", vec: str = "vector") -> DataFrame:
+def within_scope(rows: DataFrame, scope: DataFrame | None) -> DataFrame:
+    """The rows that match a row of ``scope`` in its columns; all without one."""
+    return rows if scope is None else rows.join(scope, scope.columns, "left_semi")
+
+
+def sync_index(spark: SparkSession, store: IndexStore, chunks: DataFrame, embedder,
+               index_cols: list[str], key: list[str], extra_cols: list[str] | None = None,
+               text_col: str = "chunk_exploded", vec: str = "vector",
+               scope: DataFrame | None = None) -> DataFrame:
     """Create or sync the index in ``store`` from a chunk table.
 
-    The new version equals a fresh build from ``chunks``: one row per chunk
-    whose vector is not null; chunks whose text embeds to null go to the
-    version's quarantine (with their text). Returns the new version's rows.
-
-    A sync against an index of the same embedder moves no vectors through
-    a shuffle while the changed keys are few enough to broadcast. Only keys and row signatures are compared: old rows whose
-    key and signature still occur are carried over by scanning the old
-    version and dropping the removed or changed keys. Only new or changed chunks are computed; their vectors
-    are reused by text from the old version, or from its quarantine for
-    texts known to embed to null, and the rest are embedded, each distinct
-    text once. A different embedder, or no index yet, computes every chunk.
+    The index then equals a fresh build from ``chunks``: one row per chunk
+    whose vector is not null; chunks whose text embeds to null are in the
+    quarantine, with ``extra_cols``. Returns the index rows.
+
+    One join of keys and row signatures finds new, changed and vanished chunks.
+    Only these are written, and only texts without a stored vector are embedded,
+    each once; without a difference nothing is written. A different embedder, or
+    no index yet, computes every chunk. With ``scope`` (owners of chunks, such as
+    note ids), ``chunks`` has only their chunks, and all others stay as they are.
     """
-    payload = [c for c in index_cols if c not in (vec, "embedder_id")]
-    q_cols = list(dict.fromkeys(quarantine_cols + [text_col]))
-    needed = list(dict.fromkeys([c for c in payload + q_cols if c in chunks.columns]))
-    new = chunks.select(*needed)
-    last = store.latest_version()
-    version = (last or 0) + 1
-    same = last is not None and store.settings().get("embedder_id") == embedder.id
-    if same:
-        old = store.read()
-        old_q = store.quarantine()
-        if old_q is not None and text_col not in old_q.columns:
-            old_q = None
-        # One shuffle of keys and signatures finds removed or changed old
-        # rows and new or changed chunks; the difference is written once.
-        sig = "_sig"
-        old_sig = old.select(*key, row_signature(payload).alias(sig), F.lit(True).alias("_o"))
-        new_sig = new.select(*key, row_signature(payload).alias(sig), F.lit(True).alias("_n"))
-        delta = f"{store.root}/delta/v{version:06d}"
-        (old_sig.join(new_sig, [*key, sig], "full_outer")
-                .where(F.col("_o").isNull() | F.col("_n").isNull())
-                .select(*key, F.col("_n").isNull().alias("gone"))
-                .write.mode("overwrite").parquet(delta))
-        diff = spark.read.parquet(delta)
-        gone = diff.where(F.col("gone")).select(*key)
-        kept = old.join(gone, key, "left_anti").select(*index_cols)
+    stored = list(dict.fromkeys([c for c in index_cols if c not in (vec, "embedder_id")] + (extra_cols or [])))
+    new = chunks.select(*stored)
+    if store.settings().get("embedder_id") != embedder.id:
+        store.write(_embed_rows(new, None, embedder, text_col, vec),
+                    {"key": key, "vector": vec, "dim": embedder.dim, "embedder_id": embedder.id,
+                     "text_column": text_col, "columns": index_cols})
+        return store.read()
+    everything = store.everything()
+    signed = lambda rows, side: rows.select(*key, row_signature(stored).alias("_sig"), F.lit(True).alias(side))
+    diff = signed(within_scope(everything, scope), "_old").join(signed(new, "_new"), [*key, "_sig"], "full_outer") \
+        .where(F.col("_old").isNull() | F.col("_new").isNull()).select(*key, F.col("_new").isNull().alias("gone"))
+    diff = materialize(diff, spark, "index-diff")
+    if not diff.isEmpty():
         fresh = new.join(diff.where(~F.col("gone")).select(*key), key, "left_semi")
-    else:
-        old, old_q, kept, fresh = None, None, None, new
-    staged = f"{store.root}/embedded/v{version:06d}"
-    # Only the computed rows are written here, so model calls run once.
-    _embed_rows(fresh, old, old_q, embedder, text_col, vec) \
-        .write.mode("overwrite").parquet(staged)
-    computed = spark.read.parquet(staged)
-    rows = computed.where(F.col(vec).isNotNull()).select(*index_cols)
-    if kept is not None:
-        rows = kept.unionByName(rows)
-    bad = computed.where(F.col(vec).isNull()).select(*q_cols) \
-                  .withColumn("reason", F.lit(NULL_VECTOR))
-    v = store.write(rows, {"key": key, "vector": vec, "dim": embedder.dim,
-                           "embedder_id": embedder.id, "text_column": text_col},
-                    quarantine=bad)
-    return store.read(v)
-
-
-def _embed_rows(fresh: DataFrame, old: DataFrame | None, old_q: DataFrame | None,
-                embedder, text_col: str, vec: str) -> DataFrame:
+        store.update(_embed_rows(fresh, everything, embedder, text_col, vec), gone=diff.where("gone"))
+    return store.read()
+
+
+def _embed_rows(fresh: DataFrame, stored: DataFrame | None, embedder, text_col: str, vec: str) -> DataFrame:
     """``fresh`` chunk rows with ``vec`` and ``embedder_id``.
 
-    Texts the old version holds a vector for, or its quarantine lists as
-    embedding to null, are not sent to the model again. The old version is
-    filtered by the fresh texts; Spark picks the join by their size.
+    Texts that ``stored`` rows hold, with a vector or known to have none, are
+    not sent to the model again; they are found by filtering with the fresh
+    texts, and Spark picks the join by their size.
     """
-    texts = fresh.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    known = None
-    if old is not None:
-        known = (old.select(text_col, vec).join(texts, text_col, "left_semi")
-                    .dropDuplicates([text_col]))
-        if old_q is not None:
-            nulls = (old_q.select(text_col).join(texts, text_col, "left_semi")
-                          .join(known.select(text_col), text_col, "left_anti").distinct()
-                          .withColumn(vec, F.lit(None).cast(known.schema[vec].dataType)))
-            known = known.unionByName(nulls)
-    if known is None:
-        vectors = embed_distinct(texts, text_col, embedder, out_col=vec)
+    if stored is None:
+        rows = embed_distinct(fresh, text_col, embedder, out_col=vec)
     else:
+        texts = fresh.select(text_col).where(F.col(text_col).isNotNull()).distinct()
+        known = stored.select(text_col, vec).join(texts, text_col, "left_semi").dropDuplicates([text_col])
         missing = texts.join(known.select(text_col), text_col, "left_anti")
-        vectors = known.unionByName(embed_distinct(missing, text_col, embedder, out_col=vec)
-                                    .select(text_col, vec))
-    return fresh.join(vectors, text_col, "left").withColumn("embedder_id",
-                                                           F.lit(embedder.id))
+        vectors = known.unionByName(embed_distinct(missing, text_col, embedder, out_col=vec))
+        rows = fresh.join(vectors, text_col, "left")
+    return rows.withColumn("embedder_id", F.lit(embedder.id))
 
 
-def upsert_delete(index: DataFrame, key_cols: list[str], upserts: DataFrame | None = None,
-                  deletes: DataFrame | None = None, vec: str | None = None,
-                  dim: int | None = None):
-    """Apply upserts, then deletes, to an index with no source table.
+def upsert_delete(store: IndexStore, upserts: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Apply upserts, then deletes, to a stored index that has no source table.
 
-    Upserts of the wrong dimension (or with a null vector) are rejected and
-    returned separately; an upsert replaces the row with its key or adds
-    it; deleting an absent key is ignored. Returns (index, rejected).
-    Re-applying the same request gives the same index.
+    An upsert replaces the row with its key or adds it; deleting an absent key
+    is ignored. Upserts with a null, zero or wrongly sized vector are not applied
+    but returned, with the reason. Only the request's rows are written, and
+    applying the same request again gives the same index.
     """
-    out = index
-    rejected = None
-    if upserts is not None:
-        ups = upserts.select(*index.columns)
-        if vec is not None and dim is not None:
-            reason = rejection_reason(vec, dim)
-            checked = ups.withColumn("reason", reason)
-            rejected = checked.where(F.col("reason").isNotNull())
-            ups = checked.where(F.col("reason").isNull()).drop("reason")
-        ups = ups.dropDuplicates(key_cols)
-        out = out.join(ups.select(*key_cols), key_cols, "left_anti").unionByName(ups)
-    if deletes is not None:
-        out = out.join(deletes.select(*key_cols).distinct(), key_cols, "left_anti")
-    return out.select(*index.columns), rejected
+    settings = store.settings()
+    key = settings["key"]
+    checked = upserts.withColumn("reason", rejection_reason(settings["vector"], settings["dim"]))
+    valid = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(key)
+    store.update(valid.join(deletes, key, "left_anti").select(*upserts.columns), gone=deletes)
+    return checked.where(F.col("reason").isNotNull())

@@ -2,11 +2,10 @@
 
 One repeatable job. The first run over an index folder builds the index;
 later runs sync it: chunk texts the index already holds a vector for (under
-the same embedder) are not embedded again, so a rerun on unchanged notes
-calls the model for nothing and writes an identical version.
+the same embedder) are not embedded again, and only changed notes are written.
 
 Index rows: id, chunk_no, chunk_exploded, resolution_notes, embedder_id,
-vector. Chunks whose vector is null go to the version's quarantine.
+vector. Chunks whose vector is null go to the quarantine.
 """
 
 from __future__ import annotations
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ragloom.operators.changes import notes_latest
 from ragloom.operators.chunking import chunk_id, explode_chunks
-from ragloom.operators.index import IndexStore, sync_index
-from ragloom.session import path_exists
+from ragloom.operators.index import IndexStore, sync_index, within_scope
+from ragloom.operators.segments import SegmentedTable
+from ragloom.session import materialize, path_exists
 from ragloom.sources.tables import evolve_to
 
 INDEX_COLS = ["id", "chunk_no", "chunk_exploded", "resolution_notes",
@@ -68,65 +68,51 @@ def _note_signature():
     return F.sha2(F.to_json(F.struct("investigation_notes", "resolution_notes")), 256)
 
 
-def rechunk_changed(spark: SparkSession, notes: DataFrame, previous: DataFrame,
-                    delta_path: str) -> DataFrame:
-    """Chunk rows for ``notes``, chunking again only notes that changed.
+def update_chunk_table(spark: SparkSession, table: SegmentedTable, notes: DataFrame,
+                       scope: DataFrame | None = None) -> DataFrame:
+    """Bring a stored chunk table level with ``notes``, chunking only notes
+    that changed, and return the chunks in ``scope`` (note ids; by default all).
 
-    ``previous`` is the chunk table of an earlier version. Notes whose id
-    and texts it already holds keep their chunk rows; the ids of new,
-    changed or removed notes are found by one join of (id, signature)
-    pairs, written to ``delta_path``, and used (broadcast when bounded) to
-    pick the notes to chunk and the old rows to drop. The result equals
-    chunking every note.
+    One join of (id, signature) pairs finds new, changed and removed notes.
+    With ``scope``, ``notes`` holds only those notes, and all other chunks stay.
     """
-    old_sig = previous.where(F.col("chunk_no") == 0).select(
-        "id", _note_signature().alias("_sig"), F.lit(True).alias("_o"))
-    new_sig = notes.select("id", _note_signature().alias("_sig"), F.lit(True).alias("_n"))
-    (old_sig.join(new_sig, ["id", "_sig"], "full_outer")
-            .where(F.col("_o").isNull() | F.col("_n").isNull())
-            .select("id").distinct().write.mode("overwrite").parquet(delta_path))
-    ids = spark.read.parquet(delta_path)
-    kept = previous.join(ids, "id", "left_anti").select(*CHUNK_COLS)
-    return kept.unionByName(note_chunks(notes.join(ids, "id", "left_semi")))
+    if not table.exists():
+        table.replace(note_chunks(notes), {})
+        return table.read()
+    old = within_scope(table.read(), scope)
+    old_sig = old.where(F.col("chunk_no") == 0).select("id", _note_signature().alias("_sig"), F.lit(True).alias("_o"))
+    new_sig = notes.where(F.col("investigation_notes").isNotNull()) \
+        .select("id", _note_signature().alias("_sig"), F.lit(True).alias("_n"))
+    changed = old_sig.join(new_sig, ["id", "_sig"], "full_outer") \
+        .where(F.col("_o").isNull() | F.col("_n").isNull()).select("id").distinct()
+    changed = materialize(changed, spark, "changed-notes")
+    if not changed.isEmpty():
+        table.update(note_chunks(notes.join(changed, "id", "left_semi")), gone=old.join(changed, "id", "left_semi"))
+    return within_scope(table.read(), scope)
 
 
 def sync_notes_index(spark: SparkSession, store: IndexStore, notes: DataFrame,
-                     embedder) -> DataFrame:
+                     embedder, scope: DataFrame | None = None) -> DataFrame:
     """Create or sync the notes index in ``store`` from ``notes`` (one row
-    per id with investigation_notes and resolution_notes). Returns the new
-    version's rows. An empty source gives an empty index.
+    per id with investigation_notes and resolution_notes). Returns the index
+    rows. An empty source gives an empty index.
 
-    The version's chunk table is written first, so the chunker runs once
-    although the sync reads the chunks twice (texts to embed, and rows).
-    When the previous version's chunk table exists, only notes that
-    changed since are chunked again.
+    The chunk table lies beside the index, and both are updated by what
+    changed. With ``scope``, a table of note ids, ``notes`` holds only the notes
+    among them that still exist, and all other notes stay as they are.
     """
-    last = store.latest_version()
-    version = (last or 0) + 1
-    previous = None if last is None else f"{store.root}/chunks/v{last:06d}"
-    if previous is not None and path_exists(spark, f"{previous}/_SUCCESS"):
-        chunks = rechunk_changed(spark, notes, spark.read.parquet(previous),
-                                 f"{store.root}/chunk-delta/v{version:06d}")
-    else:
-        chunks = note_chunks(notes)
-    chunks = write_chunk_table(spark, chunks, f"{store.root}/chunks/v{version:06d}")
-    return sync_index(spark, store, chunks, embedder, INDEX_COLS,
-                      key=["id", "chunk_no"],
-                      quarantine_cols=["chunk_id", "id", "chunk_no", "chunk_exploded"])
+    table = SegmentedTable(spark, f"{store.root}/chunks", ["id", "chunk_no"])
+    chunks = update_chunk_table(spark, table, notes, scope)
+    if store.settings().get("embedder_id") != embedder.id:
+        chunks, scope = table.read(), None
+    return sync_index(spark, store, chunks, embedder, INDEX_COLS, key=["id", "chunk_no"],
+                      extra_cols=["chunk_id"], scope=scope)
 
 
 def refresh_notes_index(spark: SparkSession, raw_notes: DataFrame, embedder,
                         root: str) -> DataFrame:
-    """The whole job over a notes export; all state lives under ``root``.
-
-    Writes the chunk table (``root/chunks``), then creates or syncs the
-    index (``root/index``): vectors are reused from the previous version
-    where the chunk text is unchanged, and chunks without a vector go to
-    the version's quarantine.
-    """
-    store = IndexStore(spark, f"{root}/index")
-    current = notes_latest(raw_notes).select("id", "investigation_notes",
-                                             "resolution_notes")
-    chunks = write_chunk_table(spark, note_chunks(current), f"{root}/chunks")
-    return sync_index(spark, store, chunks, embedder, INDEX_COLS, key=["id", "chunk_no"],
-                      quarantine_cols=["chunk_id", "id", "chunk_no", "chunk_exploded"])
+    """The whole job over a notes export: current notes, their chunk table and
+    the index, all under ``root/index``. A rerun on unchanged notes embeds and
+    writes nothing."""
+    current = notes_latest(raw_notes).select("id", "investigation_notes", "resolution_notes")
+    return sync_notes_index(spark, IndexStore(spark, f"{root}/index"), current, embedder)

@@ -54,5 +54,4 @@ def refresh_pdf_index(spark: SparkSession, listing: DataFrame, embedder, root: s
     """Create or bring level the PDF chunk index under ``root``."""
     chunks, _ = write_pdf_chunks(spark, listing, root, scheme)
     store = IndexStore(spark, f"{root}/index")
-    return sync_index(spark, store, chunks, embedder, INDEX_COLS, key=["file_path", "chunk_no"],
-                      quarantine_cols=["chunk_id", "file_path", "chunk_no"])
+    return sync_index(spark, store, chunks, embedder, INDEX_COLS, key=["file_path", "chunk_no"])

@@ -124,6 +124,35 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file that appears under its name only when complete."""
+    fs, p = _fs(spark, path)
+    part = _fs(spark, f"{path}.{uuid.uuid4().hex[:12]}.part")[1]
+    out = fs.create(part)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    if not fs.rename(part, p):
+        raise FileExistsError(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     """Rows dealt round-robin over at least the cluster's parallelism.
 

@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from ragloom.operators.changes import compact_changes
 from ragloom.operators.index import IndexStore
+from ragloom.operators.segments import SegmentedTable
 from ragloom.plans.notes import sync_notes_index
-from ragloom.session import is_dir, list_dir, new_work_dir
+from ragloom.session import is_dir, list_dir, materialize, new_work_dir
 from ragloom.sources.tables import (CORRUPT_COL, CSV_OPTIONS, NOTES_SCHEMA, read_table,
                                     with_corrupt_column)
 
@@ -127,9 +128,6 @@ def answer_request_stream(spark: SparkSession, requests: DataFrame, score_fn,
 
 # ---------------------------------------------------------- index sync
 
-STATE_COLS = ["id", "investigation_notes", "resolution_notes", "last_seq", "deleted"]
-
-
 def initial_state(notes: DataFrame) -> DataFrame:
     """Source state of current notes, before any change was applied."""
     return notes.select("id", "investigation_notes", "resolution_notes",
@@ -137,27 +135,23 @@ def initial_state(notes: DataFrame) -> DataFrame:
                         F.lit(False).alias("deleted"))
 
 
-def apply_to_state(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a batch of changes to the source state.
+def changed_state(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new state rows of the notes that a batch of changes names.
 
     Per id the change with the highest sequence number wins, and only if
     it is newer than the last one applied, so replayed or late copies of
     old changes have no effect. Deleted ids stay as tombstones.
 
-    Only the batch's ids are joined: their state rows are found by
-    filtering the state with the id set, which Spark broadcasts while it is
-    small, and all other rows are carried over.
+    The state is filtered by the batch's ids, which Spark broadcasts while
+    they are few; no other rows are touched.
     """
     c = compact_changes(changes.select("id", "change_seq", "change_type",
                                        "investigation_notes", "resolution_notes"))
     c = c.select("id", *[F.col(x).alias(f"c_{x}") for x in c.columns if x != "id"])
-    ids = c.select("id")
-    untouched = state.join(ids, "id", "left_anti").select(*STATE_COLS)
-    j = state.join(ids, "id", "left_semi").join(c, "id", "full_outer")
-    newer = F.col("c_change_seq").isNotNull() & (
-        F.col("last_seq").isNull() | (F.col("c_change_seq") > F.col("last_seq")))
+    j = state.join(c.select("id"), "id", "left_semi").join(c, "id", "full_outer")
+    newer = F.col("last_seq").isNull() | (F.col("c_change_seq") > F.col("last_seq"))
     dele = F.col("c_change_type") == "delete"
-    touched = j.select(
+    return j.select(
         "id",
         F.when(newer, F.when(dele, F.lit(None)).otherwise(F.col("c_investigation_notes")))
          .otherwise(F.col("investigation_notes")).alias("investigation_notes"),
@@ -165,7 +159,6 @@ def apply_to_state(state: DataFrame, changes: DataFrame) -> DataFrame:
          .otherwise(F.col("resolution_notes")).alias("resolution_notes"),
         F.when(newer, F.col("c_change_seq")).otherwise(F.col("last_seq")).alias("last_seq"),
         F.when(newer, dele).otherwise(F.col("deleted")).alias("deleted"))
-    return untouched.unionByName(touched)
 
 
 def sync_index_from_changes(spark: SparkSession, changes: DataFrame, root: str,
@@ -173,27 +166,26 @@ def sync_index_from_changes(spark: SparkSession, changes: DataFrame, root: str,
                             initial_notes: DataFrame | None = None) -> DataFrame:
     """Keep the notes index under ``root`` level with a change-feed stream.
 
-    State lives beside the index: ``root/source`` holds versions of the
-    source (with the last applied sequence number per id and tombstones),
-    ``root/index`` the index versions. With ``initial_notes`` and no state
-    yet, the source and index are first built from those notes. Each batch
-    writes a new source version, then syncs the index from it, embedding
-    only chunk texts the index lacks.
+    State lies beside the index: ``root/source`` has every note with its last
+    applied sequence number (deleted ones as tombstones). With
+    ``initial_notes`` and no state yet, source and index are first built from
+    those notes. A batch reads and writes only the notes it names, in source,
+    chunk table and index; a batch repeated after a stop finds them level.
     """
-    source = IndexStore(spark, f"{root}/source")
+    source = SegmentedTable(spark, f"{root}/source", ["id"])
     store = IndexStore(spark, f"{root}/index")
     if not source.exists():
         if initial_notes is None:
             raise ValueError("no source state yet: pass initial_notes")
-        source.write(initial_state(initial_notes), {"batch": -1})
+        source.replace(initial_state(initial_notes), {})
     if not store.exists():
         sync_notes_index(spark, store, source.read().where(~F.col("deleted")), embedder)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        state = apply_to_state(source.read(), batch)
-        source.write(state.select(*STATE_COLS), {"batch": batch_id})
-        notes = source.read().where(~F.col("deleted"))
-        sync_notes_index(spark, store, notes, embedder)
+        source.update(changed_state(source.read(), batch))
+        ids = materialize(batch.select("id").distinct(), spark, "batch-ids")
+        notes = source.read().where(~F.col("deleted")).join(ids, "id", "left_semi")
+        sync_notes_index(spark, store, notes, embedder, scope=ids)
 
     run_available(changes, process, checkpoint)
     return store.read()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import os
+import random
 
 from ragloom.functions.embedders import HashingEmbedder
 from ragloom.operators import index
-from ragloom.plans.notes import sync_notes_index
+from ragloom.operators.segments import SegmentedTable
+from ragloom.plans.notes import note_chunks, sync_notes_index, update_chunk_table
 
 
 class CountingEmbedder(HashingEmbedder):
@@ -77,7 +79,7 @@ def test_validation_reasons(spark):
     assert [tuple(r)[:2] for r in good_rows.collect()] == [(1, "a")]
 
 
-def test_direct_upsert_is_idempotent(spark):
+def test_direct_upsert_is_idempotent(spark, tmp_path):
     schema = "id long, chunk_exploded string, note string, embeddings array<float>"
     idx = spark.createDataFrame([(1, "a", "x", [1.0, 0.0]), (2, "b", "y", [0.0, 1.0]),
                                  (3, "c", "z", [1.0, 1.0])], schema)
@@ -85,32 +87,63 @@ def test_direct_upsert_is_idempotent(spark):
                                  (9, "z", "bad", [1.0])], schema)
     dels = spark.createDataFrame([(3, "c"), (8, "gone")], "id long, chunk_exploded string")
     key = ["id", "chunk_exploded"]
-    out, rejected = index.upsert_delete(idx, key, ups, dels, "embeddings", 2)
+    store = index.IndexStore(spark, str(tmp_path / "index"))
+    store.write(idx, {"key": key, "vector": "embeddings", "dim": 2})
     want = [(1, "a", "x", [1.0, 0.0]), (2, "b", "new", [0.5, 0.5]), (4, "d", "added", [2.0, 0.0])]
-    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(w) for w in want)
-    assert [r.id for r in rejected.collect()] == [9]
-    twice, _ = index.upsert_delete(out, key, ups, dels, "embeddings", 2)
-    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, out.collect()))
-    assert out.where(F.col("id") == 3).count() == 0
+    for _ in range(2):
+        rejected = index.upsert_delete(store, ups, dels)
+        assert sorted(tuple(r) for r in store.read().collect()) == sorted(want)
+        assert [r.id for r in rejected.collect()] == [9]
+    index.upsert_delete(store, ups, ups.select(*key))
+    assert [r.id for r in store.read().collect()] == [1]  # deletes come last
 
 
-def test_rechunk_changed_equals_chunking_everything(spark, tmp_path):
-    from ragloom.plans.notes import note_chunks, rechunk_changed
-    before = spark.createDataFrame(OLD, SCHEMA)
+def test_updated_chunk_table_equals_chunking_everything(spark, tmp_path):
     # Note 3 keeps its long text but gets a new resolution; 1 and 6 stay;
-    # 2 is edited; 5 and 7 are new; 4 has no chunks (null text), so it
-    # always counts as changed and gives none.
+    # 2 is edited; 5 and 7 are new; 4 has no chunks (null text).
     after = spark.createDataFrame(
         [(1, "pump seal leak", "replaced seal"), (2, "bearing noise at night", "greased"),
          (3, LONG, "rebuilt twice"), (4, None, "nothing"), (6, "", "empty note"),
          (5, "new fault on the valve", "closed"), (7, "pump seal leak", "same text")], SCHEMA)
-    previous = note_chunks(before)
-    previous.write.parquet(str(tmp_path / "chunks"))
-    got = rechunk_changed(spark, after, spark.read.parquet(str(tmp_path / "chunks")),
-                          str(tmp_path / "delta"))
+    table = SegmentedTable(spark, str(tmp_path / "chunks"), ["id", "chunk_no"])
+    update_chunk_table(spark, table, spark.createDataFrame(OLD, SCHEMA))
+    got = update_chunk_table(spark, table, after)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, note_chunks(after).collect()))
-    changed = {r.id for r in spark.read.parquet(str(tmp_path / "delta")).collect()}
-    assert changed == {2, 3, 4, 5, 7}
+    version = table.latest_version()
+    update_chunk_table(spark, table, after)
+    assert table.latest_version() == version
+
+
+def test_segments_read_like_a_rebuild_and_follow_the_change(spark, tmp_path):
+    rng = random.Random(8)
+    table = SegmentedTable(spark, str(tmp_path / "table"), ["id"])
+    want = {i: "old" for i in range(400)}
+    rows = lambda d: spark.createDataFrame(list(d.items()), "id long, value string")
+    table.replace(rows(want), {"note": "x"})
+    for step in range(9):
+        new = {rng.randrange(420): f"{step}" for _ in range(rng.choice([1, 1, 5]))}
+        gone = [rng.randrange(420) for _ in range(2)]
+        before = {n for n, _ in table.segments()}
+        table.update(rows(new), gone=spark.createDataFrame([(g,) for g in gone], "id long"))
+        want = {i: v for i, v in want.items() if i not in gone} | new
+        assert {r.id: r.value for r in table.read().collect()} == want
+        written = sum(n for s, n in table.segments() if s not in before)
+        assert written < 60 and len(table.segments()) <= 5
+        assert table.settings() == {"note": "x"}
+    named = {f"_segment={n}" for v in (-1, 0) for n, _ in table.segments(table.latest_version() + v)}
+    assert {n for n in os.listdir(tmp_path / "table" / "segments") if n.startswith("_segment")} == named
+    table.update(rows({i: "new" for i in range(420)}))
+    assert len(table.segments()) == 1 and table.read().where("value = 'new'").count() == 420
+
+
+def test_one_changed_note_writes_one_small_segment(spark, tmp_path):
+    notes = {i: (i, f"fault number {i}", "fixed") for i in range(200)}
+    store = index.IndexStore(spark, str(tmp_path / "index"))
+    frame = lambda: spark.createDataFrame(list(notes.values()), SCHEMA)
+    sync_notes_index(spark, store, frame(), HashingEmbedder(8))
+    notes[7] = (7, "another fault", "open")
+    sync_notes_index(spark, store, frame(), HashingEmbedder(8))
+    assert [n for _, n in store.segments()] == [200, 2]  # the new row, and a mark for the old one
 
 
 def test_text_index_embeds_each_text_once(spark):
