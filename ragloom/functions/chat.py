@@ -54,6 +54,12 @@ CHUNK_SUMMARY_TEMPLATE = (
     CONTEXT_OPEN + "\n{context}\n" + CONTEXT_CLOSE
 )
 
+HISTORY_TEMPLATE = (
+    "Between the marks are fault and repair notes of one machine, or summaries "
+    "of such notes. Summarise its faults and their fixes in at most 100 words.\n" +
+    CONTEXT_OPEN + "\n{context}\n" + CONTEXT_CLOSE
+)
+
 MAP_TEMPLATE = (
     "Answer the question below from this one maintenance note only, in 100 "
     "words or less.\nContext:\n" + CONTEXT_OPEN + "\n{context}\n" +

@@ -18,7 +18,7 @@ it probes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -97,7 +97,7 @@ def _kth(D: np.ndarray, k: int, groups: np.ndarray | None) -> np.ndarray:
 
 
 def _trim(cand: pd.DataFrame, k: int, slack: float, group_col: str | None,
-          tie_cols: list[str]) -> tuple[pd.DataFrame, pd.Series]:
+          tie_cols: list[str], round_groups: bool) -> tuple[pd.DataFrame, pd.Series]:
     """Per question, the candidates that can still reach the top k, and the
     k-th best distance where there are k.
 
@@ -107,8 +107,9 @@ def _trim(cand: pd.DataFrame, k: int, slack: float, group_col: str | None,
     not a third of the index.
     """
     if group_col is not None:
-        cand = (cand.sort_values(["_q", group_col, "distance", *tie_cols])
-                    .drop_duplicates(["_q", group_col]))
+        by = cand["distance"].round(DISTANCE_DECIMALS) if round_groups else cand["distance"]
+        cand = (cand.assign(_by=by).sort_values(["_q", group_col, "_by", *tie_cols])
+                    .drop_duplicates(["_q", group_col]).drop(columns="_by"))
         order = [group_col]
     else:
         order = tie_cols
@@ -120,18 +121,26 @@ def _trim(cand: pd.DataFrame, k: int, slack: float, group_col: str | None,
     return cand[cand["distance"] <= limit + slack], kth
 
 
+def _ball(V: np.ndarray) -> tuple[np.ndarray, float]:
+    """(centre, radius) of a ball around all rows, rounded outwards."""
+    center = V.mean(0, dtype=np.float64)
+    return center, float(np.sqrt(((V - center) ** 2).sum(1).max())) * (1 + 1e-9)
+
+
 class _BlockSearch:
     """The best index rows so far for each question of a block."""
 
     slack = 10.0 ** -DISTANCE_DECIMALS * 2
 
-    def __init__(self, Q: np.ndarray, k: int, metric: str, group_col: str | None, tie_cols: list[str]):
+    def __init__(self, Q: np.ndarray, k: int, metric: str, group_col: str | None, tie_cols: list[str],
+                 round_groups: bool = False):
         self.Q, self.k, self.metric = Q, k, metric
-        self.group_col, self.tie_cols = group_col, tie_cols
+        self.group_col, self.tie_cols, self.round_groups = group_col, tie_cols, round_groups
         self.qsq = np.einsum("ij,ij->i", Q, Q, dtype=np.float64)
         self.limit = np.full(len(Q), np.inf)
         self.found: list[pd.DataFrame] = []
-        self.pending = 0
+        self.pending = self.skipped = 0
+        self.balls = [_ball(Q[lo:lo + TILE]) for lo in range(0, len(Q), TILE)] if metric == "l2" else None
 
     def add(self, keys: pd.DataFrame, V: np.ndarray) -> None:
         """Compare a tile of index rows with all questions, a tile at a time."""
@@ -139,8 +148,15 @@ class _BlockSearch:
         if self.metric == "cosine":
             keys, V, vsq = keys[vsq > 0], V[vsq > 0], vsq[vsq > 0]
         groups = pd.factorize(keys[self.group_col])[0] if self.group_col else None
+        center, radius = _ball(V) if self.balls and len(V) else (None, 0.0)
         for lo in range(0, len(self.Q) if len(V) else 0, TILE):
             block = slice(lo, lo + TILE)
+            if self.balls:
+                near, reach = self.balls[lo // TILE]
+                gap = max(0.0, float(np.linalg.norm(near - center)) - reach - radius)
+                if gap ** 2 > self.limit[block].max() + self.slack:
+                    self.skipped += 1  # no row can be near enough to any question
+                    continue
             D, err = _approx(self.metric, self.Q[block], self.qsq[block], V, vsq)
             limit = np.minimum(_kth(D, self.k, groups), self.limit[block])
             near = limit + self.slack + 2.0 * err + 1e-9 * np.maximum(1.0, np.abs(limit))
@@ -155,7 +171,8 @@ class _BlockSearch:
 
     def best(self) -> pd.DataFrame:
         """Keep only candidates that can still win, and return them."""
-        cand, kth = _trim(pd.concat(self.found, ignore_index=True), self.k, self.slack, self.group_col, self.tie_cols)
+        cand, kth = _trim(pd.concat(self.found, ignore_index=True), self.k, self.slack, self.group_col, self.tie_cols,
+                          self.round_groups)
         self.limit[kth.index.to_numpy()] = kth.to_numpy()
         self.found, self.pending = [cand], 0
         return cand
@@ -190,7 +207,8 @@ def nearest(spark: SparkSession, index: DataFrame, questions: DataFrame, *,
             key_cols: list[str], vec: str, qid: str = "query_id",
             qvec: str = "query_vector", group_col: str | None = None,
             cell_col: str | None = None, probes: Column | None = None,
-            cell_sizes: list[int] | None = None,
+            cell_sizes: list[int] | None = None, round_groups: bool = False,
+            place: Callable[[str], Column] | None = None,
             block_questions: int = BLOCK_QUESTIONS, part_rows: int = PART_ROWS) -> DataFrame:
     """Top-k index rows per question: (query_id, rank, *key_cols, distance).
 
@@ -200,7 +218,12 @@ def nearest(spark: SparkSession, index: DataFrame, questions: DataFrame, *,
 
     With ``group_col`` (one of ``key_cols``) the result holds the k nearest
     distinct groups instead: each scored by its closest row (ties to the
-    smallest remaining key columns), ranked by (rounded distance, group).
+    smallest remaining key columns), ranked by (rounded distance, group). With
+    ``round_groups``, distances within a group also tie when rounded.
+
+    ``place`` maps a vector column to a number that near vectors share. Both
+    sides are then sorted by it inside a task, and whole tiles that cannot hold
+    a near row are skipped (squared Euclidean distance only).
 
     With ``cell_col``, an int column of the index, a question meets only the
     rows of the cells that ``probes`` lists for it; ``cell_sizes`` has the
@@ -226,8 +249,10 @@ def nearest(spark: SparkSession, index: DataFrame, questions: DataFrame, *,
     pairs = asked.select("_pair", "query_id", F.lit(None).cast(rows.schema["_key"].dataType).alias("_key"), "_v") \
         .union(rows.select("_pair", F.lit(None).cast(asked.schema["query_id"].dataType), "_key", "_v"))
     # A task sees its questions first, then the index rows.
+    if place:
+        pairs = pairs.withColumn("_place", place("_v"))
     pairs = pairs.withColumn("_row", F.col("_key").isNotNull()) \
-        .repartitionById(n_pairs, F.col("_pair")).sortWithinPartitions("_row").drop("_pair")
+        .repartitionById(n_pairs, F.col("_pair")).sortWithinPartitions("_row", *(["_place"] if place else [])).drop("_pair", "_place")
     tie_cols = [c for c in key_cols if c != group_col]
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +266,8 @@ def nearest(spark: SparkSession, index: DataFrame, questions: DataFrame, *,
                 return  # index rows that no question of this block looks for
             for lo in range(n_asked, batch.num_rows, TILE):
                 if search is None:
-                    search = _BlockSearch(np.concatenate(vectors), k, metric, group_col, tie_cols)
+                    search = _BlockSearch(np.concatenate(vectors), k, metric, group_col, tie_cols,
+                                          round_groups)
                     vectors = []
                 tile = batch.slice(lo, TILE)
                 keys = pa.Table.from_arrays(tile.column("_key").flatten(), key_cols)
@@ -259,7 +285,8 @@ def nearest(spark: SparkSession, index: DataFrame, questions: DataFrame, *,
     cand = pairs.mapInArrow(compare, schema)
     order_cols = key_cols
     if group_col is not None:
-        best = F.min(F.struct(F.col("distance"), *[F.col(c) for c in tie_cols])).alias("_b")
+        by = F.round("distance", DISTANCE_DECIMALS) if round_groups else F.col("distance")
+        best = F.min(F.struct(by.alias("by"), *tie_cols, "distance")).alias("_b")
         cand = (cand.groupBy("query_id", group_col).agg(best)
                     .select("query_id", group_col, *[F.col(f"_b.{c}").alias(c) for c in tie_cols],
                             F.col("_b.distance").alias("distance")))

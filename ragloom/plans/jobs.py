@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.functions.chat import (DOCUMENT_TEMPLATE, ISSUES_TEMPLATE, MAP_TEMPLATE,
+from ragloom.functions.chat import (DOCUMENT_TEMPLATE, HISTORY_TEMPLATE, ISSUES_TEMPLATE, MAP_TEMPLATE,
                                     QA_TEMPLATE, REDUCE_TEMPLATE, RESOLUTIONS_TEMPLATE,
                                     CHUNK_SUMMARY_TEMPLATE, ExtractiveChat)
 from ragloom.functions.embedders import HashingEmbedder
@@ -28,7 +28,7 @@ from ragloom.functions.text import strip_ws, subword_count, truncate_words, word
 from ragloom.operators import changes, chunking, embedding, generation, index, ivf, search
 from ragloom.plans import notes as notes_plan
 from ragloom.plans import pdfs as pdf_plan
-from ragloom.plans import qa, summaries
+from ragloom.plans import histories, qa, resolutions, summaries
 from ragloom.session import materialize, new_work_dir
 from ragloom.sources import pdf as pdf_src
 from ragloom.sources.tables import create_table, fresh_table_name, read_table
@@ -609,6 +609,21 @@ def summarise_chunks(spark: SparkSession, tables: str, model=None) -> DataFrame:
     return summaries.summarise_long_chunks(spark, chunks, model or default_chat(), f"{root}/summaries")
 
 
+def asset_fault_summaries(spark: SparkSession, tables: str, model=None) -> DataFrame:
+    """The fault history of every asset, summarised from all its notes."""
+    texts = histories.asset_histories(notes_dedupe_latest(spark, tables))
+    notes = texts.groupBy("asset_tag").agg(F.countDistinct("pos.id").alias("notes"))
+    found = histories.summarise_groups(spark, texts, "asset_tag", HISTORY_TEMPLATE, model or default_chat())
+    return materialize(notes.join(found, "asset_tag").select("asset_tag", "notes", "summary", "error"),
+                       spark, "asset-summaries")
+
+
+def propose_resolutions(spark: SparkSession, tables: str) -> DataFrame:
+    """For every note without a resolution, those of the five most similar notes."""
+    idx, _ = build_vector_index(spark, tables)
+    return resolutions.propose_resolutions(spark, idx, DIM, K)
+
+
 # ----------------------------------------------------------------- pdfs
 
 def file_listing(spark: SparkSession, tables: str) -> DataFrame:
