@@ -74,24 +74,33 @@ def py_strip(text: str) -> str:
     return text.strip(WHITE_SPACE)
 
 
-def subword_count(spark: SparkSession, model_file: str):
-    """A function that turns a text column into its number of subword tokens,
-    with one for the start token; null stays null.
+def subword_model(spark: SparkSession, model_file: str):
+    """A broadcast sentencepiece model and the function that opens it.
 
-    The sentencepiece model is read on the driver, so a missing or broken
-    file fails at once, and is sent to the workers.
+    The file is read on the driver, so a missing or broken one fails at once.
     """
     with open(model_file, "rb") as f:
         model = f.read()
     SentencePieceProcessor(model_proto=model)
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)
+    return spark.sparkContext.broadcast(model)
+
+
+def subword_counter(model: bytes):
+    """A function from a text to its number of subword tokens, start token included."""
+    tokenizer = SentencePieceProcessor(model_proto=model)
+    return lambda text: len(tokenizer.encode(text)) + 1
+
+
+def subword_count(spark: SparkSession, model_file: str):
+    """A function that turns a text column into its number of subword tokens,
+    with one for the start token; null stays null."""
+    shared = subword_model(spark, model_file)
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = SentencePieceProcessor(model_proto=shared.value)
+        tokens = subword_counter(shared.value)
         for texts in batches:
-            found = [None if t is None else len(tokenizer.encode(t)) + 1 for t in texts]
-            yield pd.Series(found, dtype="Int64")
+            yield pd.Series([None if t is None else tokens(t) for t in texts], dtype="Int64")
 
     return count

@@ -8,13 +8,16 @@ for them and returns at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ragloom.functions.counted_splitter import split_counted
 from ragloom.functions.splitter import pack_pages, split_text
-from ragloom.functions.text import word_count
+from ragloom.functions.text import subword_counter, subword_model, word_count
 
 CHUNK_SIZE = 500
 CHUNK_OVERLAP = 50
@@ -53,16 +56,33 @@ def note_chunks_column(text: Column | str, size: int = CHUNK_SIZE,
         split_column(F.when(n > short_tokens, t), size, overlap))
 
 
+def subword_chunks(spark: SparkSession, model_file: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
+                   short_tokens: int = SHORT_TEXT_TOKENS):
+    """A function from a text column to its chunks, as in ``note_chunks_column``
+    but with limits in the tokens of a sentencepiece model, start token included."""
+    shared = subword_model(spark, model_file)
+
+    @F.pandas_udf("array<string>")
+    def chunks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        count = subword_counter(shared.value)
+        whole = lambda t: count(t) <= short_tokens
+        for texts in batches:
+            yield texts.map(lambda t: None if t is None else [t] if whole(t) else split_counted(t, count, size, overlap))
+
+    return chunks
+
+
 def explode_chunks(df: DataFrame, text_col: str, keep: list[str],
                    chunk_col: str = "chunk_exploded", size: int = CHUNK_SIZE,
                    overlap: int = CHUNK_OVERLAP,
-                   short_tokens: int = SHORT_TEXT_TOKENS) -> DataFrame:
+                   short_tokens: int = SHORT_TEXT_TOKENS, chunker=None) -> DataFrame:
     """One row per chunk of ``text_col``, carrying the ``keep`` columns.
 
     ``chunk_no`` counts from 0 in chunk order. Null texts give no rows;
-    empty-string chunks (short empty texts) stay.
+    empty-string chunks (short empty texts) stay. ``chunker`` maps the text
+    column to an array of chunks; by default limits count words.
     """
-    chunks = note_chunks_column(text_col, size, overlap, short_tokens)
+    chunks = chunker(F.col(text_col)) if chunker else note_chunks_column(text_col, size, overlap, short_tokens)
     return (df.select(*keep, F.posexplode(chunks).alias("chunk_no", chunk_col))
               .withColumn("chunk_no", F.col("chunk_no").cast("int"))
               .where(F.col(chunk_col).isNotNull()))

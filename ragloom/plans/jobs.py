@@ -48,11 +48,15 @@ def default_chat() -> ExtractiveChat:
 
 # ---------------------------------------------------------------- text
 
-def token_count(spark: SparkSession, tables: str) -> DataFrame:
-    """Word tokens of each note's investigation and resolution text."""
+def token_count(spark: SparkSession, tables: str, count=word_count) -> DataFrame:
+    """Tokens of each note's investigation and resolution text.
+
+    ``count`` is the tokenizer: a function from a text column to its number of
+    tokens, by default words.
+    """
     n = read_table(spark, tables, "fault_notes")
-    return n.select("id", word_count("investigation_notes").alias("investigation_tokens"),
-                    word_count("resolution_notes").alias("resolution_tokens"))
+    return n.select("id", count("investigation_notes").alias("investigation_tokens"),
+                    count("resolution_notes").alias("resolution_tokens"))
 
 
 def subword_token_count(spark: SparkSession, tables: str, model_file: str | None = None) -> DataFrame:
@@ -62,10 +66,7 @@ def subword_token_count(spark: SparkSession, tables: str, model_file: str | None
     ``model_file`` is a sentencepiece model; by default piece_bpe_32k.model in
     the folder that TOKENIZER_DIR names.
     """
-    count = subword_count(spark, model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    n = read_table(spark, tables, "fault_notes")
-    return n.select("id", count("investigation_notes").alias("investigation_tokens"),
-                    count("resolution_notes").alias("resolution_tokens"))
+    return token_count(spark, tables, subword_count(spark, _model_file(model_file)))
 
 
 def strip_text(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,6 +133,22 @@ def notes_chunk_write(spark: SparkSession, tables: str) -> DataFrame:
         spark, notes_plan.note_chunks(_current_notes(spark, tables)), root)
 
 
+def _model_file(model_file: str | None) -> str:
+    return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def notes_chunk_model_tokens(spark: SparkSession, tables: str, model_file: str | None = None,
+                             path: str | None = None) -> DataFrame:
+    """Write the chunk table with limits in the embedding model's own tokens.
+
+    ``model_file`` is that of ``subword_token_count``; the table at ``path`` is
+    replaced (default: a new folder).
+    """
+    chunker = chunking.subword_chunks(spark, _model_file(model_file))
+    return notes_plan.write_chunk_table(spark, notes_plan.note_chunks(_current_notes(spark, tables), chunker),
+                                        path or new_work_dir(spark, "notes-model-chunks"))
+
+
 def chunk_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Manual pages packed into chunks of up to 250 tokens, long pages split."""
     pages = read_table(spark, tables, "manual_pages")

@@ -26,10 +26,13 @@ CHUNK_COLS = ["chunk_id", "id", "chunk_no", "chunk_exploded",
               "investigation_notes", "resolution_notes"]
 
 
-def note_chunks(notes: DataFrame) -> DataFrame:
-    """Chunk rows of current notes, keyed by a stable ``chunk_id``."""
+def note_chunks(notes: DataFrame, chunker=None) -> DataFrame:
+    """Chunk rows of current notes, keyed by a stable ``chunk_id``.
+
+    ``chunker`` is that of ``explode_chunks``.
+    """
     rows = explode_chunks(notes, "investigation_notes",
-                          keep=["id", "investigation_notes", "resolution_notes"])
+                          keep=["id", "investigation_notes", "resolution_notes"], chunker=chunker)
     return rows.withColumn("chunk_id", chunk_id("id", "chunk_no")).select(*CHUNK_COLS)
 
 
