@@ -72,6 +72,13 @@ REDUCE_TEMPLATE = (
     CONTEXT_CLOSE + "\nQuestion: {question}"
 )
 
+FACTS_TEMPLATE = (
+    "List every fault in the maintenance note between the marks. Reply with a "
+    "JSON array only, one object per fault, with the members component, fault "
+    "and cause; use null for what the note does not say.\n" +
+    CONTEXT_OPEN + "\n{context}\n" + CONTEXT_CLOSE
+)
+
 _WORD_LIMIT = re.compile(r"in (?:at most )?(\d+) words")
 
 
@@ -97,13 +104,17 @@ class ExtractiveChat:
     def load(self) -> "ExtractiveChat":
         return self
 
+    @staticmethod
+    def _block(prompt: str) -> str:
+        """The text between the marks."""
+        a = prompt.find(CONTEXT_OPEN + "\n")
+        b = prompt.rfind("\n" + CONTEXT_CLOSE)
+        return prompt[a + len(CONTEXT_OPEN) + 1:b] if 0 <= a < b else ""
+
     def _answer(self, prompt: str) -> str:
         m = _WORD_LIMIT.search(prompt)
         limit = int(m.group(1)) if m else self.default_words
-        a = prompt.find(CONTEXT_OPEN + "\n")
-        b = prompt.rfind("\n" + CONTEXT_CLOSE)
-        block = prompt[a + len(CONTEXT_OPEN) + 1:b] if 0 <= a < b else ""
-        words = block.split()
+        words = self._block(prompt).split()
         return " ".join(words[:limit]) if words else "I don't know"
 
     def complete(self, requests: list[str]) -> list[str]:
@@ -113,3 +124,14 @@ class ExtractiveChat:
             user = [m for m in msgs if m.get("role") == "user"]
             out.append(response_body(self._answer(user[-1]["content"] if user else "")))
         return out
+
+
+class SentenceFacts(ExtractiveChat):
+    """Deterministic offline stand-in for a model that lists faults: every
+    sentence of the note is a fault, without component or cause."""
+
+    id = "sentence-facts-v1"
+
+    def _answer(self, prompt: str) -> str:
+        sentences = [t.strip() for t in re.split(r"(?<=[.!?])\s+", self._block(prompt))]
+        return json.dumps([{"component": None, "fault": t, "cause": None} for t in sentences if t])

@@ -50,6 +50,12 @@ def strip_ws(text: Column | str) -> Column:
     return F.btrim(_col(text), F.lit(WHITE_SPACE))
 
 
+def plain_words(text: Column | str) -> Column:
+    """The lower-cased runs of letters, combining marks and numbers of a text,
+    in order and repeated; none for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(_col(text), F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+
+
 def truncate_words(text: Column | str, max_tokens: int) -> Column:
     """Cut text just after the end of its ``max_tokens``-th word token.
 

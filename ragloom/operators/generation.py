@@ -13,7 +13,7 @@ import re
 import time
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,8 +76,11 @@ def strict_json(body: Column) -> Column:
     """``body`` as a variant, or null unless all of it is one JSON value.
 
     The parser stops after the first value, so text behind it would pass. Such
-    text breaks the value's use as the only element of a list or object.
+    text breaks the value's use as the only element of a list or object. Of
+    names that repeat within an object, which is valid, the last counts; the
+    session's parser is set to accept them.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
     alone = F.size(F.try_variant_get(element, "$", "array<variant>")) == 1

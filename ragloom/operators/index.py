@@ -191,6 +191,19 @@ def _embed_rows(fresh: DataFrame, stored: DataFrame | None, embedder, text_col:
     return rows.withColumn("embedder_id", F.lit(embedder.id))
 
 
+def recorded_embedder(store: IndexStore, known: list):
+    """The one of the ``known`` embedders that made the stored index.
+
+    Questions must be embedded by the same model as the index; if it is not
+    among them, the search fails instead of comparing unrelated vectors.
+    """
+    wanted = store.settings().get("embedder_id")
+    for embedder in known:
+        if embedder.id == wanted:
+            return embedder
+    raise ValueError(f"the index was made by embedder {wanted!r}, not by any of {[e.id for e in known]}")
+
+
 def upsert_delete(store: IndexStore, upserts: DataFrame, deletes: DataFrame) -> DataFrame:
     """Apply upserts, then deletes, to a stored index that has no source table.
 

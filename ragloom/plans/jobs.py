@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.chat import (DOCUMENT_TEMPLATE, HISTORY_TEMPLATE, ISSUES_TEMPLATE, MAP_TEMPLATE,
                                     QA_TEMPLATE, REDUCE_TEMPLATE, RESOLUTIONS_TEMPLATE,
-                                    CHUNK_SUMMARY_TEMPLATE, ExtractiveChat)
+                                    CHUNK_SUMMARY_TEMPLATE, ExtractiveChat, SentenceFacts)
 from ragloom.functions.embedders import HashingEmbedder
-from ragloom.functions.text import strip_ws, subword_count, truncate_words, word_count
+from ragloom.functions.text import plain_words, strip_ws, subword_count, truncate_words, word_count
 from ragloom.operators import changes, chunking, embedding, generation, index, ivf, search
 from ragloom.plans import notes as notes_plan
 from ragloom.plans import pdfs as pdf_plan
-from ragloom.plans import histories, qa, resolutions, summaries
+from ragloom.plans import answers, facts, histories, qa, resolutions, summaries
 from ragloom.session import materialize, new_work_dir
 from ragloom.sources import pdf as pdf_src
 from ragloom.sources.tables import create_table, fresh_table_name, read_table
@@ -209,21 +209,22 @@ def index_from_vectors(spark: SparkSession, tables: str) -> DataFrame:
                       "embeddings")
 
 
-def build_text_index(spark: SparkSession, tables: str, embedder=None) -> DataFrame:
+def build_text_index(spark: SparkSession, tables: str, embedder=None) -> index.IndexStore:
+    """An index of the stored chunks' texts, embedded by its own model."""
     e = embedder or default_embedder()
     store = index.IndexStore(spark, new_work_dir(spark, "text-index"))
     rows, dup = index.build_from_text(read_table(spark, tables, "note_chunks"), VEC_KEY,
                                       "chunk_exploded", e,
                                       payload=["investigation_notes", "resolution_notes"])
-    v = store.write(rows, {"key": VEC_KEY, "vector": "vector", "dim": e.dim,
-                           "embedder_id": e.id, "text_column": "chunk_exploded"},
-                    quarantine=dup)
-    return store.read(v)
+    store.write(rows, {"key": VEC_KEY, "vector": "vector", "dim": e.dim,
+                       "embedder_id": e.id, "text_column": "chunk_exploded"},
+                quarantine=dup)
+    return store
 
 
 def index_from_text(spark: SparkSession, tables: str) -> DataFrame:
     """Build an index whose own model embeds the chunk texts."""
-    return build_text_index(spark, tables)
+    return build_text_index(spark, tables).read()
 
 
 def _merged_notes(spark, tables) -> DataFrame:
@@ -362,17 +363,21 @@ def retrieval_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce("questions", F.lit(0)).cast("bigint").alias("questions"))
 
 
-def _question_vectors(spark, tables, embedder) -> DataFrame:
-    q = _questions(spark, tables).select("query_id", "question")
-    return embedding.embed_distinct(q, "question", embedder, out_col="query_vector")
+def search_text_index(spark: SparkSession, store: index.IndexStore, questions: DataFrame,
+                      embedders: list) -> DataFrame:
+    """Five nearest index rows per question text (query_id, question).
+
+    Questions are embedded by the one of ``embedders`` that made the index.
+    """
+    e = index.recorded_embedder(store, embedders)
+    qv = embedding.embed_distinct(questions.select("query_id", "question"), "question", e, out_col="query_vector")
+    return search.nearest(spark, store.read(), materialize(qv, spark, "question-vectors"), k=K, dim=e.dim,
+                          key_cols=VEC_KEY, vec="vector")
 
 
 def search_by_text(spark: SparkSession, tables: str) -> DataFrame:
     """Five nearest chunks per question text, embedded by the index's model."""
-    e = default_embedder()
-    idx = build_text_index(spark, tables, e)
-    qv = materialize(_question_vectors(spark, tables, e), spark, "question-vectors")
-    return search.nearest(spark, idx, qv, k=K, dim=e.dim, key_cols=VEC_KEY, vec="vector")
+    return search_text_index(spark, build_text_index(spark, tables), _questions(spark, tables), [default_embedder()])
 
 
 def retrieve_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -482,14 +487,31 @@ def search_quality_report(spark: SparkSession, tables: str) -> DataFrame:
 
 # ------------------------------------------------------------ answering
 
+def answer_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How closely each chat model's logged answers agree with reference answers.
+
+    An answer's score is the share of words it has in common with the reference
+    (Dice coefficient over word counts); answers without words score 0.
+    """
+    judged = read_table(spark, tables, "judged_questions") \
+        .select("question_id", plain_words("reference_answer").alias("reference")).where(F.size("reference") > 0)
+    said = read_table(spark, tables, "answer_log").select("question_id", "endpoint", plain_words("answer").alias("said"))
+    times = lambda words, word: F.size(F.filter(words, lambda w: w == word))
+    common = F.aggregate(F.array_distinct("said"), F.lit(0), lambda n, w: n + F.least(
+        times(F.col("said"), w), times(F.col("reference"), w)))
+    score = 2 * common / (F.size("said") + F.size("reference"))
+    return said.join(judged, "question_id").groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("answers"), F.countDistinct("question_id").alias("questions"),
+        F.avg(score).alias("mean_score"))
+
+
 def answer_grounding_report(spark: SparkSession, tables: str) -> DataFrame:
     """The share of each logged answer's words that its context contains."""
-    pattern = F.lit(r"[\p{L}\p{M}\p{N}]+")
-    words = lambda text: F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), pattern, F.lit(0))
+    words = plain_words
     # A line break between texts keeps words from running across them.
     context = F.array_distinct(words(F.array_join("context", "\n")))
     counted = read_table(spark, tables, "answer_log") \
-        .select("answer_id", words(F.col("answer")).alias("said"), context.alias("known")) \
+        .select("answer_id", words("answer").alias("said"), context.alias("known")) \
         .select("answer_id", F.size("said").cast("long").alias("words"),
                 F.size(F.filter("said", lambda w: F.array_contains("known", w))).cast("long").alias("grounded"))
     return counted.withColumn("share", F.when(F.col("words") > 0, F.col("grounded") / F.col("words")))
@@ -529,47 +551,84 @@ def answer_from_stored_index(spark: SparkSession, questions: DataFrame, folder:
 
 def summarise_resolutions(spark: SparkSession, tables: str, model=None) -> DataFrame:
     """Similar past issues by text search; their resolutions summarised."""
-    e = default_embedder()
-    idx = build_text_index(spark, tables, e)
+    store = build_text_index(spark, tables)
     q = _questions(spark, tables)
-    qv = materialize(_question_vectors(spark, tables, e), spark, "question-vectors")
-    hits = search.nearest(spark, idx, qv, k=K, dim=e.dim, key_cols=VEC_KEY, vec="vector")
-    hits = search.with_columns(hits, idx, VEC_KEY, ["resolution_notes"])
+    hits = search_text_index(spark, store, q, [default_embedder()])
+    hits = search.with_columns(hits, store.read(), VEC_KEY, ["resolution_notes"])
     out = qa.answer(spark, q, hits, template=RESOLUTIONS_TEMPLATE,
                     model=model or default_chat(), context_col="resolution_notes",
                     sources={"source_ids": "id"})
     return materialize(_qa_output(out, ["source_ids"]), spark, "answers")
 
 
-def notes_answer_index(spark: SparkSession, tables: str, embedder) -> DataFrame:
-    return notes_plan.refresh_notes_index(spark, read_table(spark, tables, "fault_notes"),
-                                          embedder, new_work_dir(spark, "notes-refresh"))
+def notes_answer_index(spark: SparkSession, tables: str, embedder, folder: str | None = None) -> DataFrame:
+    """The notes index to answer from: the one stored in ``folder``, as it is,
+    or a new one, built there or in a new folder."""
+    folder = folder or new_work_dir(spark, "notes-refresh")
+    store = index.IndexStore(spark, f"{folder}/index")
+    if store.exists():
+        index.recorded_embedder(store, [embedder])
+        return store.read()
+    return notes_plan.refresh_notes_index(spark, read_table(spark, tables, "fault_notes"), embedder, folder)
 
 
-def answer_from_notes(spark: SparkSession, questions: DataFrame, idx: DataFrame,
-                      embedder, model, key: str = "query_id") -> DataFrame:
-    """retrieval_qa's chain for any question table (key, question)."""
+def note_hits(spark: SparkSession, questions: DataFrame, idx: DataFrame, embedder,
+              key: str = "query_id") -> DataFrame:
+    """The five nearest note chunks of each question text, with their resolutions."""
     qv = materialize(embedding.embed_distinct(questions.select(key, "question"), "question",
                                               embedder, out_col="query_vector"),
                      spark, "question-vectors")
     hits = search.nearest(spark, idx, qv, k=K, dim=embedder.dim, qid=key,
                           key_cols=["id", "chunk_exploded", "chunk_no"], vec="vector")
-    hits = search.with_columns(hits, idx, ["id", "chunk_no"], ["resolution_notes"])
+    return search.with_columns(hits, idx, ["id", "chunk_no"], ["resolution_notes"])
+
+
+def answer_from_notes(spark: SparkSession, questions: DataFrame, idx: DataFrame,
+                      embedder, model, key: str = "query_id") -> DataFrame:
+    """retrieval_qa's chain for any question table (key, question)."""
+    hits = note_hits(spark, questions, idx, embedder, key)
     if key != "query_id":
         hits = hits.withColumnRenamed("query_id", key)
     return qa.answer(spark, questions, hits, template=QA_TEMPLATE, model=model,
                      context_col="resolution_notes", sources={"source_ids": "id"}, key=key)
 
 
-def retrieval_qa(spark: SparkSession, tables: str, model=None) -> DataFrame:
-    """Answer every question from similar past notes; answers are written."""
-    e = default_embedder()
-    idx = notes_answer_index(spark, tables, e)
+def retrieval_qa(spark: SparkSession, tables: str, model=None, folder: str | None = None,
+                 embedder=None) -> DataFrame:
+    """Answer every question from similar past notes; answers are written.
+
+    With ``folder``, the notes index stored there is used as it is, and built
+    there by the first run.
+    """
+    e = embedder or default_embedder()
+    idx = notes_answer_index(spark, tables, e, folder)
     q = _questions(spark, tables).select("query_id", "question")
     out = answer_from_notes(spark, q, idx, e, model or default_chat())
     return materialize(_qa_output(out, ["source_ids"]), spark, "answers")
 
 
+def answers_refresh(spark: SparkSession, tables: str, model=None, embedder=None) -> DataFrame:
+    """Answer every question, then again after the change feed was applied to
+    the notes; only questions with another context are asked anew."""
+    e, g, root = embedder or default_embedder(), model or default_chat(), new_work_dir(spark, "kept-answers")
+    q = _questions(spark, tables).select("query_id", "question")
+    for notes in (_current_notes(spark, tables), notes_merge_changes(spark, tables)):
+        out = answers.refresh_answers(spark, q, notes, e, g, root, lambda qs, idx: note_hits(spark, qs, idx, e))
+    return out
+
+
+def fault_facts(spark: SparkSession, tables: str, model=None, folder: str | None = None) -> DataFrame:
+    """Every note chunk as records of component, fault and cause.
+
+    Valid replies of earlier runs in ``folder`` are used again.
+    """
+    folder = folder or new_work_dir(spark, "fault-facts")
+    chunks = notes_plan.write_chunk_table(spark, notes_plan.note_chunks(_current_notes(spark, tables)),
+                                          f"{folder}/chunks")
+    return materialize(facts.extract_facts(spark, chunks, model or SentenceFacts(), f"{folder}/replies"),
+                       spark, "fault-facts")
+
+
 def document_qa(spark: SparkSession, tables: str, model=None) -> DataFrame:
     """Answer questions from the PDF manuals index in at most 200 words."""
     e = default_embedder()
@@ -628,7 +687,7 @@ def summarise_chunks(spark: SparkSession, tables: str, model=None) -> DataFrame:
 
 def asset_fault_summaries(spark: SparkSession, tables: str, model=None) -> DataFrame:
     """The fault history of every asset, summarised from all its notes."""
-    texts = histories.asset_histories(notes_dedupe_latest(spark, tables))
+    texts = materialize(histories.asset_histories(notes_dedupe_latest(spark, tables)), spark, "asset-histories")
     notes = texts.groupBy("asset_tag").agg(F.countDistinct("pos.id").alias("notes"))
     found = histories.summarise_groups(spark, texts, "asset_tag", HISTORY_TEMPLATE, model or default_chat())
     return materialize(notes.join(found, "asset_tag").select("asset_tag", "notes", "summary", "error"),

@@ -34,20 +34,17 @@ def _field(name: str):
     return lambda e: e[name]
 
 
-def answer(spark: SparkSession, questions: DataFrame, hits: DataFrame, *,
-           template: str, model, context_col: str, sources: dict[str, str],
-           key: str = "query_id", question_col: str = "question",
-           max_tokens: int | None = None, batch_size: int = 16,
-           max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
-    """(key, question, answer, *sources, error): one row per question.
+def prepare(spark: SparkSession, questions: DataFrame, hits: DataFrame, *, template: str,
+            context_col: str, sources: dict[str, str], key: str = "query_id",
+            question_col: str = "question", max_tokens: int | None = None) -> DataFrame:
+    """(key, question, *sources, request): one written row per question.
 
     ``sources`` maps output array columns to hit columns (for example
     ``{"source_ids": "id"}``); they are empty arrays for questions without
     hits. The context is the hits' ``context_col`` values in rank order,
     nulls skipped, joined by blank lines.
     """
-    cols = {"_ctx": context_col, **sources}
-    lists = hit_lists(hits, cols, key=key)
+    lists = hit_lists(hits, {"_ctx": context_col, **sources}, key=key)
     q = questions.select(key, question_col).join(lists, key, "left")
     prompt = render_template(template, {"question": F.col(question_col),
                                         "context": stuff_context("_ctx")})
@@ -55,10 +52,18 @@ def answer(spark: SparkSession, questions: DataFrame, hits: DataFrame, *,
     for name, c in sources.items():
         empty = F.array().cast(f"array<{hits.schema[c].dataType.simpleString()}>")
         src_cols.append(F.coalesce(F.col(name), empty).alias(name))
-    prepared = materialize(
-        q.select(key, question_col, *src_cols,
-                 chat_request(prompt, max_tokens).alias("request")),
-        spark, "qa-requests")
+    return materialize(q.select(key, question_col, *src_cols, chat_request(prompt, max_tokens).alias("request")),
+                       spark, "qa-requests")
+
+
+def answer(spark: SparkSession, questions: DataFrame, hits: DataFrame, *, model, sources: dict[str, str],
+           key: str = "query_id", question_col: str = "question", batch_size: int = 16,
+           max_in_flight: int = MAX_IN_FLIGHT, **options) -> DataFrame:
+    """(key, question, answer, *sources, error): one row per question.
+
+    ``sources`` and ``options`` are those of ``prepare``.
+    """
+    prepared = prepare(spark, questions, hits, sources=sources, key=key, question_col=question_col, **options)
     replies = materialize(chat_complete(prepared, model, key=key,
                                         batch_size=batch_size,
                                         max_in_flight=max_in_flight),
