@@ -160,9 +160,9 @@ def _rows(features: np.ndarray, classes: np.ndarray | int) -> np.ndarray:
 
 def _softmax(weights: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(log probability of the target, all probabilities) at each position."""
-    score = weights[rows[0]]
+    score = weights.take(rows[0], axis=0)
     for r in rows[1:]:
-        score += weights[r]
+        score += weights.take(r, axis=0)
     score -= score.max(1, keepdims=True)
     chosen = score[np.arange(len(target)), target]
     np.exp(score, out=score)
@@ -176,17 +176,22 @@ def _learn(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: n
     _, slope = _softmax(weights, rows, target)
     slope[np.arange(len(target)), target] -= 1
     flat = rows.ravel()
-    order = np.argsort(flat, kind="stable")
-    begins = np.flatnonzero(np.diff(flat[order], prepend=-1))
-    touched = flat[order][begins]
-    size = np.diff(begins, append=len(flat))
-    total = slope[order[begins] % len(target)]
-    many = size > 1  # adding up is the dearest part, and most rows are met once
-    if many.any():
-        total[many] = np.add.reduceat(slope[order[np.repeat(many, size)] % len(target)],
-                                      np.cumsum(size[many]) - size[many], axis=0)
-    squares[touched] += total ** 2
-    weights[touched] -= rate * total / np.sqrt(squares[touched] + 1)
+    order = np.argsort(flat.astype(np.uint16), kind="stable")  # numbers this short are sorted by their digits
+    new = np.diff(flat[order], prepend=-1) != 0
+    touched = flat[order[new]]
+    place = np.empty(len(flat), np.int64)
+    place[order] = np.cumsum(new) - 1
+    total = np.empty((slope.shape[1], len(touched)), np.float32)
+    for i, column in enumerate(np.ascontiguousarray(slope.T)):
+        total[i] = np.bincount(place, np.tile(column, len(rows)))
+    total = np.ascontiguousarray(total.T)
+    scale = squares.take(touched, axis=0)
+    scale += total * total
+    squares[touched] = scale
+    scale += 1
+    total /= np.sqrt(scale, out=scale)
+    total *= rate
+    weights[touched] -= total
 
 
 def _train_round(chunks: DataFrame, model: Model, turn: int) -> None:
