@@ -10,8 +10,9 @@ unseen token, so the probabilities add up to one.
 
 Counts cover every training text. The weights are trained where the texts
 lie: each task takes gradient steps over its share from common weights, and
-the changes are averaged. Texts travel as compressed chunks with their own
-short vocabulary, so only distinct words per chunk are shuffled for counts.
+the changes are averaged. Texts are read once: they travel as compressed chunks
+of places in the chunk's own short vocabulary, and only that vocabulary is
+shuffled for counts.
 """
 
 from __future__ import annotations
@@ -70,21 +71,17 @@ class Tokens:
         return hashes, groups, words.counts + 1
 
 
-def _pack(texts: list[str | None]) -> bytes:
-    table = pa.table({"text": pa.array([t or "" for t in texts], pa.large_string())})
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return zstandard.compress(sink.getvalue(), 1)
+def _pack(places: np.ndarray) -> bytes:
+    return zstandard.compress(places.astype(np.uint32).tobytes(), 1)
 
 
-def _unpack(blob: bytes) -> list[str]:
-    return pa.ipc.open_stream(zstandard.decompress(blob)).read_all()["text"].to_pylist()
+def _unpack(blob: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(blob), np.uint32)
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """Texts in compressed chunks, each with its distinct tokens and their
-    counts in training texts, for columns id, text and held_out."""
+    """Texts in compressed chunks, each with its distinct tokens, their counts in
+    training texts and their groups, for columns id, text and held_out."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
         for batch in text_blocks(batches, "text", CHUNK_BYTES):
@@ -96,16 +93,17 @@ def _chunks(docs: DataFrame) -> DataFrame:
             one = lambda values, kind: pa.array([values], pa.list_(kind))
             yield pa.RecordBatch.from_arrays([
                 pa.array([chunk], pa.int64()), one(batch.column("id").to_pylist(), batch.column("id").type),
-                one(held.to_pylist(), pa.bool_()), pa.array([_pack(texts)], pa.binary()),
+                one(held.to_pylist(), pa.bool_()), one(np.diff(tokens.first), pa.int32()),
+                pa.array([_pack(inverse)], pa.binary()),
                 one(seen.view(np.int64), pa.int64()), one(counts, pa.int32()),
-                one(tokens.groups[at], pa.int32())],
-                ["chunk", "ids", "held", "texts", "tokens", "counts", "groups"])
+                one(tokens.groups[at], pa.int8())],
+                ["chunk", "ids", "held", "sizes", "places", "tokens", "counts", "groups"])
             chunk += 1
         pa.default_memory_pool().release_unused()  # the worker lives on beside later stages
 
     return docs.mapInArrow(run, f"chunk long, ids array<{docs.schema['id'].dataType.simpleString()}>,"
-                                " held array<boolean>, texts binary, tokens array<long>,"
-                                " counts array<int>, groups array<int>")
+                                " held array<boolean>, sizes array<int>, places binary, tokens array<long>,"
+                                " counts array<int>, groups array<tinyint>")
 
 
 class Model:
@@ -141,6 +139,11 @@ class Model:
         return self.leaf[np.where(rare, groups, GROUPS + at)], rare
 
 
+def _begins(sizes: np.ndarray) -> np.ndarray:
+    """Where texts of these sizes begin when laid end to end, and the end of the last."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
 def _history(leaves: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Features of the tokens before each position, as numbers to be hashed."""
     past = np.full((3, len(leaves)), LEAVES)
@@ -202,10 +205,12 @@ def _train_round(chunks: DataFrame, model: Model, turn: int) -> None:
         model = shared.value
         weights, squares = model.weights.copy(), np.zeros_like(model.weights)
         for batch in batches:
-            for blob, held in zip(batch.column("texts").to_pylist(), batch.column("held").to_pylist()):
-                tokens = Tokens([t for t, h in zip(_unpack(blob), held) if not h])
-                leaves, _ = model.leaves(tokens.hashes.view(np.int64), tokens.groups)
-                features = _history(leaves, tokens.first)[:, turn::ROUNDS]
+            for i in range(batch.num_rows):
+                column = lambda name: batch.column(name)[i].values.to_numpy(zero_copy_only=False)
+                sizes, learn = column("sizes"), ~column("held")
+                places = _unpack(batch.column("places")[i].as_py())[np.repeat(learn, sizes)]
+                leaves = model.leaves(column("tokens"), column("groups"))[0][places]
+                features = _history(leaves, _begins(sizes[learn]))[:, turn::ROUNDS]
                 target = leaves[turn::ROUNDS]
                 for lo in range(0, len(target), 4096):
                     part, goal = features[:, lo:lo + 4096], target[lo:lo + 4096]
@@ -222,7 +227,7 @@ def _train_round(chunks: DataFrame, model: Model, turn: int) -> None:
         return change.reshape(ROWS, -1), np.frombuffer(row.seen, np.float32)
 
     # A task reads several files' worth of chunks, so that few weight tables travel.
-    texts = chunks.select("texts", "held")
+    texts = chunks.select("places", "sizes", "held", "tokens", "groups")
     tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 4)
     found = texts.coalesce(tasks).mapInArrow(run, "change binary, seen binary").rdd.map(parts)
     if found.getNumPartitions():
@@ -241,11 +246,10 @@ def _score(chunks: DataFrame, model: Model, total: int, kinds: int) -> DataFrame
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
-                tokens = Tokens(_unpack(row["texts"].as_py()))
-                seen, at, inverse = np.unique(tokens.hashes, return_index=True, return_inverse=True)
-                seen, groups = seen.view(np.int64), tokens.groups[at]
-                learn = ~np.array(row["held"].as_py(), bool)[tokens.text_of]
-                counts = np.bincount(inverse[learn], minlength=len(seen))
+                column = lambda name: row[name].values.to_numpy(zero_copy_only=False)
+                seen, groups, first = column("tokens"), column("groups"), _begins(column("sizes"))
+                inverse = _unpack(row["places"].as_py())
+                counts = np.bincount(inverse[np.repeat(~column("held"), column("sizes"))], minlength=len(seen))
                 if row["elsewhere"].is_valid:
                     packed = row["elsewhere"].values.to_numpy()
                     counts[packed >> COUNT_BITS] = packed & ((1 << COUNT_BITS) - 1)
@@ -253,15 +257,15 @@ def _score(chunks: DataFrame, model: Model, total: int, kinds: int) -> DataFrame
                 inner = np.where(rare, np.log((counts + SMOOTH) / model.room[groups]), 0.0)
                 leaf = leaves[inverse]
                 group, member = np.divmod(leaf, LEAVES_PER_CLASS)
-                features, score = _history(leaf, tokens.first), inner[inverse]
+                features, score = _history(leaf, first), inner[inverse]
                 for lo in range(0, len(leaf), 4096):
                     s = slice(lo, lo + 4096)
                     score[s] += _softmax(model.weights, _rows(features[:, s], 0), group[s])[0]
                     score[s] += _softmax(model.weights, _rows(features[:, s], group[s] + 1), member[s])[0]
                 base = np.log10((counts + SMOOTH) / (total + SMOOTH * (kinds + 1)))[inverse]
-                add = lambda x: np.add.reduceat(x, tokens.first[:-1])
+                add = lambda x: np.add.reduceat(x, first[:-1])
                 yield pa.RecordBatch.from_arrays([
-                    row["ids"].values, row["held"].values, pa.array(np.diff(tokens.first)),
+                    row["ids"].values, row["held"].values, pa.array(np.diff(first)),
                     pa.array(add((counts > 0)[inverse].astype(np.int64))), pa.array(add(base)),
                     pa.array(add(score) / np.log(10))],
                     ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
@@ -305,7 +309,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         .select("chunk", "at", "token", F.element_at("counts", F.col("at") + 1).alias("own"))
     elsewhere = place.join(counts, "token").where("n != own").groupBy("chunk").agg(F.collect_list(
         F.shiftleft(F.col("at").cast("long"), COUNT_BITS).bitwiseOR(F.col("n"))).alias("elsewhere"))
-    scored = _score(chunks.select("chunk", "ids", "held", "texts").join(elsewhere, "chunk", "left"),
+    scored = _score(chunks.select("chunk", "ids", "held", "sizes", "places", "tokens", "groups").join(elsewhere, "chunk", "left"),
                     model, total, kinds)
     return scored.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
                          F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
