@@ -112,7 +112,8 @@ def test_tiles_of_a_neighbourhood_cover_all_pairs(spark, monkeypatch):
          if 100 * len(held[i] & held[j]) >= 60 * len(held[i] | held[j])}
 
 
-def test_benchmark_hits_equal_brute_force(spark):
+@pytest.mark.parametrize("part_bytes", [60, 512 << 10])
+def test_benchmark_hits_equal_brute_force(spark, part_bytes):
     items = [(1, " ".join(words(30, 1))), (2, "Short, question?"), (3, None), (4, " ".join(words(13, 4)))]
     quoted = items[0][1].split()[5:25]
     texts = ODD + [" ".join(words(40, 9) + quoted + words(100, 8)), "A short   QUESTION; here", items[3][1].title() + "!",
@@ -130,11 +131,11 @@ def test_benchmark_hits_equal_brute_force(spark):
                         ids.add(str(item))
         want[i] = (len(w), len(hit), sorted(ids), bool(hit) and 20 * len(hit) >= len(w))
     docs, bench = table(spark, texts), spark.createDataFrame(items, "item_id long, text string")
-    rows = find_benchmark_text(docs, bench).collect()
+    rows = find_benchmark_text(docs, bench, part_bytes=part_bytes).collect()
     assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in rows} == want
     for r in rows:
         assert sum(len(plain(texts[r.doc_id][s.start:s.end])) for s in r.spans) == r.n_hit
-    assert {r.doc_id for r in drop_contaminated(docs, bench).collect()} == {i for i in want if not want[i][3]}
+    assert {r.doc_id for r in drop_contaminated(docs, bench, part_bytes=part_bytes).collect()} == {i for i in want if not want[i][3]}
 
 
 def test_token_files_round_trip(spark, tmp_path):
