@@ -2,7 +2,8 @@
 conditional random field, and from that the language of the text.
 
 A word's evidence is its hashed form (a learned lexicon), its beginnings and
-endings, and its three-byte n-grams; learned transitions say how likely the
+endings, and its three-byte n-grams. Long words, and sentences of scripts
+without spaces, are taken in pieces, so that every byte counts; learned transitions say how likely the
 language changes between neighbours. Forward-backward gives the probability
 of every language at every word. A text's language is the one its words
 spend most probability on.
@@ -14,7 +15,7 @@ texts in different languages. A chain covers at most 128 words.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from ragloom.session import ship_package
 
 TABLE_BITS = 17
 CHAIN = 128
+WHOLE, PIECE = 11, 8  # bytes of the longest word taken whole, and of a piece of longer ones
 UNKNOWN = "und"
 
 
@@ -38,6 +40,22 @@ class Field:
     moves: np.ndarray
 
 
+def in_pieces(words: Words) -> tuple[Words, np.ndarray]:
+    """``words`` with long ones cut into pieces of whole characters, and whether
+    each piece begins a word. A piece is short enough for its features to cover it."""
+    size = words.ends - words.starts
+    many = np.where(size > WHOLE, -(-size // PIECE), 1)
+    number = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+    starts = np.repeat(words.starts, many) + number * PIECE
+    last = np.repeat(words.ends, many)
+    for _ in range(3):  # a character has at most three bytes after its first
+        starts += (starts < last) & (number > 0) & ((words.data[np.minimum(starts, last - 1)] & 0xC0) == 0x80)
+    starts, number = starts[starts < last], number[starts < last]
+    ends = np.minimum(np.append(starts[1:], len(words.data)), words.ends[np.searchsorted(words.starts, starts, "right") - 1])
+    return replace(words, hashes=words.pieces(starts, ends), first=np.searchsorted(starts, words.offsets),
+                   starts=starts, ends=ends), number == 0
+
+
 def _features(words: Words, which: np.ndarray) -> np.ndarray:
     """Weight rows of the given words: (features, words). Row 0 weighs nothing."""
     begin, end = words.starts[which], words.ends[which]
@@ -97,7 +115,7 @@ def train_field(samples: list[tuple[str, str]], epochs: int = 4, rate: float = 0
     languages = sorted({language for _, language in samples})
     field = Field(languages, np.zeros((1 << TABLE_BITS, len(languages)), np.float32),
                   np.zeros((len(languages),) * 2, np.float32))
-    words = words_of([t for t, _ in samples])
+    words, _ = in_pieces(words_of([t for t, _ in samples]))
     if not len(words.hashes):
         return field
     rows = _features(words, np.arange(len(words.hashes)))
@@ -155,13 +173,13 @@ def label_words(words: Words, field: Field) -> np.ndarray:
     return out
 
 
-def _runs(words: Words, best: np.ndarray, languages: list[str]) -> pa.Array:
-    """Per text, its stretches of words in one language."""
+def _runs(words: Words, begins_word: np.ndarray, best: np.ndarray, languages: list[str]) -> pa.Array:
+    """Per text, its stretches of words in one language; a word counts where it begins."""
     text_of = words.text_of
     begins = np.flatnonzero((np.diff(best, prepend=-1) != 0) | (np.diff(text_of, prepend=-1) != 0))
     runs = pa.StructArray.from_arrays(
         [pa.array(languages, pa.string()).take(pa.array(best[begins])),
-         pa.array(np.diff(begins, append=len(best)), pa.int64())], ["language", "n_words"])
+         pa.array(np.add.reduceat(begins_word, begins, dtype=np.int64) if len(begins) else begins, pa.int64())], ["language", "n_words"])
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(begins, words.first), pa.int32()), runs)
 
 
@@ -193,8 +211,9 @@ def detect_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_id"
     not null. ``score`` is the share of the text that speaks for
     ``lang_pred``, and ``runs`` are the stretches of words in one language.
     A null text, or one without a letter, is ``und`` with score 0, and so is
-    every text when there is nothing to learn from. Rows that repeat an id
-    are judged each; other columns are ignored.
+    every text when there is nothing to learn from. Very long texts are read
+    whole. Rows that repeat an id are judged each; other columns are ignored; an
+    empty table gives an empty result.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -207,7 +226,7 @@ def detect_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_id"
         field = shared.value
         for batch in text_blocks(batches, "text"):
             texts = batch.column("text").to_pylist()
-            words = words_of(texts)
+            words, begins_word = in_pieces(words_of(texts))
             share = label_words(words, field)
             if field.languages:
                 full = np.concatenate([share, np.zeros((1, share.shape[1]), np.float32)])
@@ -220,7 +239,7 @@ def detect_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_id"
             word_best = share.argmax(1) if field.languages else np.zeros(len(share), int)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(names), pa.array(score),
-                 _runs(words, word_best, field.languages or [UNKNOWN])], ["id", "lang_pred", "score", "runs"])
+                 _runs(words, begins_word, word_best, field.languages or [UNKNOWN])], ["id", "lang_pred", "score", "runs"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from ragloom.llm import near_duplicates
 from ragloom.llm.decontaminate import drop_contaminated, find_benchmark_text
-from ragloom.llm.language_crf import detect_languages
+from ragloom.llm.language_crf import _features, detect_languages, in_pieces
 from ragloom.llm.license_scan import Templates, find_licenses, known_templates, scan
 from ragloom.llm.maxent_lm import score_texts
 from ragloom.llm.mixing import repeat_to_rates, tempered_rates
@@ -24,6 +24,7 @@ from ragloom.llm.packed_tokens import pack_ids, read_documents, unpack_ids, writ
 from ragloom.llm.quality_votes import drop_low_quality, judge_quality
 from ragloom.llm.severity import grade_toxicity
 from ragloom.llm.shard_table import assign_shards, lookup_table
+from ragloom.llm.words import words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, score string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -271,6 +272,20 @@ def test_language_model_learns_from_every_position(spark):
     assert gain_of_right_word(spark, VOCABULARY, VOCABULARY[:8]) > 0.2
 
 
+def test_every_letter_of_a_long_word_counts():
+    plain = ["wartungsvertragsverlängerung", "设备维护记录显示泵的密封件已经磨损", "short one"]
+    words, begins = in_pieces(words_of(plain))
+    data = words.data.tobytes()
+    pieces = [data[a:b].decode() for a, b in zip(words.starts, words.ends)]
+    assert "".join(pieces) == "".join(plain).replace(" ", "") and begins.sum() == 4
+    assert words.counts.sum() == len(pieces) and max(words.ends - words.starts) <= 11
+    rows = lambda text: _features(w := in_pieces(words_of([text]))[0], np.arange(len(w.hashes)))
+    for text in plain[:2]:
+        for i in range(len(text)):
+            changed = text[:i] + ("q" if text[i].isascii() else "图") + text[i + 1:]
+            assert not np.array_equal(rows(text), rows(changed))
+
+
 def test_languages_of_mixed_texts(spark):
     halves = [VOCABULARY[:150], VOCABULARY[150:]]
     texts = [" ".join(random.Random(i).choices(halves[i % 2], k=60)) for i in range(200)]
