@@ -178,7 +178,7 @@ class _BlockSearch:
         return cand
 
 
-def _block_pairs(index: DataFrame, questions: DataFrame, n_questions: int, parts: list[int],
+def block_pairs(index: DataFrame, questions: DataFrame, n_questions: int, parts: list[int],
                  cell_col: str | None, probes_col: str | None, block_questions: int) -> tuple[DataFrame, DataFrame, int]:
     """Both sides with a column ``_pair``, the number of the block pair (and
     task) in which they meet, and the count of pairs.
@@ -244,7 +244,7 @@ def nearest(spark: SparkSession, index: DataFrame, questions: DataFrame, *,
         parts = [max(spark.sparkContext.defaultParallelism, index.count() // part_rows + 1)]
     else:
         parts = [n // part_rows + 1 for n in cell_sizes]
-    rows, asked, n_pairs = _block_pairs(rows, asked, asked.count(), parts, "_cell" if cell_col else None,
+    rows, asked, n_pairs = block_pairs(rows, asked, asked.count(), parts, "_cell" if cell_col else None,
                                         "_probes" if cell_col else None, block_questions)
     pairs = asked.select("_pair", "query_id", F.lit(None).cast(rows.schema["_key"].dataType).alias("_key"), "_v") \
         .union(rows.select("_pair", F.lit(None).cast(asked.schema["query_id"].dataType), "_key", "_v"))

@@ -25,10 +25,10 @@ from ragloom.functions.chat import (DOCUMENT_TEMPLATE, HISTORY_TEMPLATE, ISSUES_
                                     CHUNK_SUMMARY_TEMPLATE, ExtractiveChat, SentenceFacts)
 from ragloom.functions.embedders import HashingEmbedder
 from ragloom.functions.text import plain_words, strip_ws, subword_count, truncate_words, word_count
-from ragloom.operators import changes, chunking, embedding, generation, index, ivf, search
+from ragloom.operators import changes, chunking, embedding, generation, index, ivf, keywords, search
 from ragloom.plans import notes as notes_plan
 from ragloom.plans import pdfs as pdf_plan
-from ragloom.plans import answers, facts, histories, qa, resolutions, summaries
+from ragloom.plans import answers, facts, histories, qa, recurrence, resolutions, summaries
 from ragloom.session import materialize, new_work_dir
 from ragloom.sources import pdf as pdf_src
 from ragloom.sources.tables import create_table, fresh_table_name, read_table
@@ -287,6 +287,14 @@ def search_by_vector_cosine(spark: SparkSession, tables: str) -> DataFrame:
     return search_by_vector(spark, tables, metric="cosine")
 
 
+def hybrid_search(spark: SparkSession, tables: str) -> DataFrame:
+    """Five best chunks per question by meaning and by keywords together, so
+    that asset tags, part names and order numbers in a question count."""
+    idx, _ = build_vector_index(spark, tables)
+    return keywords.hybrid_search(spark, idx, _questions(spark, tables), k=K, dim=DIM, key_cols=VEC_KEY,
+                                  vec="embeddings", text="chunk_exploded")
+
+
 def search_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Search hits with the requested note columns."""
     idx, _ = build_vector_index(spark, tables)
@@ -485,6 +493,34 @@ def search_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     return report
 
 
+def chunk_size_trial(spark: SparkSession, tables: str, sizes: tuple[int, ...] = (250, 500, 1000),
+                     embedder=None) -> DataFrame:
+    """How well the search finds the notes that answer labelled questions, for
+    each chunk size.
+
+    Notes are chunked and embedded anew; overlap and the longest note that stays
+    whole keep their proportion to the size.
+    """
+    e = embedder or default_embedder()
+    notes = read_table(spark, tables, "note_chunks").select("id", "investigation_notes").distinct()
+    judged = read_table(spark, tables, "judged_questions").select("question_id", "question", "relevant_id").dropna()
+    judged = materialize(embedding.embed_distinct(judged, "question", e, out_col="query_vector"), spark, "judged-vectors")
+    rows = None
+    for size in sizes:
+        chunks = chunking.explode_chunks(notes, "investigation_notes", keep=["id"], size=size, overlap=size // 10,
+                                         short_tokens=size // 2)
+        idx = materialize(embedding.embed_distinct(chunks, "chunk_exploded", e), spark, "trial-chunks")
+        hits = search.nearest(spark, idx, judged, k=K, dim=e.dim, key_cols=VEC_KEY, vec="vector", qid="question_id")
+        first = hits.groupBy(F.col("query_id").alias("question_id"), F.col("id").alias("relevant_id")) \
+            .agg(F.min("rank").alias("found_rank"))
+        trial = judged.join(first, ["question_id", "relevant_id"], "left").agg(
+            F.lit(size).alias("chunk_size"), F.lit(idx.count()).cast("long").alias("chunks"),
+            F.count(F.lit(1)).alias("questions"), F.count("found_rank").alias("found"),
+            F.avg(F.coalesce(1 / F.col("found_rank"), F.lit(0.0))).alias("mean_reciprocal_rank"))
+        rows = trial if rows is None else rows.union(trial)
+    return rows
+
+
 # ------------------------------------------------------------ answering
 
 def answer_quality_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -694,6 +730,11 @@ def asset_fault_summaries(spark: SparkSession, tables: str, model=None) -> DataF
                        spark, "asset-summaries")
 
 
+def recurring_faults(spark: SparkSession, tables: str) -> DataFrame:
+    """Faults that came back on the same asset within 90 days."""
+    return recurrence.recurring_faults(spark, notes_dedupe_latest(spark, tables))
+
+
 def propose_resolutions(spark: SparkSession, tables: str) -> DataFrame:
     """For every note without a resolution, those of the five most similar notes."""
     idx, _ = build_vector_index(spark, tables)

@@ -26,6 +26,8 @@ QUERIES = {
     "index_from_vectors": "valid_index_rows",
     "search_by_vector": "nearest_chunks_l2",
     "search_by_vector_cosine": "nearest_chunks_cosine",
+    "hybrid_search": "chunks_by_meaning_and_words",
+    "recurring_faults": "faults_that_came_back",
     "search_columns": "hits_with_note_columns",
     "collect_hits": "hit_text_lists",
     "stuff_context": "stuffed_contexts",

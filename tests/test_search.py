@@ -74,7 +74,7 @@ def test_memory_of_a_task_does_not_grow_with_the_questions(spark):
     many = spark.range(100_000).select(F.col("id").alias("query_id"),
                                        F.array(*[F.lit(1.0)] * 16).cast("array<float>").alias("query_vector"))
     rows = idx.select(F.struct("id").alias("k"), "embeddings")
-    _, asked, pairs = search._block_pairs(rows, many, 100_000, [3], None, None, search.BLOCK_QUESTIONS)
+    _, asked, pairs = search.block_pairs(rows, many, 100_000, [3], None, None, search.BLOCK_QUESTIONS)
     sizes = [r["count"] for r in asked.groupBy("_pair").count().collect()]
     assert len(sizes) == pairs == 21 and max(sizes) < 1.1 * search.BLOCK_QUESTIONS
 
