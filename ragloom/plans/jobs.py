@@ -24,11 +24,12 @@ from ragloom.functions.chat import (DOCUMENT_TEMPLATE, HISTORY_TEMPLATE, ISSUES_
                                     QA_TEMPLATE, REDUCE_TEMPLATE, RESOLUTIONS_TEMPLATE,
                                     CHUNK_SUMMARY_TEMPLATE, ExtractiveChat, SentenceFacts)
 from ragloom.functions.embedders import HashingEmbedder
+from ragloom.functions.names import TitledNames
 from ragloom.functions.text import plain_words, strip_ws, subword_count, truncate_words, word_count
 from ragloom.operators import changes, chunking, embedding, generation, index, ivf, keywords, search
 from ragloom.plans import notes as notes_plan
 from ragloom.plans import pdfs as pdf_plan
-from ragloom.plans import answers, facts, histories, qa, recurrence, resolutions, summaries
+from ragloom.plans import answers, facts, histories, pseudonyms, qa, recurrence, resolutions, summaries
 from ragloom.session import materialize, new_work_dir
 from ragloom.sources import pdf as pdf_src
 from ragloom.sources.tables import create_table, fresh_table_name, read_table
@@ -92,6 +93,18 @@ def _current_notes(spark, tables) -> DataFrame:
         "id", "investigation_notes", "resolution_notes")
 
 
+def notes_without_names(spark: SparkSession, tables: str, finder=None, names_folder: str | None = None) -> DataFrame:
+    """Current notes with the names of people replaced by stable pseudonyms.
+
+    ``finder`` finds names in a text (see ``functions.names``). Names and their
+    pseudonyms are kept in ``names_folder``, where later runs look them up.
+    """
+    notes = materialize(_current_notes(spark, tables), spark, "current-notes")
+    return pseudonyms.notes_without_names(
+        spark, notes, ["investigation_notes", "resolution_notes"], finder or TitledNames(),
+        new_work_dir(spark, "notes-without-names"), names_folder or new_work_dir(spark, "names"))
+
+
 def recursive_split(spark: SparkSession, tables: str) -> DataFrame:
     """Every current investigation text split into token-bounded chunks."""
     return chunking.split_rows(_current_notes(spark, tables), "id", "investigation_notes")
