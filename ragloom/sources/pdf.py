@@ -1,26 +1,25 @@
 """PDF folder jobs: listing, page counts, page texts and document rows.
 
 The input is a directory listing with file bytes, as Spark's ``binaryFile``
-reader returns it (path, modification_time, length, content). Each file is
-parsed exactly once, in a pandas UDF on the executors; the page array it
-returns feeds the page count, the page rows and the document rows alike.
-An unreadable file becomes an error row and never stops the others.
+reader returns it (path, modification_time, length, content), one row per path.
+Each file is opened once, which lists its pages; the pages become rows of their
+own, spread over all tasks to have their texts decoded, and are put together
+again. So a manual of thousands of pages is not the work of one task. The result
+feeds the page count, the page rows and the document rows alike. An unreadable
+file becomes an error row and never stops the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ragloom.sources.pdf_reader import PdfError, read_pdf
-
-PARSED = T.StructType([
-    T.StructField("pages", T.ArrayType(T.StringType())),
-    T.StructField("error", T.StringType()),
-])
+from pyspark.sql.types import StringType
 
+from ragloom.session import ship_package, spread
+from ragloom.sources.pdf_reader import page_contents, page_text
 
 def read_folder(spark: SparkSession, path: str, glob: str | None = "*.[pP][dD][fF]",
                 recursive: bool = True) -> DataFrame:
@@ -47,31 +46,46 @@ def is_pdf_path(path: Column | str) -> Column:
     return F.lower(p).endswith(".pdf")
 
 
-def parse_column(content: Column | str) -> Column:
-    """struct<pages array<string>, error string> of each file's bytes."""
+def read_column(content: Column | str, read: Callable[[bytes], list], page_type: str = "string") -> Column:
+    """struct<pages array<page_type>, error string>: what ``read`` makes of each
+    file's bytes, or why it failed."""
 
-    @F.pandas_udf(PARSED)
-    def _parse(s: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf(f"pages array<{page_type}>, error string")
+    def _read(files: pd.Series) -> pd.DataFrame:
         pages, errors = [], []
-        for b in s:
+        for data in files:
             try:
-                pages.append(read_pdf(b))
+                pages.append(list(read(data)))
                 errors.append(None)
-            except (PdfError, ValueError, IndexError, KeyError, TypeError,
-                    RecursionError) as e:
+            except Exception as e:  # whatever is wrong with one file stays with that file
                 pages.append(None)
-                errors.append(f"{type(e).__name__}: {e}" or "unreadable PDF")
+                errors.append(f"{type(e).__name__}: {e}")
         return pd.DataFrame({"pages": pages, "error": errors})
 
-    return _parse(F.col(content) if isinstance(content, str) else content)
+    return _read(F.col(content) if isinstance(content, str) else content)
+
 
+@F.pandas_udf(StringType())
+def _page_texts(contents: pd.Series) -> pd.Series:
+    return contents.map(lambda c: None if c is None else page_text(c))
 
-def parse_files(listing: DataFrame) -> DataFrame:
-    """(path, pages, error) for every listed ``.pdf`` entry, parsed once."""
-    return (listing.where(is_pdf_path("path"))
-                   .select("path", parse_column("content").alias("p"))
-                   .select("path", F.col("p.pages").alias("pages"),
-                           F.col("p.error").alias("error")))
+
+def parse_files(listing: DataFrame, extractor: Callable[[bytes], list[str]] | None = None) -> DataFrame:
+    """(path, pages, error) for every listed ``.pdf`` entry, parsed once.
+
+    ``extractor`` maps a file's bytes to its page texts, or raises; by default
+    files are read by ``pdf_reader``, page by page.
+    """
+    ship_package(listing.sparkSession)
+    files = listing.where(is_pdf_path("path"))
+    if extractor:
+        return files.select("path", read_column("content", extractor).alias("p")).select("path", "p.pages", "p.error")
+    opened = files.select("path", read_column("content", page_contents, "binary").alias("p"))
+    pages = spread(opened.select("path", "p.error", F.posexplode_outer("p.pages").alias("no", "page")), listing.sparkSession)
+    in_order = F.sort_array(F.collect_list(F.when(F.col("no").isNotNull(), F.struct("no", "text"))))
+    return pages.select("path", "error", "no", _page_texts("page").alias("text")) \
+        .groupBy("path").agg(F.max("error").alias("error"), F.transform(in_order, lambda p: p["text"]).alias("pages")) \
+        .select("path", F.when(F.col("error").isNull(), F.col("pages")).alias("pages"), "error")
 
 
 def page_counts(parsed: DataFrame) -> DataFrame:

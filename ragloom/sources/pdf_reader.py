@@ -237,57 +237,53 @@ class PdfDocument:
         return val
 
     def pages(self) -> list[dict]:
+        """The page nodes of the page tree, in order."""
         cat = self.obj(self.root)
         if not isinstance(cat, dict):
             raise PdfError("bad catalog")
         out: list[dict] = []
         seen: set[int] = set()
-
-        def walk(ref, depth):
-            if depth > 64:
-                raise PdfError("page tree too deep")
+        ahead = [cat.get("Pages")]
+        while ahead:
+            ref = ahead.pop()
             if isinstance(ref, Ref):
                 if ref.num in seen:
                     raise PdfError("page tree cycle")
                 seen.add(ref.num)
             node = self.obj(ref)
-            if not isinstance(node, dict):
-                raise PdfError("bad page tree node")
-            kind = node.get("Type")
+            kind = node.get("Type") if isinstance(node, dict) else None
             if kind == "Pages":
                 kids = self.obj(node.get("Kids"))
                 if not isinstance(kids, list):
                     raise PdfError("bad page tree kids")
-                for k in kids:
-                    walk(k, depth + 1)
+                ahead += reversed(kids)
             elif kind == "Page":
                 out.append(node)
             else:
-                raise PdfError("bad page tree node type")
-
-        walk(cat.get("Pages"), 0)
+                raise PdfError("bad page tree node")
         return out
 
     def content(self, page: dict) -> bytes:
+        """A page's drawing instructions, without streams that cannot be decoded."""
         c = self.obj(page.get("Contents"))
         parts = c if isinstance(c, list) else ([] if c is None else [c])
-        out = []
-        for p in parts:
-            s = self.obj(p)
-            if not isinstance(s, dict) or "_stream" not in s:
-                raise PdfError("bad content stream")
-            raw = s["_stream"]
-            filters = self.obj(s.get("Filter"))
-            filters = filters if isinstance(filters, list) else ([] if filters is None else [filters])
-            for f in filters:
-                if f != "FlateDecode":
-                    raise PdfError(f"unsupported filter {f}")
-                try:
-                    raw = zlib.decompress(raw)
-                except zlib.error as e:
-                    raise PdfError(f"bad compressed stream: {e}") from None
-            out.append(raw)
-        return b"\n".join(out)
+        streams = [self.obj(p) for p in parts]
+        if not all(isinstance(s, dict) and "_stream" in s for s in streams):
+            raise PdfError("bad content stream")
+        decoded = (_decoded(s["_stream"], self.obj(s.get("Filter"))) for s in streams)
+        return b"\n".join(d for d in decoded if d is not None)
+
+
+def _decoded(raw: bytes, filters) -> bytes | None:
+    """A stream's data, or None for an unknown encoding or damaged data."""
+    for f in filters if isinstance(filters, list) else [filters] if filters else []:
+        try:
+            raw = zlib.decompress(raw) if f == "FlateDecode" else None
+        except zlib.error:
+            raw = None
+        if raw is None:
+            return None
+    return raw
 
 
 def page_text(content: bytes) -> str:
@@ -325,9 +321,14 @@ def page_text(content: bytes) -> str:
     return "\n".join(lines)
 
 
-def read_pdf(data: bytes | None) -> list[str]:
-    """Page texts of a PDF in page-tree order (blank pages give "")."""
+def page_contents(data: bytes | None) -> list[bytes]:
+    """The drawing instructions of each page, in page-tree order."""
     if not data:
         raise PdfError("empty file")
     doc = PdfDocument(bytes(data))
-    return [page_text(doc.content(p)) for p in doc.pages()]
+    return [doc.content(p) for p in doc.pages()]
+
+
+def read_pdf(data: bytes | None) -> list[str]:
+    """Page texts of a PDF in page-tree order (blank pages give "")."""
+    return [page_text(c) for c in page_contents(data)]

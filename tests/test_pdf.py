@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 import zlib
 
 import pytest
 
+from ragloom.plans.pdfs import refresh_documents
 from ragloom.sources import pdf as pdf_src
 from ragloom.sources.pdf_reader import PdfError, read_pdf
 
@@ -81,3 +84,36 @@ def test_spark_job_keeps_error_rows(spark):
     assert set(docs) == {"/m/a.pdf", "/m/b.PDF", "/m/e.pdf"}
     assert docs["/m/a.pdf"].number_of_pages == len(docs["/m/a.pdf"].content) == 3
     assert docs["/m/b.PDF"].content is None and docs["/m/b.PDF"].error
+
+
+def test_an_unknown_encoding_leaves_only_its_page_blank():
+    data = make_pdf(PAGES, compress=True).replace(b"/FlateDecode", b"/OtherDecode", 1)
+    got = read_pdf(data)
+    assert len(got) == 3 and got[0] == "" and got[2]
+
+
+def test_only_new_and_changed_files_are_parsed(spark, tmp_path):
+    log = tmp_path / "parsed"
+    log.mkdir()
+
+    def extractor(data):
+        (log / uuid.uuid4().hex).write_bytes(data)
+        return read_pdf(data)
+
+    def run(files):
+        listing = spark.createDataFrame([(f"dbfs:/{p}", len(d), dt.datetime(2024, 1, day), bytearray(d)) for p, d, day in files],
+                                        "path string, length long, modification_time timestamp, content binary")
+        known = set(log.iterdir())
+        rows = refresh_documents(spark, listing, str(tmp_path / "pages"), extractor=extractor).collect()
+        read = sorted(f.read_bytes() for f in set(log.iterdir()) - known)
+        return {r.file_path: (r.state, r.number_of_pages, r.error is None) for r in rows}, read
+
+    one, two, bad = make_pdf([["one"]]), make_pdf([["two"], []]), b"no PDF"
+    first = [("a.pdf", one, 1), ("b.pdf", two, 1), ("bad.pdf", bad, 1), ("gone.pdf", one, 1), ("x.txt", one, 1)]
+    rows, read = run(first)
+    assert {r[0] for r in rows.values()} == {"new"} and len(rows) == 4 and read == sorted([one, two, bad, one])
+    later = [("a.pdf", one, 1), ("b.pdf", one, 2), ("bad.pdf", bad, 1), ("c.PDF", two, 1)]
+    want = {"/a.pdf": ("unchanged", 1, True), "/b.pdf": ("changed", 1, True), "/bad.pdf": ("unchanged", None, False),
+            "/c.PDF": ("new", 2, True)}
+    assert run(later) == (want, sorted([one, two]))
+    assert run(later) == ({p: ("unchanged", *r[1:]) for p, r in want.items()}, [])
