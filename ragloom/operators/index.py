@@ -25,32 +25,38 @@ ZERO_VECTOR = "zero_vector"
 DUPLICATE_KEY = "duplicate_key"
 
 
-def rejection_reason(vec: str, dim: int, dup_count: str | None = None):
+def rejection_reason(vec: str, dim: int, shared: str | None = None):
     """First failing test of a row: null, wrong length, all zero, shared key."""
     v = F.col(vec)
     r = (F.when(v.isNull(), F.lit(NULL_VECTOR))
           .when(F.size(v) != dim, F.lit(WRONG_DIMENSION))
           .when(F.forall(v, lambda x: x == 0), F.lit(ZERO_VECTOR)))
-    if dup_count is not None:
-        r = r.when(F.col(dup_count) > 1, F.lit(DUPLICATE_KEY))
+    if shared is not None:
+        r = r.when(F.col(shared), F.lit(DUPLICATE_KEY))
     return r
 
 
-def with_key_counts(df: DataFrame, key_cols: list[str], out: str = "_key_rows") -> DataFrame:
-    """Collapse exact repeats, then count the distinct rows sharing each key.
+def with_shared_keys(df: DataFrame, key_cols: list[str], out: str = "_shared") -> DataFrame:
+    """The distinct rows, and whether another one has the same key.
 
-    The distinct step combines map-side, so heavily repeated rows shrink
-    before the shuffle; the count is a group-by joined back on the key.
+    Whole rows are shuffled once, to collapse repeats. Shared keys are found by
+    the smallest and largest row hash per key, which combine map-side, so a key
+    of a third of all rows costs one small row per task. They are written first:
+    Spark then knows how few they are. Rows with a null in their key are left out.
     """
-    d = df.dropDuplicates()
-    counts = d.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(out))
-    return d.join(counts, key_cols)
+    row = F.struct(F.xxhash64(*df.columns).alias("h"), F.hash(*df.columns).alias("g"))
+    spread = df.select(*key_cols, row.alias("_row")).groupBy(*key_cols) \
+        .agg(F.min("_row").alias("least"), F.max("_row").alias("most"))
+    shared = materialize(spread.where(F.col("least") != F.col("most")).select(*key_cols, F.lit(True).alias(out)),
+                         df.sparkSession, "shared-keys")
+    return df.dropna(subset=key_cols).dropDuplicates().join(shared, key_cols, "left") \
+        .withColumn(out, F.coalesce(out, F.lit(False)))
 
 
 def validate_vectors(df: DataFrame, key_cols: list[str], vec: str, dim: int) -> DataFrame:
     """Distinct rows with a ``reason`` column (null when the row is valid)."""
-    d = with_key_counts(df, key_cols)
-    return d.withColumn("reason", rejection_reason(vec, dim, "_key_rows")).drop("_key_rows")
+    d = with_shared_keys(df, key_cols)
+    return d.withColumn("reason", rejection_reason(vec, dim, "_shared")).drop("_shared")
 
 
 def validation_report(df: DataFrame, key_cols: list[str], vec: str, dim: int) -> DataFrame:
@@ -99,9 +105,10 @@ def build_from_vectors(df: DataFrame, key_cols: list[str], vec: str, dim: int):
     """Split rows into (index rows, quarantine rows with reason).
 
     Exact repeats collapse to one row; invalid rows (see
-    ``validate_vectors``) never reach the index.
+    ``validate_vectors``) never reach the index. Rows are checked once and
+    written, so that index and quarantine come from the same pass.
     """
-    checked = validate_vectors(df, key_cols, vec, dim)
+    checked = materialize(validate_vectors(df, key_cols, vec, dim), df.sparkSession, "checked-vectors")
     good = checked.where(F.col("reason").isNull()).drop("reason")
     bad = checked.where(F.col("reason").isNotNull())
     return good, bad
@@ -116,10 +123,10 @@ def build_from_text(df: DataFrame, key_cols: list[str], text_col: str, embedder,
     out. Each row records the embedder id and the SHA-256 of its text.
     """
     cols = list(dict.fromkeys(key_cols + [text_col] + payload))
-    d = with_key_counts(df.select(*cols), key_cols)
-    dup = d.where(F.col("_key_rows") > 1).drop("_key_rows") \
+    d = with_shared_keys(df.select(*cols), key_cols)
+    dup = d.where("_shared").drop("_shared") \
            .withColumn("reason", F.lit(DUPLICATE_KEY))
-    ok = d.where(F.col("_key_rows") == 1).drop("_key_rows")
+    ok = d.where("NOT _shared").drop("_shared")
     # Written first: a filter on the vectors would call the model a second time.
     emb = materialize(embed_distinct(ok, text_col, embedder, out_col=vec), df.sparkSession, "embedded")
     rows = (emb.where(F.col(vec).isNotNull())

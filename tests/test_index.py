@@ -152,3 +152,13 @@ def test_text_index_embeds_each_text_once(spark):
     rows, _ = index.build_from_text(notes, ["id"], "text", CountingEmbedder(acc), [])
     assert rows.count() == 12
     assert acc.value == 4
+
+
+def test_repeats_collapse_and_rows_that_share_a_key_are_kept_out(spark):
+    rows = [(1, "a", [1.0, 0.0], "x")] * 3 + [(1, "b", [0.0, 1.0], "x"), (2, "a", [1.0, 1.0], "x"), (2, "a", [1.0, 1.0], None),
+                                             (3, "a", None, "x"), (4, "a", [0.0, 0.0], "x"), (5, "a", [1.0], "x")]
+    df = spark.createDataFrame(rows, "id long, chunk string, v array<float>, note string")
+    good, bad = index.build_from_vectors(df, ["id", "chunk"], "v", 2)
+    assert sorted((r.id, r.chunk) for r in good.collect()) == [(1, "a"), (1, "b")]
+    assert sorted((r.id, r.reason) for r in bad.collect()) == [
+        (2, "duplicate_key"), (2, "duplicate_key"), (3, "null_vector"), (4, "zero_vector"), (5, "wrong_dimension")]
