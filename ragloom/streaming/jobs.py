@@ -24,29 +24,39 @@ from ragloom.session import is_dir, list_dir, materialize, new_work_dir
 from ragloom.sources.tables import (CORRUPT_COL, CSV_OPTIONS, NOTES_SCHEMA, read_table,
                                     with_corrupt_column)
 
+BATCH_BYTES = 1 << 30  # of files in one micro-batch of a stored table
+
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType, *,
                  fmt: str = "parquet", glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over ``path`` (a folder), optionally glob-filtered."""
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over ``path`` (a folder), optionally glob-filtered.
+
+    A micro-batch is limited by a number of files or by their bytes, not both.
+    """
     r = spark.readStream.schema(schema).format(fmt)
     if glob:
         r = r.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        r = r.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return r.load(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``folder`` as a stream, a file at a time.
+    """The Parquet table ``name`` of ``folder`` as a stream.
 
     A table is a single file, or a folder of part files as Spark writes it.
+    Every micro-batch reads the whole index once, so it takes as many files as
+    make up ``BATCH_BYTES``: small part files do not multiply that work.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = read_table(spark, folder, name).schema
     if is_dir(spark, path):
-        return stream_files(spark, path, schema, max_files_per_trigger=1)
-    return stream_files(spark, folder, schema, glob=f"{name}.parquet", max_files_per_trigger=1)
+        return stream_files(spark, path, schema, max_bytes_per_trigger=BATCH_BYTES)
+    return stream_files(spark, folder, schema, glob=f"{name}.parquet", max_bytes_per_trigger=BATCH_BYTES)
 
 
 def batch_path(root: str, batch_id: int) -> str:

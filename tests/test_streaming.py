@@ -69,3 +69,11 @@ def test_change_stream_sync_equals_merge_then_build(spark, tmp_path):
 
     assert key(got) == key(want)
     assert {r.id for r in got.collect()} == {1, 2, 9}
+
+
+def test_small_part_files_of_a_table_share_a_batch(spark, tmp_path):
+    spark.range(60).repartition(6).write.parquet(f"{tmp_path}/numbers.parquet")
+    sizes = []
+    sj.run_available(sj.stream_table(spark, str(tmp_path), "numbers"), lambda batch, _: sizes.append(batch.count()),
+                     f"{tmp_path}/ck")
+    assert sizes == [60]
