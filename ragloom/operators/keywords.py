@@ -146,7 +146,8 @@ def hybrid_search(spark: SparkSession, index: DataFrame, questions: DataFrame, *
     """
     numbered = materialize(index.select(*dict.fromkeys([*key_cols, vec, text])).orderBy(*key_cols)
                            .withColumn("row_no", F.monotonically_increasing_id()), spark, "numbered-index")
-    near = nearest(spark, numbered, questions, k=DEPTH, dim=dim, key_cols=["row_no"], vec=vec) \
+    near = nearest(spark, numbered, questions, k=DEPTH, dim=dim, key_cols=["row_no"], vec=vec,
+                   block_questions=2 * BLOCK_QUESTIONS) \
         .select("query_id", "row_no", F.col("rank").alias("vector_rank"))
     worded = keyword_hits(spark, numbered, questions, text=text) \
         .select("query_id", "row_no", F.col("rank").alias("keyword_rank"))

@@ -35,6 +35,8 @@ METRICS = ("l2", "cosine", "dot")
 BLOCK_QUESTIONS = 16_384  # held by one task: 64 MB at 1,024 dimensions
 PART_ROWS = 262_144  # index rows streamed by one task
 TILE = 1024  # rows, and questions, in one matrix product
+PAIRS = 4096  # measured exactly at once: 32 MB for each side at 1,024 dimensions
+HELD_ROWS = 1_000_000  # candidates beyond the best of each question that a task may hold
 
 
 def eligible_questions(questions: DataFrame, qid: str, vec: str, dim: int) -> DataFrame:
@@ -60,6 +62,15 @@ def _exact(metric: str, Q: np.ndarray, V: np.ndarray) -> np.ndarray:
     return 1.0 - dots / (qn * vn)
 
 
+def _exact_pairs(metric: str, Q: np.ndarray, q: np.ndarray, V: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Exact distances between the questions ``q`` and the rows ``row``, paired."""
+    out = np.empty(len(q))
+    for lo in range(0, len(q), PAIRS):
+        part = slice(lo, lo + PAIRS)
+        out[part] = _exact(metric, Q[q[part]].astype(np.float64), V[row[part]].astype(np.float64))
+    return out
+
+
 # Unit round-off of float32 times the vector length bounds the error of a
 # float32 dot product relative to |q| |v| (Higham, 2002, section 3.1).
 _F32_EPS = float(np.finfo(np.float32).eps) / 2
@@ -160,13 +171,15 @@ class _BlockSearch:
             D, err = _approx(self.metric, self.Q[block], self.qsq[block], V, vsq)
             limit = np.minimum(_kth(D, self.k, groups), self.limit[block])
             near = limit + self.slack + 2.0 * err + 1e-9 * np.maximum(1.0, np.abs(limit))
+            self.limit[block] = np.minimum(self.limit[block], near)  # k rows are at least as near
             q, row = np.nonzero(D <= near[:, None])
             cand = keys.iloc[row].reset_index(drop=True)
             cand.insert(0, "_q", q + lo)
-            cand["distance"] = _exact(self.metric, self.Q[q + lo].astype(np.float64), V[row].astype(np.float64))
+            cand["distance"] = _exact_pairs(self.metric, self.Q, q + lo, V, row)
             self.found.append(cand)
             self.pending += len(cand)
-        if self.pending > 4 * self.k * len(self.Q) + 10_000:
+        best = self.k * len(self.Q)
+        if self.pending > best + min(3 * best + 10_000, HELD_ROWS):
             self.best()
 
     def best(self) -> pd.DataFrame:

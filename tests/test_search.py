@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,3 +173,19 @@ def test_answers_come_from_a_stored_index(spark, tmp_path):
     got = {r.query_id: r for r in jobs.answer_from_stored_index(spark, questions, store.root).collect()}
     assert {i: r.source_ids for i, r in got.items()} == {1: [2, 0, 1], 2: [], 3: []}
     assert store.latest_version() == 1
+
+
+def test_deep_searches_measure_few_pairs_at_once():
+    rng = np.random.default_rng(5)
+    V = rng.normal(size=(2048, 256)).astype(np.float32)
+    block = search._BlockSearch(V[:512], 100, "l2", None, ["id"])
+    tracemalloc.start()
+    for lo in (0, 1024):
+        block.add(pd.DataFrame({"id": np.arange(lo, lo + 1024)}), V[lo:lo + 1024])
+    best, peak = block.best(), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    exact = ((V[:8, None].astype(float) - V[None]) ** 2).sum(2)
+    for q in range(8):
+        top = best[best["_q"] == q].sort_values("distance")["id"].to_list()[:100]
+        assert top == np.argsort(exact[q])[:100].tolist()
