@@ -70,6 +70,24 @@ def test_a_fault_recurs_only_soon_after_an_alike_note_of_its_asset(spark):
     assert not recurring_faults(spark, df.limit(0)).count()
 
 
+def test_recurring_faults_are_the_same_however_notes_are_sliced(spark):
+    rng = np.random.default_rng(3)
+    # Made-up notes: two assets, one with most notes, and times that repeat.
+    notes = [(i, "A" if i % 5 else "B", int(rng.integers(200)), " ".join(f"w{w}" for w in rng.integers(9, size=4))) for i in range(300)]
+    df = spark.createDataFrame(notes, "id long, asset_tag string, day long, investigation_notes string") \
+        .withColumn("logged_at", F.timestamp_seconds(F.col("day") * 86400))
+    want = {}
+    for i, asset, day, text in notes:
+        alike = [(-d, j, len(set(text.split()) & set(t.split())) / len(set(text.split()) | set(t.split())))
+                 for j, a, d, t in notes if a == asset and 0 < day - d <= 90]
+        best = min((x for x in alike if x[2] >= 0.5), default=None)
+        if best:
+            want[i] = (best[1], best[2], day + best[0])
+    for size in (7, 1000):
+        got = {r.id: (r.earlier_id, r.similarity, r.days) for r in recurring_faults(spark, df, slice_notes=size).collect()}
+        assert got == want and len(got) > 100
+
+
 def test_chunk_sizes_are_compared_on_the_same_questions(spark):
     folder, e = data_dir("sf0.001"), HashingEmbedder(64)
     got = {r.chunk_size: r for r in jobs.chunk_size_trial(spark, folder, (20, 500), embedder=e).collect()}
