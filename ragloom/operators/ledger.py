@@ -3,7 +3,8 @@
 A ledger is a stored table of replies keyed by the hash of model and request.
 Requests are sent a batch at a time, and every batch is stored before the next
 one starts. So a run that is stopped loses at most one batch, and a later run
-sends only requests without a valid reply. Equal requests are sent once.
+sends only requests without a valid reply. Equal requests are sent once. Batches
+grow with very large runs, so that storing them does not take most of the time.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 
 from ragloom.operators.generation import chat_complete
 from ragloom.operators.segments import SegmentedTable
-from ragloom.session import materialize
+from ragloom.session import materialize, new_work_dir
 
 BATCH_REQUESTS = 50_000
+MOST_BATCHES = 32
 
 
 def complete_once(spark: SparkSession, requests: DataFrame, model, root: str, key: list[str],
                   request_col: str = "request", is_valid: Column | None = None,
-                  batch_requests: int = BATCH_REQUESTS, **options) -> DataFrame:
+                  batch_requests: int = BATCH_REQUESTS, most_batches: int = MOST_BATCHES, **options) -> DataFrame:
     """(*key, response, error), one row per request, like ``chat_complete``.
 
     Replies are stored under ``root``. Failed calls are stored too, and sent
@@ -37,9 +39,14 @@ def complete_once(spark: SparkSession, requests: DataFrame, model, root: str, ke
     todo = hashed.where(F.col(request_col).isNotNull()).join(ledger.read().where(good), "request_hash", "left_anti") \
         .groupBy("request_hash").agg(F.first(request_col).alias(request_col))
     todo = materialize(todo, spark, "open-requests")
-    batches = todo.count() // batch_requests + 1
+    batches = min(todo.count() // batch_requests + 1, most_batches)
+    # A folder for each batch, so that none reads the requests of the others.
+    path = new_work_dir(spark, "request-batches")
+    todo.withColumn("batch", F.pmod(F.xxhash64("request_hash"), F.lit(batches))).repartition("batch") \
+        .write.partitionBy("batch").parquet(path)
+    dealt = spark.read.schema(todo.schema.add("batch", "long")).parquet(path)
     for i in range(batches):
-        batch = todo.where(F.pmod(F.xxhash64("request_hash"), F.lit(batches)) == i)
+        batch = dealt.where(F.col("batch") == i)
         ledger.update(chat_complete(batch, model, key="request_hash", request_col=request_col, **options))
     missing = F.when(F.col(request_col).isNull(), F.lit("null request"))
     return hashed.join(ledger.read(), "request_hash", "left") \

@@ -77,6 +77,16 @@ def test_a_later_run_sends_only_requests_without_a_reply(spark, tmp_path):
     assert second[8].error is None and all(second[i] == first[i] for i in range(8))
 
 
+def test_large_runs_store_replies_in_a_bounded_number_of_batches(spark, tmp_path):
+    rows = [(i, json.dumps({"messages": [{"role": "user", "content": f"<<<\nt{i}\n>>>"}]})) for i in range(20)]
+    requests = spark.createDataFrame(rows, "id long, request string")
+    root = str(tmp_path / "ledger")
+    got = complete_once(spark, requests, Recorder(tmp_path / "sent"), root, ["id"], batch_requests=1, most_batches=3)
+    assert got.where("response is not null").count() == 20
+    assert len(Recorder(tmp_path / "sent").sent()) == 20
+    assert len(list((tmp_path / "ledger" / "versions").glob("v*.json"))) <= 4
+
+
 def clustered(n: int, dim: int = 8):
     rng = np.random.default_rng(2)
     centers = 20 * rng.normal(size=(5, dim))
