@@ -26,7 +26,7 @@ from ragloom.session import materialize, ship_package
 
 BLOCK_LETTERS = 1 << 19  # in the index of one task
 QUERIES = 1 << 14  # searched at once
-TEXT_BYTES = 4 << 20  # counted at once
+TEXT_BYTES = 1 << 20  # counted at once
 _LETTER = np.array([chr(b).isalpha() for b in range(128)] + [False] * 128)
 _ACCENTED = 0xC3  # first byte of U+00C0 to U+00FF
 
