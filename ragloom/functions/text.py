@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, SparkSession
@@ -35,6 +36,9 @@ JAVA_TOKEN = r"[^\p{IsWhite_Space}]+"
 # Python regex for a word token, for code that runs in Python workers.
 PY_TOKEN = re.compile("[^" + re.escape(WHITE_SPACE) + "]+")
 
+SHORT_CHARS = 32  # of texts whose subword counts are remembered
+SHORT_TEXTS = 1 << 16
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -93,9 +97,14 @@ def subword_model(spark: SparkSession, model_file: str):
 
 
 def subword_counter(model: bytes):
-    """A function from a text to its number of subword tokens, start token included."""
+    """A function from a text to its number of subword tokens, start token included.
+
+    Words repeat, so the counts of short texts are remembered.
+    """
     tokenizer = SentencePieceProcessor(model_proto=model)
-    return lambda text: len(tokenizer.encode(text)) + 1
+    count = lambda text: len(tokenizer.encode(text)) + 1
+    short = lru_cache(SHORT_TEXTS)(count)
+    return lambda text: short(text) if len(text) <= SHORT_CHARS else count(text)
 
 
 def subword_count(spark: SparkSession, model_file: str):

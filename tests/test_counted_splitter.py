@@ -9,6 +9,7 @@ import re
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from ragloom.functions import text as text_functions
 from ragloom.functions.counted_splitter import chunk_spans, furthest, split_counted
 from ragloom.functions.text import WHITE_SPACE
 from ragloom.plans import jobs
@@ -80,3 +81,20 @@ def test_chunk_table_keeps_the_model_limits(spark, tmp_path):
             check_laws(s, spans, count, 500, 50)
             assert chunks == [s[a:b] for a, b in spans]
     assert run() == rows
+
+
+def test_words_that_repeat_are_encoded_once(monkeypatch):
+    encoded = []
+
+    class Letters:
+        def __init__(self, model_proto):
+            pass
+
+        def encode(self, text):
+            encoded.append(text)
+            return list(text)
+
+    monkeypatch.setattr(text_functions, "SentencePieceProcessor", Letters)
+    count = text_functions.subword_counter(b"")
+    assert [count(w) for w in ["pump", "leaks", "pump", "pump"]] == [5, 6, 5, 5]
+    assert encoded == ["pump", "leaks"]
