@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import time
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,6 +73,15 @@ def chat_request(prompt: Column | str, max_tokens: int | None = None) -> Column:
     return F.to_json(F.struct(*fields))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, however often it is used.
+
+    A repeated expression is otherwise computed at every place, and nested
+    ones multiply.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def strict_json(body: Column) -> Column:
     """``body`` as a variant, or null unless all of it is one JSON value.
 
@@ -81,10 +91,14 @@ def strict_json(body: Column) -> Column:
     session's parser is set to accept them.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
-    alone = F.size(F.try_variant_get(element, "$", "array<variant>")) == 1
-    return F.when(alone & member.isNotNull(), F.try_parse_json(body))
+
+    def parsed(text: Column) -> Column:
+        element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+        member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+        alone = F.size(F.try_variant_get(element, "$", "array<variant>")) == 1
+        return F.when(alone & member.isNotNull(), F.try_parse_json(text))
+
+    return once(body, parsed)
 
 
 def _call_with_retries(model, requests: list[str], retries: int, backoff: float):
@@ -165,17 +179,20 @@ def parse_chat_reply(body: Column | str, status: Column | str | None = None):
     exactly as decoded, null whenever problem is set.
     """
     b = F.col(body) if isinstance(body, str) else body
-    v = strict_json(b)
-    choices = F.try_variant_get(v, "$.choices", "array<variant>")
-    content = F.try_variant_get(v, "$.choices[0].message.content", "string")
-    problem = F.when(F.lit(False), F.lit(None))
-    if status is not None:
-        s = F.col(status) if isinstance(status, str) else status
-        problem = F.when(s != 200, F.lit(HTTP_ERROR))
-    problem = (problem.when(v.isNull(), F.lit(BAD_JSON))
-                      .when(choices.isNull() | (F.size(choices) == 0), F.lit(NO_CHOICE))
-                      .when(content.isNull(), F.lit(NULL_CONTENT)))
-    return F.when(problem.isNull(), content).alias("content"), problem.alias("problem")
+    status = F.col(status) if isinstance(status, str) else status
+
+    def checked(v: Column) -> Column:
+        choices = F.try_variant_get(v, "$.choices", "array<variant>")
+        content = F.try_variant_get(v, "$.choices[0].message.content", "string")
+        problem = F.when(F.lit(False) if status is None else status != 200, F.lit(HTTP_ERROR))
+        problem = (problem.when(v.isNull(), F.lit(BAD_JSON))
+                          .when(choices.isNull() | (F.size(choices) == 0), F.lit(NO_CHOICE))
+                          .when(content.isNull(), F.lit(NULL_CONTENT)))
+        return F.struct(content.alias("content"), problem.alias("problem"))
+
+    reply = once(strict_json(b), checked)
+    content = once(reply, lambda r: F.when(r["problem"].isNull(), r["content"]))
+    return content.alias("content"), reply["problem"].alias("problem")
 
 
 def parse_embedding_reply(body: Column | str, status: Column | str, dim: int):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.chat import FACTS_TEMPLATE
 from ragloom.functions.text import strip_ws
-from ragloom.operators.generation import chat_request, render_template, reply_content, strict_json
+from ragloom.operators.generation import chat_request, once, render_template, reply_content, strict_json
 from ragloom.operators.ledger import complete_once
 
 MEMBERS = ["component", "fault", "cause"]
@@ -33,7 +33,8 @@ def parse_facts(content: Column) -> Column:
         return out
 
     record = lambda item: F.struct(*[F.try_variant_get(item, f"$.{m}", "string").alias(m) for m in MEMBERS])
-    return F.when(F.forall(items, lambda i: F.coalesce(valid(i), F.lit(False))), F.transform(items, record))
+    return once(items, lambda found: F.when(F.forall(found, lambda i: F.coalesce(valid(i), F.lit(False))),
+                                            F.transform(found, record)))
 
 
 def extract_facts(spark: SparkSession, chunks: DataFrame, model, root: str, **options) -> DataFrame:

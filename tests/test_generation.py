@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.chat import ExtractiveChat, response_body
 from ragloom.operators.generation import (chat_complete, chat_request, parse_chat_reply,
-                                          render_template, stuff_context)
+                                          render_template, reply_content, stuff_context)
+from ragloom.plans.facts import parse_facts
 from ragloom.plans.serving import score_requests
 
 
@@ -98,3 +99,8 @@ def test_score_requests_rows_and_errors(spark):
     assert got[3] == (0, [], None)
     assert got[4] == got[5] == got[6] == (None, None, "bad_request")
     assert calls == [3]
+
+
+def test_replies_are_parsed_once_a_row(spark):
+    facts = parse_facts(reply_content("response"))
+    assert str(facts).count("try_parse_json") == 6  # three for the reply, three for its content
