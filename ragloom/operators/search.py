@@ -6,7 +6,9 @@ part of the index past them, a tile of rows at a time. So neither side passes
 through the driver, and a task's memory depends on the block size alone, not on
 the number of questions or rows. NumPy scores a tile with a float32 matrix
 product, whose proven error bound is the margin for candidates, and then takes
-the exact double-precision distance of the few survivors. Each task returns its
+the exact double-precision distance of the few survivors. Questions with the same
+non-zero columns are multiplied together and by those columns only, which makes
+short texts with vectors of mostly zeros cheap. Each task returns its
 best rows per question, and a ``row_number() <= k`` window (with a partial limit
 before the shuffle) merges them.
 
@@ -34,7 +36,8 @@ DISTANCE_DECIMALS = 6
 METRICS = ("l2", "cosine", "dot")
 BLOCK_QUESTIONS = 16_384  # held by one task: 64 MB at 1,024 dimensions
 PART_ROWS = 262_144  # index rows streamed by one task
-TILE = 1024  # rows, and questions, in one matrix product
+TILE = 1024  # index rows compared at once, and questions that one ball covers
+STRIP = 128  # questions in one matrix product, which leaves out columns that they do not use
 PAIRS = 4096  # measured exactly at once: 32 MB for each side at 1,024 dimensions
 HELD_ROWS = 1_000_000  # candidates beyond the best of each question that a task may hold
 
@@ -52,8 +55,9 @@ def _matrix(vectors: pa.Array, dim: int) -> np.ndarray:
 def _exact(metric: str, Q: np.ndarray, V: np.ndarray) -> np.ndarray:
     """Row-wise distance between paired rows of Q and V, in double."""
     if metric == "l2":
-        d = Q - V
+        d = np.subtract(Q, V, dtype=np.float64)
         return np.einsum("ij,ij->i", d, d)
+    Q, V = Q.astype(np.float64), V.astype(np.float64)
     dots = np.einsum("ij,ij->i", Q, V)
     if metric == "dot":
         return -dots
@@ -67,44 +71,37 @@ def _exact_pairs(metric: str, Q: np.ndarray, q: np.ndarray, V: np.ndarray, row:
     out = np.empty(len(q))
     for lo in range(0, len(q), PAIRS):
         part = slice(lo, lo + PAIRS)
-        out[part] = _exact(metric, Q[q[part]].astype(np.float64), V[row[part]].astype(np.float64))
+        out[part] = _exact(metric, Q[q[part]], V[row[part]])
     return out
 
 
-# Unit round-off of float32 times the vector length bounds the error of a
+# Unit round-off of float32; times the vector length it bounds the error of a
 # float32 dot product relative to |q| |v| (Higham, 2002, section 3.1).
 _F32_EPS = float(np.finfo(np.float32).eps) / 2
 
 
-def _approx(metric: str, Q32: np.ndarray, qsq: np.ndarray, V32: np.ndarray,
-            vsq: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(distances by float32 matrix product, per-question error bound).
+def _by_support(Q: np.ndarray) -> np.ndarray:
+    """An order of the questions in which neighbours use the same columns.
 
-    Every approximate distance is within the bound of the exact one, so a
-    candidate margin of twice the bound keeps every row of the exact top k.
+    Columns are compared from the most to the least used one.
     """
-    dots = (Q32 @ V32.T).astype(np.float64)
-    gamma = Q32.shape[1] * _F32_EPS / (1 - Q32.shape[1] * _F32_EPS)
-    qn = np.sqrt(qsq)
-    vmax = float(np.sqrt(vsq.max())) if len(vsq) else 0.0
-    if metric == "l2":
-        return qsq[:, None] + vsq[None, :] - 2.0 * dots, 2.0 * gamma * qn * vmax
-    if metric == "dot":
-        return -dots, gamma * qn * vmax
-    return 1.0 - dots / np.sqrt(np.outer(qsq, vsq)), np.full(len(qsq), gamma)
+    used = Q != 0
+    bits = np.packbits(used[:, np.argsort(-used.sum(0), kind="stable")], axis=1)
+    return np.argsort(np.ascontiguousarray(bits).view(f"S{bits.shape[1]}").ravel(), kind="stable")
 
 
-def _kth(D: np.ndarray, k: int, groups: np.ndarray | None) -> np.ndarray:
-    """Per question the k-th smallest distance, or infinity for fewer columns.
+def _kth(S: np.ndarray, k: int, groups: np.ndarray | None) -> np.ndarray:
+    """Per question the k-th largest score, or minus infinity for fewer columns.
 
-    With ``groups`` (one group id per row), a group's distance is its closest
-    row, and the k-th best group counts.
+    With ``groups`` (one group id per row), a group's score is that of its
+    closest row, and the k-th best group counts.
     """
     if groups is not None:
         order = np.argsort(groups, kind="stable")
         g = groups[order]
-        D = np.minimum.reduceat(D[:, order], np.flatnonzero(np.r_[True, g[1:] != g[:-1]]), axis=1)
-    return np.partition(D, k - 1, axis=1)[:, k - 1] if D.shape[1] >= k else np.full(len(D), np.inf)
+        S = np.maximum.reduceat(S[:, order], np.flatnonzero(np.r_[True, g[1:] != g[:-1]]), axis=1)
+    n = S.shape[1]
+    return np.partition(S, n - k, axis=1)[:, n - k] if n >= k else np.full(len(S), -np.inf)
 
 
 def _trim(cand: pd.DataFrame, k: int, slack: float, group_col: str | None,
@@ -124,6 +121,13 @@ def _trim(cand: pd.DataFrame, k: int, slack: float, group_col: str | None,
         order = [group_col]
     else:
         order = tie_cols
+        # Most rows are too far whatever their keys; sorting numbers alone is cheap.
+        by = np.lexsort((cand["distance"].to_numpy(), cand["_q"].to_numpy()))
+        q, distance = cand["_q"].to_numpy()[by], cand["distance"].to_numpy()[by]
+        last = np.searchsorted(q, q) + k - 1
+        full = last < len(q)
+        full[full] = q[last[full]] == q[full]
+        cand = cand.iloc[by[~full | (distance <= distance[np.minimum(last, len(q) - 1)] + slack)]]
     cand = cand.sort_values(["_q", "distance", *order])
     cand = cand[cand.groupby(["_q", "distance"]).cumcount() < k]
     rank = cand.groupby("_q").cumcount()
@@ -132,10 +136,15 @@ def _trim(cand: pd.DataFrame, k: int, slack: float, group_col: str | None,
     return cand[cand["distance"] <= limit + slack], kth
 
 
-def _ball(V: np.ndarray) -> tuple[np.ndarray, float]:
-    """(centre, radius) of a ball around all rows, rounded outwards."""
-    center = V.mean(0, dtype=np.float64)
-    return center, float(np.sqrt(((V - center) ** 2).sum(1).max())) * (1 + 1e-9)
+def _ball(V: np.ndarray, vsq: np.ndarray) -> tuple[np.ndarray, float]:
+    """(centre, radius) of a ball around all rows, rounded outwards.
+
+    ``vsq`` are the rows' squared lengths; the products are of float32.
+    """
+    center = V.mean(0)
+    csq = float(np.dot(center.astype(np.float64), center))
+    off = 4 * len(center) * _F32_EPS * np.sqrt(vsq.max() * csq)
+    return center, float(np.sqrt(max(0.0, (vsq - 2.0 * (V @ center)).max() + csq + off))) * (1 + 1e-9)
 
 
 class _BlockSearch:
@@ -151,37 +160,91 @@ class _BlockSearch:
         self.limit = np.full(len(Q), np.inf)
         self.found: list[pd.DataFrame] = []
         self.pending = self.skipped = 0
-        self.balls = [_ball(Q[lo:lo + TILE]) for lo in range(0, len(Q), TILE)] if metric == "l2" else None
+        self.top = np.full((len(Q), k), np.inf)  # the k least distances so far, in any order
+        self.balls = [_ball(Q[lo:lo + TILE], self.qsq[lo:lo + TILE]) for lo in range(0, len(Q), TILE)] \
+            if metric == "l2" else None
+        # Where questions are zero, nothing is multiplied.
+        self.used = [np.flatnonzero(Q[lo:lo + STRIP].any(0)) for lo in range(0, len(Q), STRIP)]
+        self.strips = [np.ascontiguousarray(Q[i * STRIP:(i + 1) * STRIP, used]) for i, used in enumerate(self.used)]
 
     def add(self, keys: pd.DataFrame, V: np.ndarray) -> None:
-        """Compare a tile of index rows with all questions, a tile at a time."""
+        """Compare a tile of index rows with all questions, a strip at a time."""
         vsq = np.einsum("ij,ij->i", V, V, dtype=np.float64)
         if self.metric == "cosine":
             keys, V, vsq = keys[vsq > 0], V[vsq > 0], vsq[vsq > 0]
+        if not len(V):
+            return
         groups = pd.factorize(keys[self.group_col])[0] if self.group_col else None
-        center, radius = _ball(V) if self.balls and len(V) else (None, 0.0)
-        for lo in range(0, len(self.Q) if len(V) else 0, TILE):
-            block = slice(lo, lo + TILE)
+        center, radius = _ball(V, vsq) if self.balls else (None, 0.0)
+        pairs = []
+        for lo in range(0, len(self.Q), TILE):
             if self.balls:
                 near, reach = self.balls[lo // TILE]
                 gap = max(0.0, float(np.linalg.norm(near - center)) - reach - radius)
-                if gap ** 2 > self.limit[block].max() + self.slack:
+                if gap ** 2 > self.limit[lo:lo + TILE].max() + self.slack:
                     self.skipped += 1  # no row can be near enough to any question
                     continue
-            D, err = _approx(self.metric, self.Q[block], self.qsq[block], V, vsq)
-            limit = np.minimum(_kth(D, self.k, groups), self.limit[block])
-            near = limit + self.slack + 2.0 * err + 1e-9 * np.maximum(1.0, np.abs(limit))
-            self.limit[block] = np.minimum(self.limit[block], near)  # k rows are at least as near
-            q, row = np.nonzero(D <= near[:, None])
+            pairs += [self._near(at, V, vsq, groups) for at in range(lo, min(lo + TILE, len(self.Q)), STRIP)]
+        q, row = map(np.concatenate, zip(*pairs)) if pairs else ((), ())
+        if len(q):
             cand = keys.iloc[row].reset_index(drop=True)
-            cand.insert(0, "_q", q + lo)
-            cand["distance"] = _exact_pairs(self.metric, self.Q, q + lo, V, row)
+            cand.insert(0, "_q", q)
+            cand["distance"] = _exact_pairs(self.metric, self.Q, q, V, row)
             self.found.append(cand)
             self.pending += len(cand)
+            if groups is None:
+                self._tighten(q, cand["distance"].to_numpy())
         best = self.k * len(self.Q)
         if self.pending > best + min(3 * best + 10_000, HELD_ROWS):
             self.best()
 
+    def _near(self, lo: int, V: np.ndarray, vsq: np.ndarray,
+              groups: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """(question, row) of the pairs in a strip that may reach the top k.
+
+        A score is a float32 dot product, shifted or scaled by the row, so that a
+        question's distance is ``start - slope * score`` within ``err``. A margin of
+        twice that error keeps every row of the exact top k.
+        """
+        block = slice(lo, lo + STRIP)
+        S = self.strips[lo // STRIP] @ V.take(self.used[lo // STRIP], axis=1).T
+        gamma = V.shape[1] * _F32_EPS / (1 - V.shape[1] * _F32_EPS) + 4 * _F32_EPS
+        qsq, limit = self.qsq[block], self.limit[block]
+        reach = np.sqrt(qsq * vsq.max())
+        if self.metric == "l2":
+            S -= (vsq / 2).astype(np.float32)
+            start, slope, err = qsq, 2.0, 2.0 * gamma * (reach + vsq.max() / 2)
+        elif self.metric == "dot":
+            start, slope, err = 0.0, 1.0, gamma * reach
+        else:
+            S *= (1 / np.sqrt(vsq)).astype(np.float32)
+            start, slope, err = 1.0, 1 / np.sqrt(qsq), gamma
+
+        def close() -> tuple[np.ndarray, np.ndarray]:
+            near = limit + self.slack + 2.0 * err + 1e-9 * np.maximum(1.0, np.abs(limit))
+            least = ((start - near) / slope).astype(np.float32)
+            return S >= np.nextafter(least, np.float32(-np.inf))[:, None], near
+
+        found, near = close()
+        if np.count_nonzero(found) > 2 * self.k * len(S):
+            limit = np.minimum(limit, start - slope * _kth(S, self.k, groups).astype(np.float64))
+            found, near = close()
+            self.limit[block] = np.minimum(self.limit[block], near)  # k rows are at least as near
+        at = np.flatnonzero(found)
+        return at // S.shape[1] + lo, at % S.shape[1]
+
+    def _tighten(self, q: np.ndarray, distance: np.ndarray) -> None:
+        """Lower the limits of the questions that found nearer rows."""
+        by = np.lexsort((distance, q))
+        q, distance = q[by], distance[by]
+        asked, first, at = np.unique(q, return_index=True, return_inverse=True)
+        rank = np.arange(len(q)) - first[at]
+        new = np.full((len(asked), self.k), np.inf)
+        new[at[rank < self.k], rank[rank < self.k]] = distance[rank < self.k]
+        top = np.partition(np.hstack([self.top[asked], new]), self.k - 1, axis=1)[:, :self.k]
+        self.top[asked] = top
+        self.limit[asked] = np.minimum(self.limit[asked], top.max(1))
+
     def best(self) -> pd.DataFrame:
         """Keep only candidates that can still win, and return them."""
         cand, kth = _trim(pd.concat(self.found, ignore_index=True), self.k, self.slack, self.group_col, self.tie_cols,
@@ -262,14 +325,15 @@ def nearest(spark: SparkSession, index: DataFrame, questions: DataFrame, *,
     pairs = asked.select("_pair", "query_id", F.lit(None).cast(rows.schema["_key"].dataType).alias("_key"), "_v") \
         .union(rows.select("_pair", F.lit(None).cast(asked.schema["query_id"].dataType), "_key", "_v"))
     # A task sees its questions first, then the index rows.
-    if place:
+    placed = place is not None
+    if placed:
         pairs = pairs.withColumn("_place", place("_v"))
     pairs = pairs.withColumn("_row", F.col("_key").isNotNull()) \
-        .repartitionById(n_pairs, F.col("_pair")).sortWithinPartitions("_row", *(["_place"] if place else [])).drop("_pair", "_place")
+        .repartitionById(n_pairs, F.col("_pair")).sortWithinPartitions("_row", *(["_place"] if placed else [])).drop("_pair", "_place")
     tie_cols = [c for c in key_cols if c != group_col]
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors, search = [], [], None
+        ids, vectors, order, search = [], [], None, None
         for batch in batches:
             n_asked = batch.num_rows - (batch.column("_row").true_count or 0)
             if n_asked:
@@ -279,9 +343,9 @@ def nearest(spark: SparkSession, index: DataFrame, questions: DataFrame, *,
                 return  # index rows that no question of this block looks for
             for lo in range(n_asked, batch.num_rows, TILE):
                 if search is None:
-                    search = _BlockSearch(np.concatenate(vectors), k, metric, group_col, tie_cols,
-                                          round_groups)
-                    vectors = []
+                    Q = np.concatenate(vectors)
+                    order = np.arange(len(Q)) if placed else _by_support(Q)
+                    search, vectors = _BlockSearch(Q[order], k, metric, group_col, tie_cols, round_groups), []
                 tile = batch.slice(lo, TILE)
                 keys = pa.Table.from_arrays(tile.column("_key").flatten(), key_cols)
                 search.add(keys.to_pandas(), _matrix(tile.column("_v"), dim))
@@ -289,7 +353,7 @@ def nearest(spark: SparkSession, index: DataFrame, questions: DataFrame, *,
             return
         best = search.best()
         named = pa.chunked_array(ids).combine_chunks()
-        out = [named.take(pa.array(best["_q"].to_numpy()))]
+        out = [named.take(pa.array(order[best["_q"].to_numpy()]))]
         out += [pa.array(best[c], from_pandas=True) for c in [*key_cols, "distance"]]
         yield pa.RecordBatch.from_arrays(out, ["query_id", *key_cols, "distance"])
 

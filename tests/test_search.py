@@ -189,3 +189,24 @@ def test_deep_searches_measure_few_pairs_at_once():
     for q in range(8):
         top = best[best["_q"] == q].sort_values("distance")["id"].to_list()[:100]
         assert top == np.argsort(exact[q])[:100].tolist()
+
+
+def test_columns_that_no_question_uses_are_not_multiplied():
+    rng = np.random.default_rng(7)
+    V = rng.normal(size=(1500, 512)).astype(np.float32)
+    Q = np.zeros((600, 512), np.float32)
+    for q in range(600):  # 30 kinds of questions with ten columns each
+        Q[q, q % 30 * 17:q % 30 * 17 + 10] = rng.normal(size=10)
+    order = search._by_support(Q)
+    for metric in search.METRICS:
+        block = search._BlockSearch(Q[order], 5, metric, None, ["id"])
+        assert sum(s.size for s in block.strips) < Q.size / 4
+        for lo in (0, 750):
+            block.add(pd.DataFrame({"id": np.arange(lo, lo + 750)}), V[lo:lo + 750])
+        best = block.best().sort_values(["_q", "distance"])
+        for at in range(0, 600, 60):
+            q = Q[order[at]].astype(float)
+            dots = V.astype(float) @ q
+            exact = {"l2": ((V - q) ** 2).sum(1), "dot": -dots,
+                     "cosine": -dots / np.linalg.norm(V.astype(float), axis=1)}[metric]
+            assert best[best["_q"] == at]["id"].to_list()[:5] == np.argsort(exact)[:5].tolist()
