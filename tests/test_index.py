@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+
 from ragloom.functions.embedders import HashingEmbedder
 from ragloom.operators import index
 from ragloom.operators.segments import SegmentedTable
@@ -162,3 +164,18 @@ def test_repeats_collapse_and_rows_that_share_a_key_are_kept_out(spark):
     assert sorted((r.id, r.chunk) for r in good.collect()) == [(1, "a"), (1, "b")]
     assert sorted((r.id, r.reason) for r in bad.collect()) == [
         (2, "duplicate_key"), (2, "duplicate_key"), (3, "null_vector"), (4, "zero_vector"), (5, "wrong_dimension")]
+
+
+def test_vectors_are_handed_over_as_whole_arrays(spark):
+    from ragloom.functions.embedders import FunctionEmbedder, HashingEmbedder
+    from ragloom.operators.embedding import embed_column, vector_array
+    one, other = np.array([1, 2], np.float32), np.array([3], np.float32)
+    assert vector_array([None, one, None, other]).to_pylist() == [None, [1.0, 2.0], None, [3.0]]
+    assert vector_array([None]).to_pylist() == [None] and len(vector_array([])) == 0
+    texts = ["pump leak", None, "", "leak, leak", "valve"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t string").coalesce(1)
+    length = FunctionEmbedder(lambda ts: [[float(len(t))] for t in ts], 1, "length")
+    for model in (HashingEmbedder(16), length):
+        got = {r.id: r.v for r in df.select("id", embed_column("t", model, batch_size=2).alias("v")).collect()}
+        want = [None if t is None else model.embed([t])[0] for t in texts]
+        assert got == {i: None if v is None or not np.any(v) else [float(x) for x in v] for i, v in enumerate(want)}
