@@ -51,9 +51,9 @@ def note_chunks_column(text: Column | str, size: int = CHUNK_SIZE,
     longer texts are stripped and split.
     """
     t = F.col(text) if isinstance(text, str) else text
-    n = word_count(t)
-    return F.when(n <= short_tokens, F.array(t)).otherwise(
-        split_column(F.when(n > short_tokens, t), size, overlap))
+    # Written so that the words of a text are counted once.
+    split = split_column(F.when(word_count(t) > short_tokens, t), size, overlap)
+    return F.coalesce(split, F.when(t.isNotNull(), F.array(t)))
 
 
 def subword_chunks(spark: SparkSession, model_file: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
