@@ -27,6 +27,7 @@ from ragloom.session import ship_package
 
 BLOCK_IDS = 1 << 18
 KNOWN_WORDS = 1_000_000
+WORDS_AT_ONCE = 256
 _last: list = [None, None]  # the tokenizer file a worker read last, and its encoder
 
 
@@ -71,11 +72,30 @@ class WordEncoder:
         self.words: dict[bytes, bytes] = {}
         whole, *parts = self._encode([" Two  words.\tA,\n", "two", "words", ".", "a", ","])
         self.by_word = whole == b"".join(parts) and not self._encode([" "])[0]
+        self.comma = np.frombuffer(parts[-1], np.uint32)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from texts of many words with commas between them.
+
+        A call for every word would take most of the time. Should a word's ids
+        hold that of a comma, the words are encoded one by one.
+        """
+        out = []
+        for lo in range(0, len(words), WORDS_AT_ONCE):
+            some = words[lo:lo + WORDS_AT_ONCE]
+            ids = np.frombuffer(self._encode([" , ".join(some)])[0], np.uint32)
+            at = np.flatnonzero(ids == self.comma[0]) if len(self.comma) == 1 else ()
+            if len(at) != len(some) - 1:
+                out += self._encode(some)
+                continue
+            raw, ends = ids.tobytes(), (at * 4).tolist()
+            out += [raw[a:b] for a, b in zip([0, *[e + 4 for e in ends]], [*ends, len(raw)])]
+        return out
+
     def _learn(self, new: set[bytes]) -> None:
         """Remember the ids of new words, each from its stem and closing marks."""
         stems = {w: w.rstrip(b".,!?;:") for w in new}
@@ -83,7 +103,10 @@ class WordEncoder:
         stems = {w: s if s[-1:].isalnum() else w for w, s in stems.items()}
         parts = {p for w, s in stems.items() for p in (s, w[len(s):])}.difference(self.words)
         known = self.words
-        known.update(zip(parts, self._encode([p.decode("utf-8") for p in parts])))
+        marked = [p for p in parts if b"," in p]
+        plain = list(parts.difference(marked))
+        known.update(zip(marked, self._encode([p.decode("utf-8") for p in marked])))
+        known.update(zip(plain, self._encode_words([p.decode("utf-8") for p in plain])))
         known.update({w: known[s] + known[w[len(s):]] for w, s in stems.items() if len(s) < len(w)})
 
     def _split(self, text: str | None) -> list[bytes]:

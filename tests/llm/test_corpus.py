@@ -335,3 +335,18 @@ def test_rare_insults_count_however_many_labels(spark):
 ])
 def test_empty_tables_give_empty_results(spark, run):
     assert run(table(spark, ["x"]).where("doc_id < 0")).count() == 0
+
+
+def test_new_words_are_encoded_together(monkeypatch):
+    from ragloom.llm.packed_tokens import WordEncoder
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    sent, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.extend(texts) or encode(texts))
+    texts = [" ".join(f"w{i}x{i * 7} a,b{i % 3}" for i in range(400)), "1,5 ， , é́ \x01 漢字", *map(str, ODD)]
+    plain = Tokenizer.from_file(path)
+    got = encoder(texts)
+    assert [np.frombuffer(g, np.uint32).tolist() if g else [] for g in got] == \
+        [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(sent) < 100
