@@ -51,8 +51,10 @@ def note_chunks_column(text: Column | str, size: int = CHUNK_SIZE,
     longer texts are stripped and split.
     """
     t = F.col(text) if isinstance(text, str) else text
-    # Written so that the words of a text are counted once.
-    split = split_column(F.when(word_count(t) > short_tokens, t), size, overlap)
+    # Written so that the words of a text are counted once, and only where there
+    # is room for so many: words are at least one character and one space apart.
+    long = (F.length(t) > 2 * short_tokens) & (word_count(t) > short_tokens)
+    split = split_column(F.when(long, t), size, overlap)
     return F.coalesce(split, F.when(t.isNotNull(), F.array(t)))
 
 

@@ -37,8 +37,8 @@ METRICS = ("l2", "cosine", "dot")
 BLOCK_QUESTIONS = 16_384  # held by one task: 64 MB at 1,024 dimensions
 PART_ROWS = 262_144  # index rows streamed by one task
 TILE = 1024  # index rows compared at once, and questions that one ball covers
-STRIP = 128  # questions in one matrix product, which leaves out columns that they do not use
-PAIRS = 4096  # measured exactly at once: 32 MB for each side at 1,024 dimensions
+STRIP = 16  # questions with few non-zero columns in one matrix product, which leaves out the others
+PAIRS = 256  # measured exactly at once, so that they stay in the processor's cache
 HELD_ROWS = 1_000_000  # candidates beyond the best of each question that a task may hold
 
 
@@ -90,6 +90,14 @@ def _by_support(Q: np.ndarray) -> np.ndarray:
     return np.argsort(np.ascontiguousarray(bits).view(f"S{bits.shape[1]}").ravel(), kind="stable")
 
 
+def _by_column(V: np.ndarray) -> np.ndarray:
+    """The transposed matrix, copied a few rows at a time, which caches hold."""
+    out = np.empty(V.shape[::-1], V.dtype)
+    for lo in range(0, len(V), 8):
+        out[:, lo:lo + 8] = V[lo:lo + 8].T
+    return out
+
+
 def _kth(S: np.ndarray, k: int, groups: np.ndarray | None) -> np.ndarray:
     """Per question the k-th largest score, or minus infinity for fewer columns.
 
@@ -163,12 +171,15 @@ class _BlockSearch:
         self.top = np.full((len(Q), k), np.inf)  # the k least distances so far, in any order
         self.balls = [_ball(Q[lo:lo + TILE], self.qsq[lo:lo + TILE]) for lo in range(0, len(Q), TILE)] \
             if metric == "l2" else None
-        # Where questions are zero, nothing is multiplied.
-        self.used = [np.flatnonzero(Q[lo:lo + STRIP].any(0)) for lo in range(0, len(Q), STRIP)]
-        self.strips = [np.ascontiguousarray(Q[i * STRIP:(i + 1) * STRIP, used]) for i, used in enumerate(self.used)]
+        # Where questions are zero, nothing is multiplied. Vectors without many zeros stay together.
+        self.size = STRIP if 4 * np.count_nonzero(Q) < Q.size else TILE
+        parts = [Q[lo:lo + self.size] for lo in range(0, len(Q), self.size)]
+        self.used = [np.flatnonzero(part.any(0)) for part in parts]
+        self.strips = [part if used.size == part.shape[1] else np.ascontiguousarray(part[:, used])
+                       for part, used in zip(parts, self.used)]
 
     def add(self, keys: pd.DataFrame, V: np.ndarray) -> None:
-        """Compare a tile of index rows with all questions, a strip at a time."""
+        """Compare a tile of index rows with all questions."""
         vsq = np.einsum("ij,ij->i", V, V, dtype=np.float64)
         if self.metric == "cosine":
             keys, V, vsq = keys[vsq > 0], V[vsq > 0], vsq[vsq > 0]
@@ -176,7 +187,7 @@ class _BlockSearch:
             return
         groups = pd.factorize(keys[self.group_col])[0] if self.group_col else None
         center, radius = _ball(V, vsq) if self.balls else (None, 0.0)
-        pairs = []
+        pairs, columns = [], None
         for lo in range(0, len(self.Q), TILE):
             if self.balls:
                 near, reach = self.balls[lo // TILE]
@@ -184,7 +195,8 @@ class _BlockSearch:
                 if gap ** 2 > self.limit[lo:lo + TILE].max() + self.slack:
                     self.skipped += 1  # no row can be near enough to any question
                     continue
-            pairs += [self._near(at, V, vsq, groups) for at in range(lo, min(lo + TILE, len(self.Q)), STRIP)]
+            columns = _by_column(V) if columns is None else columns
+            pairs.append(self._near(lo, columns, vsq, groups))
         q, row = map(np.concatenate, zip(*pairs)) if pairs else ((), ())
         if len(q):
             cand = keys.iloc[row].reset_index(drop=True)
@@ -198,17 +210,23 @@ class _BlockSearch:
         if self.pending > best + min(3 * best + 10_000, HELD_ROWS):
             self.best()
 
-    def _near(self, lo: int, V: np.ndarray, vsq: np.ndarray,
+    def _near(self, lo: int, columns: np.ndarray, vsq: np.ndarray,
               groups: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """(question, row) of the pairs in a strip that may reach the top k.
+        """(question, row) of the pairs that may reach the top k, for the
+        ``TILE`` questions from ``lo`` and the rows whose columns are given.
 
         A score is a float32 dot product, shifted or scaled by the row, so that a
         question's distance is ``start - slope * score`` within ``err``. A margin of
-        twice that error keeps every row of the exact top k.
+        twice that error keeps every row of the exact top k. Most questions have no
+        near row in a tile; their largest score tells, so only the others are looked through.
         """
-        block = slice(lo, lo + STRIP)
-        S = self.strips[lo // STRIP] @ V.take(self.used[lo // STRIP], axis=1).T
-        gamma = V.shape[1] * _F32_EPS / (1 - V.shape[1] * _F32_EPS) + 4 * _F32_EPS
+        block = slice(lo, lo + TILE)
+        dim, n_rows = columns.shape
+        S = np.empty((len(self.qsq[block]), n_rows), np.float32)
+        for at in range(0, len(S), self.size):
+            strip, used = self.strips[(lo + at) // self.size], self.used[(lo + at) // self.size]
+            np.matmul(strip, columns if used.size == dim else columns.take(used, axis=0), out=S[at:at + self.size])
+        gamma = dim * _F32_EPS / (1 - dim * _F32_EPS) + 4 * _F32_EPS
         qsq, limit = self.qsq[block], self.limit[block]
         reach = np.sqrt(qsq * vsq.max())
         if self.metric == "l2":
@@ -220,18 +238,21 @@ class _BlockSearch:
             S *= (1 / np.sqrt(vsq)).astype(np.float32)
             start, slope, err = 1.0, 1 / np.sqrt(qsq), gamma
 
-        def close() -> tuple[np.ndarray, np.ndarray]:
+        most = S.max(1)
+
+        def close() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             near = limit + self.slack + 2.0 * err + 1e-9 * np.maximum(1.0, np.abs(limit))
-            least = ((start - near) / slope).astype(np.float32)
-            return S >= np.nextafter(least, np.float32(-np.inf))[:, None], near
+            least = np.nextafter(((start - near) / slope).astype(np.float32), np.float32(-np.inf))
+            some = np.flatnonzero(most >= least)
+            return some, S[some] >= least[some, None], near
 
-        found, near = close()
+        some, found, near = close()
         if np.count_nonzero(found) > 2 * self.k * len(S):
             limit = np.minimum(limit, start - slope * _kth(S, self.k, groups).astype(np.float64))
-            found, near = close()
+            some, found, near = close()
             self.limit[block] = np.minimum(self.limit[block], near)  # k rows are at least as near
         at = np.flatnonzero(found)
-        return at // S.shape[1] + lo, at % S.shape[1]
+        return some[at // n_rows] + lo, at % n_rows
 
     def _tighten(self, q: np.ndarray, distance: np.ndarray) -> None:
         """Lower the limits of the questions that found nearer rows."""

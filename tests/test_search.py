@@ -210,3 +210,21 @@ def test_columns_that_no_question_uses_are_not_multiplied():
             exact = {"l2": ((V - q) ** 2).sum(1), "dot": -dots,
                      "cosine": -dots / np.linalg.norm(V.astype(float), axis=1)}[metric]
             assert best[best["_q"] == at]["id"].to_list()[:5] == np.argsort(exact)[:5].tolist()
+
+
+def test_short_questions_are_compared_by_their_own_words():
+    rng = np.random.default_rng(5)
+    Q, V = np.zeros((600, 512), np.float32), np.zeros((3000, 512), np.float32)
+    for M, words in ((Q, 6), (V, 25)):
+        for row in M:
+            row[rng.zipf(1.3, words) % 512] = rng.choice([-1, 1])
+        M /= np.linalg.norm(M, axis=1)[:, None]
+    Q = Q[search._by_support(Q)]
+    found = search._BlockSearch(Q, 5, "l2", None, ["id"])
+    assert sum(values.size for values in found.strips) < Q.size / 8
+    for lo in range(0, len(V), search.TILE):
+        tile = V[lo:lo + search.TILE]
+        found.add(pd.DataFrame({"id": np.arange(lo, lo + len(tile))}), tile)
+    best = found.best().sort_values(["_q", "distance"]).groupby("_q").head(5)
+    exact = np.sort(((Q[:, None].astype(np.float64) - V[None]) ** 2).sum(2), axis=1)[:, :5]
+    assert np.allclose(best["distance"].to_numpy().reshape(-1, 5), exact, atol=1e-9)

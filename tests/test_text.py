@@ -168,3 +168,10 @@ def test_chunk_size_report_matches_brute_force(spark):
         sizes = [word_tokens(c) for c in chunks]
         want.add((i, n, n > 250, len(chunks), min(sizes), max(sizes)))
     assert got == want
+
+
+def test_note_of_one_letter_words_is_split_past_the_limit(spark):
+    texts = ["  " + " ".join("a" * n) for n in (250, 251)]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.c for r in rows.select(chunking.note_chunks_column("t").alias("c")).collect()]
+    assert got == [[texts[0]], [texts[1].strip()]]
