@@ -37,6 +37,7 @@ CHUNK_BYTES = 4 << 20
 ROUNDS = 2  # each takes gradients at its own share of the positions, together at all
 END = np.uint64(0x5EED)  # the hash that stands for the end of a text
 SMOOTH = 0.1
+RUN = 64  # rows of one key added up one after the other
 COUNT_BITS = 40
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -147,12 +148,15 @@ def _begins(sizes: np.ndarray) -> np.ndarray:
 def _history(leaves: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Features of the tokens before each position, as numbers to be hashed."""
     past = np.full((3, len(leaves)), LEAVES)
-    position = np.arange(len(leaves)) - np.repeat(first[:-1], np.diff(first))
     for k in range(3):
-        inside = position > k
-        past[k, inside] = leaves[np.flatnonzero(inside) - k - 1]
+        past[k, k + 1:] = leaves[:-k - 1]
+        for early in range(k + 1):  # positions whose k-th last token would lie in the text before
+            at = first[:-1] + early
+            past[k, at[at < first[1:]]] = LEAVES
     a, b, c = past
-    return np.stack([np.zeros_like(a), 1 + a, 2000 + b, 4000 + c, 10_000 + a * 1100 + b]).astype(np.uint64)
+    features = np.zeros((5, len(leaves)), np.uint64)
+    features[1:] = 1 + a, 2000 + b, 4000 + c, 10_000 + a * 1100 + b
+    return features
 
 
 def _rows(features: np.ndarray, classes: np.ndarray | int) -> np.ndarray:
@@ -174,27 +178,40 @@ def _softmax(weights: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple
     return chosen - np.log(total[:, 0]), score
 
 
+def _add_up(keys: np.ndarray, values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct keys, sums): for each key the sum of its rows ``values[at]``.
+
+    The first rows of all keys are added at once, then the second ones, and so
+    on. A frequent key takes part as several, whose sums are added up again.
+    """
+    order = np.argsort(keys.astype(np.uint16), kind="stable")  # numbers this short are sorted by their digits
+    keys, at = keys[order], at[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    rank = np.arange(len(keys)) - np.repeat(first, np.diff(first, append=len(keys)))
+    begin = np.flatnonzero(rank % RUN == 0)
+    size = np.diff(begin, append=len(keys))
+    begin = begin[np.argsort((RUN - size).astype(np.uint8), kind="stable")]
+    total = values.take(at[begin], axis=0)
+    longer = len(begin) - np.cumsum(np.bincount(size))  # how many have more than k rows
+    for k in range(1, len(longer) - 1):
+        total[:longer[k]] += values.take(at[begin[:longer[k]] + k], axis=0)
+    if len(begin) == len(first):
+        return keys[begin], total
+    return _add_up(keys[begin], total, np.arange(len(begin)))
+
+
 def _learn(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: np.ndarray, rate: float) -> None:
     """One gradient step on a batch; ``squares`` sums squared gradients per weight."""
     _, slope = _softmax(weights, rows, target)
     slope[np.arange(len(target)), target] -= 1
-    flat = rows.ravel()
-    order = np.argsort(flat.astype(np.uint16), kind="stable")  # numbers this short are sorted by their digits
-    new = np.diff(flat[order], prepend=-1) != 0
-    touched = flat[order[new]]
-    place = np.empty(len(flat), np.int64)
-    place[order] = np.cumsum(new) - 1
-    total = np.empty((slope.shape[1], len(touched)), np.float32)
-    for i, column in enumerate(np.ascontiguousarray(slope.T)):
-        total[i] = np.bincount(place, np.tile(column, len(rows)))
-    total = np.ascontiguousarray(total.T)
+    touched, total = _add_up(rows.ravel(), slope, np.tile(np.arange(len(target)), len(rows)))
     scale = squares.take(touched, axis=0)
     scale += total * total
     squares[touched] = scale
     scale += 1
     total /= np.sqrt(scale, out=scale)
     total *= rate
-    weights[touched] -= total
+    weights[touched] = weights.take(touched, axis=0) - total
 
 
 def _train_round(chunks: DataFrame, model: Model, turn: int) -> None:

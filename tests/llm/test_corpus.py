@@ -17,7 +17,7 @@ from ragloom.llm import near_duplicates
 from ragloom.llm.decontaminate import drop_contaminated, find_benchmark_text
 from ragloom.llm.language_crf import _features, detect_languages, in_pieces
 from ragloom.llm.license_scan import Templates, find_licenses, known_templates, scan
-from ragloom.llm.maxent_lm import score_texts
+from ragloom.llm.maxent_lm import _add_up, score_texts
 from ragloom.llm.mixing import repeat_to_rates, tempered_rates
 from ragloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from ragloom.llm.packed_tokens import pack_ids, read_documents, unpack_ids, write_tokens
@@ -272,6 +272,18 @@ def test_language_model_learns_from_every_position(spark):
     assert gain_of_right_word(spark, VOCABULARY, VOCABULARY[:8]) > 0.2
 
 
+@pytest.mark.parametrize("n", [1, 63, 64, 65, 9000])
+def test_gradients_of_a_key_add_up(n):
+    rng = np.random.default_rng(n)
+    keys = np.concatenate([np.full(n, 65_535), rng.integers(0, 400, 2000), [7] * n])
+    values, at = rng.random((50, 3)), rng.integers(0, 50, len(keys))
+    want = np.zeros((65_536, 3))
+    np.add.at(want, keys, values[at])
+    found, sums = _add_up(keys, values, at)
+    assert sorted(found.tolist()) == np.unique(keys).tolist()
+    np.testing.assert_allclose(sums, want[found])
+
+
 def test_every_letter_of_a_long_word_counts():
     plain = ["wartungsvertragsverlängerung", "设备维护记录显示泵的密封件已经磨损", "short one"]
     words, begins = in_pieces(words_of(plain))
