@@ -204,7 +204,8 @@ def _learn(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: n
     """One gradient step on a batch; ``squares`` sums squared gradients per weight."""
     _, slope = _softmax(weights, rows, target)
     slope[np.arange(len(target)), target] -= 1
-    touched, total = _add_up(rows.ravel(), slope, np.tile(np.arange(len(target)), len(rows)))
+    touched, total = _add_up(rows.ravel(), slope.astype(np.float64), np.tile(np.arange(len(target)), len(rows)))
+    total = total.astype(np.float32)  # added up in double, so that the order of the rows does not matter
     scale = squares.take(touched, axis=0)
     scale += total * total
     squares[touched] = scale
