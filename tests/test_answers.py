@@ -49,6 +49,27 @@ def test_text_search_embeds_with_the_model_of_the_index(spark):
         jobs.search_text_index(spark, store, questions, known[:1])
 
 
+def test_questions_with_the_same_text_are_searched_once(spark, monkeypatch):
+    e = HashingEmbedder(64)
+    notes = ["pump leaks", "belt slips", "valve stuck", "pump hums", "belt torn", "pump hot", "pump stuck"]
+    idx = spark.createDataFrame([(i, t, 0, e.embed([t])[0].tolist(), f"fix {i}") for i, t in enumerate(notes)],
+                                "id long, chunk_exploded string, chunk_no int, vector array<float>, resolution_notes string")
+    asked = [(1, "pump leaks"), (2, "belt slips"), (3, "pump leaks"), (4, None), (5, "?!"), (6, "pump leaks")]
+    searched, nearest = [], jobs.search.nearest
+
+    def counted(spark, index, questions, **options):
+        searched.append(questions.where("query_vector is not null").count())
+        return nearest(spark, index, questions, **options)
+
+    monkeypatch.setattr(jobs.search, "nearest", counted)
+    hits = defaultdict(list)
+    for r in jobs.note_hits(spark, spark.createDataFrame(asked, "query_id long, question string"), idx, e).orderBy("rank").collect():
+        hits[r.query_id].append((r.rank, r.id, r.resolution_notes))
+    assert searched == [2] and set(hits) == {1, 2, 3, 6}
+    assert hits[1] == hits[3] == hits[6] and [h[0] for h in hits[1]] == [1, 2, 3, 4, 5]
+    assert hits[1][0] == (1, 0, "fix 0") and hits[2][0] == (1, 1, "fix 1")
+
+
 def test_repeated_names_are_valid_json(spark):
     bodies = ['{"id": 1, "id": 2, "choices": [{"message": {"content": "a", "content": "b"}}]}', '{"id": 1} x']
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
